@@ -5,16 +5,19 @@ aggregation buffer; for a global quantile over a large table that is one
 task holding the whole column.  Here an exact order statistic is found by
 distributed selection instead:
 
-1. one pass of ``percentile_approx`` brackets each wanted rank,
-2. one pass counts the values below and inside every bracket,
-3. the distinct values inside each bracket (a small set, because the
-   bracket spans a small share of ranks) are counted with a ``groupBy`` and
-   fetched, and the exact value is read off the cumulative counts.
-
-A bracket that holds too many distinct values is narrowed again with
-another approximate pass restricted to it, so the amount fetched stays
-bounded whatever the data size.  Ties need no special care because
-distinct values are fetched with their counts.
+1. one pass counts and bounds each column; a column with few values is
+   fetched as ``(value, count)`` pairs straight away (a ``groupBy``, so the
+   amount fetched is at most the number of distinct values);
+2. for other columns, a ``percentile_approx`` pass restricted to the current
+   bracket narrows each wanted rank to a few sketch intervals, and a counting
+   pass checks that the bracket holds the rank and how many values lie
+   below it;
+3. once a bracket holds few values (or the sketch cannot split it further,
+   which happens only with heavy ties, that is few distinct values) its
+   distinct values are fetched with their counts and the exact value is read
+   off the cumulative counts.
+
+Ties need no special care because values come with counts.
 """
 
 from __future__ import annotations
@@ -24,11 +27,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rank accuracy of the bracketing pass (relative rank error 1/ACCURACY).
-ACCURACY = 20000
-#: Largest number of distinct values fetched for one bracket.
-MAX_BRACKET_VALUES = 100000
-MAX_ROUNDS = 8
+#: Rank accuracy of each narrowing pass (relative rank error 1/ACCURACY).
+ACCURACY = 10000
+#: A bracket is fetched once it holds at most this many distinct values.
+MAX_FETCH = 5000
+#: Sketch points per narrowing pass.
+POINTS = 64
+MAX_ROUNDS = 10
 
 
 def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
@@ -42,101 +47,101 @@ def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
     return out
 
 
+def _value(c: str):
+    return F.col(f"`{c}`").cast("double")
+
+
+def _fetch(df: DataFrame, groups: dict[tuple[str, float, float], list[tuple[str, int, int]]],
+           result: dict[tuple[str, int], float]) -> None:
+    """Fetch distinct values with counts of each bracket and resolve ranks.
+
+    ``groups`` maps ``(column, lo, hi)`` to targets ``(column, rank, below)``.
+    """
+    keys = list(groups)
+    # One scan: every row offers its value to each bracket of its column,
+    # keeps the offers that fall inside, and the offers are counted per
+    # (bracket, value).
+    offers = F.array(*[F.struct(F.lit(i).alias("t"), _value(c).alias("v"),
+                                F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                       for i, (c, lo, hi) in enumerate(keys)])
+    inside = F.filter(offers, lambda s: s["v"].between(s["lo"], s["hi"]))
+    union = df.select(F.inline(inside)).select("t", "v")
+    fetched: dict[int, list[tuple[float, int]]] = {}
+    for row in union.groupBy("t", "v").count().collect():
+        fetched.setdefault(row["t"], []).append((row["v"], row["count"]))
+    for i, key in enumerate(keys):
+        values = sorted(fetched.get(i, []))
+        for c, rank, below in groups[key]:
+            seen = below
+            for value, cnt in values:
+                seen += cnt
+                if rank < seen:
+                    result[(c, rank)] = value
+                    break
+
+
 def exact_order_statistics(df: DataFrame, ranks: dict[str, list[int]],
-                           counts: dict[str, int],
-                           bounds: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+                           stats: dict[str, dict]) -> dict[tuple[str, int], float]:
     """Exact value at each 0-based rank of each column (nulls ignored)."""
-    targets = [(c, r) for c, rs in ranks.items() for r in sorted(set(rs))]
     result: dict[tuple[str, int], float] = {}
-    # Each target starts bracketed by the column's [min, max].
-    brackets = {t: (bounds[t[0]][0], bounds[t[0]][1], 0) for t in targets}
+    small = {c for c in ranks if stats[c]["n"] <= MAX_FETCH}
+    if small:
+        _fetch(df, {(c, stats[c]["min"], stats[c]["max"]): [(c, r, 0) for r in set(ranks[c])] for c in small},
+               result)
+    # Brackets of the remaining targets: (lo, hi, values below lo).
+    brackets = {(c, r): (stats[c]["min"], stats[c]["max"], 0)
+                for c in ranks if c not in small for r in set(ranks[c])}
     for _ in range(MAX_ROUNDS):
-        pending = [t for t in targets if t not in result]
+        pending = [t for t in brackets if t not in result]
         if not pending:
             break
-        # Count values strictly below and inside each bracket in one pass.
+        # Narrow: sketch quantiles of the values inside each bracket.
         aggs = []
         for i, (c, r) in enumerate(pending):
             lo, hi, _ = brackets[(c, r)]
-            v = F.col(c).cast("double")
-            aggs.append(F.count_if(v < F.lit(lo)).alias(f"b{i}"))
-            aggs.append(F.count_if(v.between(F.lit(lo), F.lit(hi))).alias(f"i{i}"))
-            aggs.append(F.approx_count_distinct(F.when(v.between(F.lit(lo), F.lit(hi)), v), 0.05).alias(f"d{i}"))
+            inside = F.when(_value(c).between(F.lit(lo), F.lit(hi)), _value(c))
+            aggs.append(F.count(inside).alias(f"n{i}"))
+            aggs.append(F.percentile_approx(inside, [k / POINTS for k in range(POINTS + 1)], ACCURACY).alias(f"q{i}"))
         row = df.agg(*aggs).first()
-        small, wide = [], []
-        for i, t in enumerate(pending):
-            lo, hi, _ = brackets[t]
-            below, inside, distinct = row[f"b{i}"], row[f"i{i}"], row[f"d{i}"]
-            brackets[t] = (lo, hi, below)
-            if not (below <= t[1] < below + inside):
-                # The bracket missed (cannot happen for min/max); fall back.
-                brackets[t] = (bounds[t[0]][0], bounds[t[0]][1], 0)
-                wide.append(t)
-            elif distinct <= MAX_BRACKET_VALUES:
-                small.append(t)
-            else:
-                wide.append(t)
-        if small:
-            _resolve_small(df, small, brackets, result)
-        if wide:
-            _narrow(df, wide, brackets, counts)
-    missing = [t for t in targets if t not in result]
+        proposals = {}
+        for i, (c, r) in enumerate(pending):
+            lo, hi, below = brackets[(c, r)]
+            n_in, qs = row[f"n{i}"], row[f"q{i}"]
+            if not n_in or not qs:
+                proposals[(c, r)] = (lo, hi)
+                continue
+            k = min(max(int(math.floor((r - below) / max(n_in - 1, 1) * POINTS)), 0), POINTS - 1)
+            proposals[(c, r)] = (qs[max(k - 2, 0)], qs[min(k + 3, POINTS)])
+        # Check: count values below and inside each proposed bracket.
+        aggs = []
+        for i, (c, r) in enumerate(pending):
+            lo, hi = proposals[(c, r)]
+            v = _value(c)
+            aggs += [F.count_if(v < F.lit(lo)).alias(f"b{i}"),
+                     F.count_if(v.between(F.lit(lo), F.lit(hi))).alias(f"i{i}")]
+        row = df.agg(*aggs).first()
+        ready: dict[tuple[str, float, float], list] = {}
+        for i, (c, r) in enumerate(pending):
+            lo, hi = proposals[(c, r)]
+            below, inside = row[f"b{i}"], row[f"i{i}"]
+            if below <= r < below + inside:
+                stuck = (lo, hi) == brackets[(c, r)][:2]
+                brackets[(c, r)] = (lo, hi, below)
+                # Few values, a single value, or a bracket the sketch can no
+                # longer split (heavy ties: few distinct values) is fetched.
+                if inside <= MAX_FETCH or lo == hi or stuck:
+                    ready.setdefault((c, lo, hi), []).append((c, r, below))
+            # A proposal that misses the rank keeps the previous bracket.
+        if ready:
+            _fetch(df, ready, result)
+    missing = [t for t in brackets if t not in result]
     if missing:
-        raise RuntimeError(f"could not isolate order statistics for {missing}")
+        # Last resort: fetch whatever the brackets hold, however large.
+        _fetch(df, {(c, brackets[(c, r)][0], brackets[(c, r)][1]): [(c, r, brackets[(c, r)][2])]
+                    for c, r in missing}, result)
     return result
 
 
-def _resolve_small(df, targets, brackets, result):
-    """Fetch distinct values (with counts) inside small brackets."""
-    parts = []
-    for i, (c, r) in enumerate(targets):
-        lo, hi, _ = brackets[(c, r)]
-        v = F.col(c).cast("double")
-        parts.append(df.select(F.lit(i).alias("t"), v.alias("v"))
-                     .where(F.col("v").between(F.lit(lo), F.lit(hi))))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    rows = union.groupBy("t", "v").count().collect()
-    by_target: dict[int, list[tuple[float, int]]] = {}
-    for row in rows:
-        by_target.setdefault(row["t"], []).append((row["v"], row["count"]))
-    for i, (c, r) in enumerate(targets):
-        below = brackets[(c, r)][2]
-        seen = below
-        for value, cnt in sorted(by_target.get(i, [])):
-            seen += cnt
-            if r < seen:
-                result[(c, r)] = value
-                break
-
-
-def _narrow(df, targets, brackets, counts):
-    """Shrink wide brackets with an approximate pass over their values only."""
-    aggs = []
-    for i, (c, r) in enumerate(targets):
-        lo, hi, below = brackets[(c, r)]
-        v = F.col(c).cast("double")
-        inside = F.when(v.between(F.lit(lo), F.lit(hi)), v)
-        aggs.append(F.count(inside).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(inside, [k / 64 for k in range(65)], ACCURACY).alias(f"q{i}"))
-    row = df.agg(*aggs).first()
-    for i, (c, r) in enumerate(targets):
-        lo, hi, below = brackets[(c, r)]
-        n_in = row[f"n{i}"]
-        qs = row[f"q{i}"] or [lo, hi]
-        if n_in == 0:
-            continue
-        local = (r - below) / max(n_in - 1, 1)
-        k = min(max(int(math.floor(local * 64)), 0), 63)
-        slack = 2
-        new_lo = qs[max(k - slack, 0)]
-        new_hi = qs[min(k + 1 + slack, 64)]
-        if (new_lo, new_hi) == (lo, hi):
-            continue
-        brackets[(c, r)] = (new_lo, new_hi, below)
-
-
 def quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict]:
     """Count, min, max and exact interpolated quantiles of numeric columns.
 
@@ -145,23 +150,18 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, d
     Returns ``{col: {"n": n, "min": .., "max": .., p: value, ...}}``.
     """
     aggs = []
-    for c in cols:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"n_{c}"), F.min(v).alias(f"min_{c}"), F.max(v).alias(f"max_{c}")]
-    stats = df.agg(*aggs).first()
-    counts = {c: stats[f"n_{c}"] for c in cols}
-    bounds = {c: (stats[f"min_{c}"], stats[f"max_{c}"]) for c in cols}
-    ranks: dict[str, list[int]] = {}
-    plans: dict[str, list[tuple[int, int, float]]] = {}
-    for c in cols:
-        if counts[c] == 0:
-            continue
-        plans[c] = _positions(counts[c], probs)
-        ranks[c] = [x for lo, hi, _ in plans[c] for x in (lo, hi)]
-    values = exact_order_statistics(df.select(*cols), ranks, counts, bounds) if ranks else {}
+    for i, c in enumerate(cols):
+        v = _value(c)
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    stats = {c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"]}
+             for i, c in enumerate(cols)}
+    plans = {c: _positions(stats[c]["n"], probs) for c in cols if stats[c]["n"]}
+    ranks = {c: [x for lo, hi, _ in plan for x in (lo, hi)] for c, plan in plans.items()}
+    values = exact_order_statistics(df, ranks, stats) if ranks else {}
     out: dict[str, dict] = {}
     for c in cols:
-        entry = {"n": counts[c], "min": bounds[c][0], "max": bounds[c][1]}
+        entry = {"n": stats[c]["n"], "min": stats[c]["min"], "max": stats[c]["max"]}
         for p, plan in zip(probs, plans.get(c, [None] * len(probs))):
             if plan is None:
                 entry[p] = None
