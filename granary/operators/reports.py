@@ -110,6 +110,20 @@ def levels(df: DataFrame, col: str) -> list:
     return sorted(found)
 
 
+def levels_of(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null values (as text) of several columns in one job."""
+    found = (unpivot_text(df, cols).where(F.col("value").isNotNull()).distinct()
+             .limit(MAX_LEVELS * len(cols) + 1).collect())
+    out: dict[str, list[str]] = {c: [] for c in cols}
+    for r in found:
+        out[r["column_name"]].append(r["value"])
+    for c, vals in out.items():
+        if len(vals) > MAX_LEVELS:
+            raise ValueError(f"{c} has more than {MAX_LEVELS} levels; not a categorical column")
+        vals.sort()
+    return out
+
+
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Zero-filled two-way counts over observed levels, long form (r, c, n).
 

@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 from granary.operators.probability import f_sf, t_quantile, t_two_sided_p
 
 
+def as_float(x) -> float | None:
+    """Plain Python float of a numeric result; NaN and None give None."""
+    if x is None:
+        return None
+    x = float(x)
+    return None if math.isnan(x) else x
+
+
 @dataclass
 class Moments:
     """Count, means and population covariance of named variables."""
@@ -30,26 +38,29 @@ class Moments:
 
 
 def moments(df: DataFrame, cols: list[str]) -> Moments:
-    """One pass: count, means and all pairwise ``covar_pop`` of ``cols``.
+    """Count, means and population covariance of ``cols`` in two passes.
 
-    Rows with a null in any of the columns must be removed beforehand
-    (complete-case analysis).
+    The first pass takes the means; the second sums products of centred
+    values, which avoids the cancellation of raw cross-products when a
+    column's mean is large next to its spread.  Both are plain ``sum``
+    aggregates that Spark combines map-side.  Rows with a null in any of the
+    columns must be removed beforehand (complete-case analysis).
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(f"`{c}`").cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(F.col(f"`{a}`").cast("double"), F.col(f"`{cols[j]}`").cast("double"))
-                        .alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first()
+    x = [F.col(f"`{c}`").cast("double") for c in cols]
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"m{i}") for i, v in enumerate(x)]).first()
+    n = first["n"]
     k = len(cols)
+    mean = np.array([first[f"m{i}"] if first[f"m{i}"] is not None else np.nan for i in range(k)])
     cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else v
-    mean = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(k)])
-    return Moments(list(cols), row["n"], mean, cov)
+    if n:
+        centred = [v - F.lit(float(mean[i])) for i, v in enumerate(x)]
+        sums = df.agg(*[F.sum(centred[i] * centred[j]).alias(f"c{i}_{j}")
+                        for i in range(k) for j in range(i, k)]).first()
+        for i in range(k):
+            for j in range(i, k):
+                v = sums[f"c{i}_{j}"]
+                cov[i, j] = cov[j, i] = 0.0 if v is None else v / n
+    return Moments(list(cols), n, mean, cov)
 
 
 def _pinv_scaled(a: np.ndarray) -> np.ndarray:
@@ -93,10 +104,11 @@ class OlsFit:
         q = t_quantile(0.975, self.df_resid)
         rows = []
         for name, b, se in zip(self.terms, self.coef, self.std_err):
+            b, se = float(b), float(se)
             t = b / se if se > 0 else None
             p = t_two_sided_p(t, self.df_resid) if t is not None else None
-            rows.append((name, float(b), float(se), None if t is None else float(t), p,
-                         float(b - q * se), float(b + q * se)))
+            rows.append((name, as_float(b), as_float(se), as_float(t), as_float(p),
+                         as_float(b - q * se), as_float(b + q * se)))
         return rows
 
     def fitted(self) -> Column:
@@ -267,7 +279,7 @@ def fit_statistics(fit: OlsFit, resid: dict) -> dict:
     skew, kurt = resid["skew"], resid["kurtosis"]
     jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
     eig = np.linalg.eigvalsh(fit.xtx_raw)
-    return {
+    out = {
         "n": n, "r2": fit.r2, "adj_r2": fit.adj_r2, "f_stat": f_stat,
         "f_pvalue": f_sf(f_stat, df_model, fit.df_resid) if f_stat is not None else None,
         "log_likelihood": llf, "aic": 2 * k - 2 * llf, "bic": k * math.log(n) - 2 * llf,
@@ -275,3 +287,4 @@ def fit_statistics(fit: OlsFit, resid: dict) -> dict:
         "durbin_watson": resid["dw_num"] / resid["sse"] if resid["sse"] else None,
         "condition_number": math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else None,
     }
+    return {k: (v if k == "n" else as_float(v)) for k, v in out.items()}
