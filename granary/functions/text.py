@@ -72,7 +72,7 @@ def parse_us_date(c: Column) -> Column:
     ``13/05/1984`` and empty text give null.
     """
     t = F.btrim(c, F.lit(WHITESPACE))
-    return F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, F.lit("M/d/yyyy")))
+    return F.when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, "M/d/yyyy"))
 
 
 def yes_no_boolean(c: Column) -> Column:
