@@ -336,3 +336,113 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
                  F.avg("DEPARTURE_DELAY").alias("mean"), q.alias("q"))
             .select("origin", "n", "mean", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+_WS = "' ' || chr(9) || chr(10) || chr(13)"
+
+
+def _sql_number(col: str) -> str:
+    return f"TRY_CAST(trim({col}, {_WS}) AS DECIMAL(38,10))"
+
+
+def _sql_whole(col: str) -> str:
+    return f"CASE WHEN floor({_sql_number(col)}) = {_sql_number(col)} THEN TRY_CAST({_sql_number(col)} AS INTEGER) END"
+
+
+IMPORTED_FLIGHTS_SQL = f"""
+SELECT CAST(YEAR AS INTEGER) AS YEAR, CAST(MONTH AS INTEGER) AS MONTH, CAST(DAY_OF_MONTH AS INTEGER) AS DAY,
+       CAST(DAY_OF_WEEK AS INTEGER) AS DAY_OF_WEEK, ORIGIN AS ORG_AIRPORT, DEST AS DEST_AIRPORT,
+       CAST(CRS_DEP_TIME AS INTEGER) AS SCHEDULED_DEPARTURE, {_sql_whole('DEP_TIME')} AS DEPARTURE_TIME,
+       CAST({_sql_number('DEP_DELAY')} AS DOUBLE) AS DEPARTURE_DELAY, CAST(CRS_ARR_TIME AS INTEGER) AS SCHEDULED_ARRIVAL,
+       {_sql_whole('ARR_TIME')} AS ARRIVAL_TIME, CAST({_sql_number('ARR_DELAY')} AS DOUBLE) AS ARRIVAL_DELAY
+FROM flights"""
+
+_CLEANED_CTE = f"""
+imported AS ({IMPORTED_FLIGHTS_SQL}),
+busiest AS (SELECT ORIGIN FROM flights WHERE ORIGIN IS NOT NULL GROUP BY ORIGIN ORDER BY count(*) DESC, ORIGIN LIMIT 1),
+cleaned AS (SELECT DISTINCT * FROM imported
+            WHERE ORG_AIRPORT = (SELECT ORIGIN FROM busiest) AND MONTH = 1
+              AND DEPARTURE_DELAY IS NOT NULL AND SCHEDULED_DEPARTURE IS NOT NULL)"""
+
+_PLACED_CTE = _CLEANED_CTE + """,
+placed AS (SELECT *, CAST(make_date(YEAR, MONTH, DAY) AS TIMESTAMP)
+                      + to_hours(CAST(floor(SCHEDULED_DEPARTURE / 100) AS BIGINT))
+                      + to_minutes(CAST(SCHEDULED_DEPARTURE % 100 AS BIGINT)) AS departure_ts
+           FROM cleaned)"""
+
+FLIGHT_IMPORT_SQL = IMPORTED_FLIGHTS_SQL
+
+FLIGHT_CLEAN_SQL = f"WITH {_CLEANED_CTE} SELECT * FROM cleaned"
+
+FLIGHT_NULL_COUNTS_SQL = f"WITH imported AS ({IMPORTED_FLIGHTS_SQL})\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM imported" for c in FLIGHT_COLUMNS.values())
+
+FLIGHT_DEDUPE_SQL = "SELECT DISTINCT * FROM flights"
+
+FLIGHT_CLEAN_FUNNEL_SQL = f"""
+WITH imported AS ({IMPORTED_FLIGHTS_SQL}),
+busiest AS (SELECT ORIGIN FROM flights WHERE ORIGIN IS NOT NULL GROUP BY ORIGIN ORDER BY count(*) DESC, ORIGIN LIMIT 1),
+kept AS (SELECT DISTINCT * FROM imported WHERE ORG_AIRPORT = (SELECT ORIGIN FROM busiest) AND MONTH = 1),
+counts AS (
+  SELECT 0 AS step, 'loaded' AS step_name, (SELECT count(*) FROM imported) AS remaining
+  UNION ALL SELECT 1, 'origin', (SELECT count(*) FROM imported WHERE ORG_AIRPORT = (SELECT ORIGIN FROM busiest))
+  UNION ALL SELECT 2, 'month', (SELECT count(*) FROM imported WHERE ORG_AIRPORT = (SELECT ORIGIN FROM busiest) AND MONTH = 1)
+  UNION ALL SELECT 3, 'duplicates', (SELECT count(*) FROM kept)
+  UNION ALL SELECT 4, 'null_delay', (SELECT count(*) FROM kept WHERE DEPARTURE_DELAY IS NOT NULL)
+  UNION ALL SELECT 5, 'null_scheduled_departure',
+            (SELECT count(*) FROM kept WHERE DEPARTURE_DELAY IS NOT NULL AND SCHEDULED_DEPARTURE IS NOT NULL))
+SELECT CAST(step AS INTEGER) AS step, step_name,
+       CAST(coalesce(lag(remaining) OVER (ORDER BY step) - remaining, 0) AS BIGINT) AS removed,
+       CAST(remaining AS BIGINT) AS remaining
+FROM counts"""
+
+ORIGIN_MONTH_FUNNELS_SQL = f"""
+WITH imported AS ({IMPORTED_FLIGHTS_SQL}),
+distinct_rows AS (SELECT *, count(*) AS w FROM imported GROUP BY ALL)
+SELECT ORG_AIRPORT AS origin, MONTH AS month, CAST(sum(w) AS BIGINT) AS loaded,
+       CAST(count(*) AS BIGINT) AS after_dedupe,
+       CAST(count(*) FILTER (WHERE DEPARTURE_DELAY IS NOT NULL) AS BIGINT) AS after_delay,
+       CAST(count(*) FILTER (WHERE DEPARTURE_DELAY IS NOT NULL AND SCHEDULED_DEPARTURE IS NOT NULL) AS BIGINT)
+         AS after_schedule
+FROM distinct_rows GROUP BY ORG_AIRPORT, MONTH"""
+
+SINGLE_PERIOD_CHECK_SQL = f"WITH {_CLEANED_CTE} SELECT DISTINCT MONTH AS month, YEAR AS year FROM cleaned"
+
+SUPPORTED_DESTINATIONS_SQL = f"""WITH {_CLEANED_CTE}
+SELECT DEST_AIRPORT AS airport, CAST(count(*) AS BIGINT) AS flights FROM cleaned
+WHERE DEST_AIRPORT IS NOT NULL GROUP BY DEST_AIRPORT"""
+
+SCHEDULED_DEPARTURE_CLOCK_SQL = """
+WITH t AS (SELECT YEAR, MONTH, DAY_OF_MONTH, CRS_DEP_TIME, CRS_ARR_TIME, make_date(YEAR, MONTH, DAY_OF_MONTH) AS flight_date,
+                  CAST(make_date(YEAR, MONTH, DAY_OF_MONTH) AS TIMESTAMP)
+                    + to_hours(CAST(floor(CRS_DEP_TIME / 100) AS BIGINT))
+                    + to_minutes(CAST(CRS_DEP_TIME % 100 AS BIGINT)) AS departure_ts
+           FROM flights)
+SELECT YEAR, MONTH, DAY_OF_MONTH, CRS_DEP_TIME, CRS_ARR_TIME, flight_date, departure_ts,
+       CAST(hour(departure_ts) * 3600 + minute(departure_ts) * 60 + second(departure_ts) AS INTEGER) AS departure_seconds,
+       CAST((CAST(floor(CRS_ARR_TIME / 100) AS BIGINT) % 24) * 3600 + (CRS_ARR_TIME % 100) * 60 AS INTEGER)
+         AS arrival_seconds,
+       CAST(isodow(departure_ts) - 1 AS INTEGER) AS weekday
+FROM t"""
+
+DELAY_TRAINING_FRAME_SQL = f"""WITH {_PLACED_CTE}
+SELECT CAST(hour(departure_ts) * 3600 + minute(departure_ts) * 60 AS INTEGER) AS hour_depart,
+       CAST((CAST(floor(SCHEDULED_ARRIVAL / 100) AS BIGINT) % 24) * 3600 + (SCHEDULED_ARRIVAL % 100) * 60 AS INTEGER)
+         AS hour_arrive,
+       DEST_AIRPORT, avg(DEPARTURE_DELAY) AS departure_delay, avg(isodow(departure_ts) - 1) AS weekday,
+       CAST(count(*) AS BIGINT) AS n
+FROM placed
+WHERE day(departure_ts) < 23 AND SCHEDULED_ARRIVAL IS NOT NULL AND DEST_AIRPORT IS NOT NULL
+  AND DEPARTURE_DELAY < 60
+GROUP BY 1, 2, 3"""
+
+DATE_SPLIT_SQL = f"""WITH {_PLACED_CTE}
+SELECT DAY, DEST_AIRPORT, SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL, DEPARTURE_TIME, DEPARTURE_DELAY, ARRIVAL_DELAY,
+       CAST(departure_ts AS DATE) AS departure_date,
+       CASE WHEN day(departure_ts) < 23 THEN 'train' ELSE 'test' END AS split
+FROM placed WHERE day(departure_ts) <> 23"""
