@@ -253,9 +253,13 @@ def dashboard(df: DataFrame, risk_members: list[str] | None = None,
         F.count(F.lit(1)).cast("bigint").alias("rows"))
     # grouping_id bits follow the key order: all set -> 15, by risk -> 7, ...
     g_all, g_risk, g_admin, g_band, g_service = 15, 7, 11, 13, 14
+    # The grouped table is tiny (one row per group), so a window over all
+    # of it places the mean of the service rates beside the overall row.
+    from pyspark.sql import Window
+    grouped = grouped.withColumn(
+        "mean_of_rates", F.avg(F.when(F.col("g") == g_service, F.col("rate"))).over(Window.partitionBy()))
     whole = grouped.where(F.col("g") == g_all)
     per_service = grouped.where(F.col("g") == g_service)
-    mean_of_rates = per_service.agg(F.avg("rate").alias("value"))
     views = [
         whole.select(F.lit("readmit_rate").alias("view"), F.lit(None).cast("string").alias("grp"),
                      F.col("rate").alias("value"), F.col("n_readmis").alias("n")),
@@ -267,8 +271,7 @@ def dashboard(df: DataFrame, risk_members: list[str] | None = None,
         grouped.where(F.col("g") == g_band).select(F.lit("charge_by_age_band"), F.col("age_band"),
                                                    "mean_charge", "rows"),
         per_service.select(F.lit("service_rate"), F.col("Services"), "rate", "n_readmis"),
-        mean_of_rates.select(F.lit("service_reference"), F.lit("mean_of_rates"), "value",
-                             F.lit(None).cast("bigint")),
+        whole.select(F.lit("service_reference"), F.lit("mean_of_rates"), "mean_of_rates", "n_readmis"),
         whole.select(F.lit("service_reference"), F.lit("pooled"), "rate", "n_readmis"),
     ]
     out = views[0]
@@ -421,3 +424,218 @@ def patient_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             expr = term if expr is None else expr + term
         scores.append(expr.alias(f"PC{k + 1}"))
     return df.select("CaseOrder", *scores)
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+_P = TABLE
+
+
+def _rate_sql(where: str = "") -> str:
+    return (f"CAST(count(ReAdmis) AS BIGINT) AS n, "
+            f"CAST(count(*) FILTER (WHERE ReAdmis = 'Yes') AS DOUBLE) / NULLIF(count(ReAdmis), 0) AS rate")
+
+
+READMISSION_RATE_BY_RISK_SQL = f"""
+SELECT 'ALL' AS risk, {_rate_sql()} FROM {_P}
+UNION ALL
+SELECT Complication_risk, {_rate_sql()} FROM {_P} GROUP BY Complication_risk"""
+
+ADMISSIONS_BY_TYPE_SQL = f"""
+SELECT Initial_admin AS initial_admin, CAST(count(CaseOrder) AS BIGINT) AS admissions FROM {_P} GROUP BY Initial_admin"""
+
+MEAN_CHARGE_KPI_SQL = f"""
+SELECT CAST(count(TotalCharge) AS BIGINT) AS n, avg(TotalCharge) AS mean_charge,
+       '$' || format('{{:,}}', CAST(round(avg(TotalCharge)) AS BIGINT)) AS label
+FROM {_P}"""
+
+_BAND_SQL = ("CASE WHEN Age >= 18 AND Age < 35 THEN '18-34' WHEN Age >= 35 AND Age < 50 THEN '35-49' "
+             "WHEN Age >= 50 AND Age < 65 THEN '50-64' WHEN Age >= 65 AND Age < 80 THEN '65-79' "
+             "WHEN Age >= 80 THEN '80+' END")
+
+CHARGE_BY_AGE_BAND_SQL = f"""
+SELECT {_BAND_SQL} AS age_band, CAST(count(*) AS BIGINT) AS n, avg(TotalCharge) AS mean_charge
+FROM {_P} GROUP BY 1"""
+
+READMISSION_BY_SERVICE_WITH_REFERENCE_SQL = f"""
+WITH g AS (SELECT Services AS service, {_rate_sql()} FROM {_P} GROUP BY Services),
+pooled AS (SELECT CAST(count(*) FILTER (WHERE ReAdmis = 'Yes') AS DOUBLE) / NULLIF(count(ReAdmis), 0) AS r FROM {_P})
+SELECT service, n, rate, avg(rate) OVER () AS mean_of_rates, (SELECT r FROM pooled) AS pooled_rate FROM g"""
+
+PATIENT_DASHBOARD_SQL = f"""
+WITH whole AS (SELECT {_rate_sql()}, avg(TotalCharge) AS mean_charge, CAST(count(TotalCharge) AS BIGINT) AS n_charge
+               FROM {_P}),
+svc AS (SELECT Services AS grp, {_rate_sql()} FROM {_P} GROUP BY Services)
+SELECT 'readmit_rate' AS view, CAST(NULL AS VARCHAR) AS grp, rate AS value, n FROM whole
+UNION ALL SELECT 'readmit_rate_by_risk', Complication_risk, CAST(count(*) FILTER (WHERE ReAdmis = 'Yes') AS DOUBLE)
+          / NULLIF(count(ReAdmis), 0), CAST(count(ReAdmis) AS BIGINT) FROM {_P} GROUP BY Complication_risk
+UNION ALL SELECT 'admissions', Initial_admin, CAST(count(CaseOrder) AS DOUBLE), CAST(count(CaseOrder) AS BIGINT)
+          FROM {_P} GROUP BY Initial_admin
+UNION ALL SELECT 'mean_charge', NULL, mean_charge, n_charge FROM whole
+UNION ALL SELECT 'charge_by_age_band', {_BAND_SQL}, avg(TotalCharge), CAST(count(*) AS BIGINT) FROM {_P} GROUP BY 2
+UNION ALL SELECT 'service_rate', grp, rate, n FROM svc
+UNION ALL SELECT 'service_reference', 'mean_of_rates', (SELECT avg(rate) FROM svc), (SELECT n FROM whole)
+UNION ALL SELECT 'service_reference', 'pooled', rate, n FROM whole"""
+
+FIRST_PATIENT_ROWS_SQL = f"""
+SELECT CaseOrder, Customer_id, Interaction, UID, City, State, Age, Gender, ReAdmis, TotalCharge
+FROM {_P} ORDER BY CaseOrder LIMIT 10"""
+
+IMPUTE_MEAN_MEDIAN_SQL = f"""
+SELECT CaseOrder, coalesce(Children, (SELECT median(Children) FROM {_P})) AS Children,
+       coalesce(Age, (SELECT avg(Age) FROM {_P})) AS Age, coalesce(Income, (SELECT avg(Income) FROM {_P})) AS Income,
+       coalesce(Initial_days, (SELECT median(Initial_days) FROM {_P})) AS Initial_days
+FROM {_P}"""
+
+
+def _mode_sql(c: str) -> str:
+    return f"(SELECT {c} FROM {_P} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+
+
+IMPUTE_MODE_SQL = f"""
+SELECT CaseOrder, {', '.join(f'coalesce({c}, {_mode_sql(c)}) AS {c}' for c in MODE_COLUMNS)} FROM {_P}"""
+
+
+def _recode_sql(col: str, mapping: dict[str, str]) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"CASE {col} {cases} ELSE {col} END"
+
+
+GENDER_TIMEZONE_RECODE_SQL = f"""
+SELECT CaseOrder, {_recode_sql('Gender', GENDER_CODES)} AS Gender, {_recode_sql('Timezone', TIMEZONE_CODES)} AS Timezone
+FROM {_P}"""
+
+
+def _bool_sql(c: str) -> str:
+    ws = "' ' || chr(9) || chr(10) || chr(13)"
+    return f"CASE lower(trim({c}, {ws})) WHEN 'yes' THEN true WHEN 'no' THEN false END"
+
+
+YES_NO_BOOLEANS_SQL = f"SELECT CaseOrder, {', '.join(f'{_bool_sql(c)} AS {c}' for c in YES_NO_COLUMNS)} FROM {_P}"
+
+CATEGORY_LEVELS_SQL = "WITH f AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, count(*) AS rows FROM {_P} "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORY_COLUMNS) + """)
+SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS INTEGER) AS code,
+       CAST(rows AS BIGINT) AS rows FROM f"""
+
+VALUE_FREQUENCIES_SQL = "WITH f AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM {_P} "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in FREQUENCY_COLUMNS) + """)
+SELECT column_name, value, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY column_name) AS share,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS INTEGER) AS rank FROM f"""
+
+#: Numeric columns of the patient table, in table order.
+PATIENT_NUMERIC_COLUMNS = ["CaseOrder", "Zip", "Lat", "Lng", "Population", "Children", "Age", "Income",
+                           "VitD_levels", "Doc_visits", "Full_meals_eaten", "VitD_supp", "Overweight", "Anxiety",
+                           "Initial_days", "TotalCharge", "Additional_charges"] + SURVEY_COLUMNS
+
+
+def _describe_sql(cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, "
+        f"stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, "
+        f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max "
+        f"FROM {_P}" for c in cols)
+
+
+DESCRIBE_MEASURES_SQL = _describe_sql(PATIENT_NUMERIC_COLUMNS)
+
+BOX_SUMMARY_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       (SELECT CAST(min({c}) AS DOUBLE) FROM {_P} WHERE {c} >= q.q1 - 1.5 * (q.q3 - q.q1)) AS low_whisker,
+       (SELECT CAST(max({c}) AS DOUBLE) FROM {_P} WHERE {c} <= q.q3 + 1.5 * (q.q3 - q.q1)) AS high_whisker,
+       (SELECT CAST(count(*) AS BIGINT) FROM {_P}
+         WHERE {c} < q.q1 - 1.5 * (q.q3 - q.q1) OR {c} > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM (SELECT count({c}) AS n, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
+             quantile_cont({c}, 0.75) AS q3 FROM {_P}) q""" for c in BOX_COLUMNS)
+
+READMIT_OVERWEIGHT_CROSSTAB_SQL = f"""
+WITH rows_used AS (SELECT ReAdmis, Overweight FROM {_P} WHERE ReAdmis IS NOT NULL AND Overweight IS NOT NULL),
+cells AS (SELECT r.ReAdmis AS readmis, c.Overweight AS overweight,
+                 (SELECT count(*) FROM rows_used u WHERE u.ReAdmis = r.ReAdmis AND u.Overweight = c.Overweight) AS n
+          FROM (SELECT DISTINCT ReAdmis FROM rows_used) r CROSS JOIN (SELECT DISTINCT Overweight FROM rows_used) c)
+SELECT readmis, overweight, CAST(n AS BIGINT) AS n,
+       sum(n) OVER (PARTITION BY readmis) * sum(n) OVER (PARTITION BY overweight) / sum(n) OVER () AS expected
+FROM cells"""
+
+OVERWEIGHT_GENDER_MARGINS_SQL = f"""
+WITH rows_used AS (SELECT CAST(CAST(Overweight AS INTEGER) AS VARCHAR) AS ow, Gender AS g FROM {_P}
+                   WHERE Overweight IS NOT NULL AND Gender IS NOT NULL),
+cells AS (SELECT o.ow, s.g, (SELECT count(*) FROM rows_used u WHERE u.ow = o.ow AND u.g = s.g) AS n
+          FROM (SELECT DISTINCT ow FROM rows_used) o CROSS JOIN (SELECT DISTINCT g FROM rows_used) s)
+SELECT CASE WHEN grouping(ow) = 1 THEN 'All' ELSE ow END AS overweight,
+       CASE WHEN grouping(g) = 1 THEN 'All' ELSE g END AS gender, CAST(sum(n) AS BIGINT) AS n
+FROM cells GROUP BY CUBE (ow, g)"""
+
+
+def _corr_sql(x: str, y: str, table: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (f"SELECT '{x}' AS x, '{y}' AS y, CAST(count(*) FILTER (WHERE {both}) AS BIGINT) AS n, "
+            f"CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 THEN "
+            + ("1.0" if x == y else f"greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / "
+                                    f"sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))))")
+            + f" END AS corr FROM {table}")
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(_corr_sql(x, y, _P) for x in CORRELATION_COLUMNS
+                                           for y in CORRELATION_COLUMNS)
+
+CHARGE_HISTOGRAM_SQL = f"""
+WITH b AS (SELECT min(TotalCharge) AS lo0, max(TotalCharge) AS hi0, count(TotalCharge) AS n FROM {_P}),
+r AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi,
+             n FROM b),
+binned AS (SELECT least(CAST(floor((TotalCharge - lo) / ((hi - lo) / 20)) AS BIGINT) + 1, 20) AS bin
+           FROM {_P}, r WHERE TotalCharge IS NOT NULL)
+SELECT CAST(k.bin AS INTEGER) AS bin, lo + (k.bin - 1) * (hi - lo) / 20 AS lower,
+       CASE WHEN k.bin = 20 THEN hi ELSE lo + k.bin * (hi - lo) / 20 END AS upper,
+       CAST((SELECT count(*) FROM binned WHERE binned.bin = k.bin) AS BIGINT) AS count,
+       (SELECT count(*) FROM binned WHERE binned.bin = k.bin) / (n * (hi - lo) / 20) AS density
+FROM (SELECT range AS bin FROM range(1, 21)) k, r"""
+
+JOINT_BINS_SQL = f"""
+WITH u AS (SELECT ReAdmis, VitD_levels AS x, Additional_charges AS y FROM {_P}
+           WHERE VitD_levels IS NOT NULL AND Additional_charges IS NOT NULL),
+b AS (SELECT min(x) AS xl, max(x) AS xh, min(y) AS yl, max(y) AS yh FROM u)
+SELECT ReAdmis AS readmis,
+       CAST(least(floor((x - xl) / ((xh - xl) / 20)) + 1, 20) AS INTEGER) AS x_bin,
+       CAST(least(floor((y - yl) / ((yh - yl) / 20)) + 1, 20) AS INTEGER) AS y_bin,
+       CAST(count(*) AS BIGINT) AS count
+FROM u, b GROUP BY 1, 2, 3"""
+
+SURVEY_DOMAIN_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} < 1 OR {c} > 8) AS BIGINT) AS outside, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+    for t in ("patient_admissions", "subscribers") for c in SURVEY_COLUMNS)
+
+#: All columns of the patient table with their stored Spark type names, in table order.
+PATIENT_COLUMN_TYPES = [
+    ("CaseOrder", "bigint"), ("Customer_id", "string"), ("Interaction", "string"), ("UID", "string"),
+    ("City", "string"), ("State", "string"), ("County", "string"), ("Zip", "bigint"), ("Lat", "double"),
+    ("Lng", "double"), ("Population", "bigint"), ("Area", "string"), ("Timezone", "string"), ("Job", "string"),
+    ("Children", "double"), ("Age", "double"), ("Education", "string"), ("Employment", "string"),
+    ("Income", "double"), ("Marital", "string"), ("Gender", "string"), ("ReAdmis", "string"),
+    ("VitD_levels", "double"), ("Doc_visits", "bigint"), ("Full_meals_eaten", "bigint"), ("VitD_supp", "bigint"),
+    ("Soft_drink", "string"), ("Initial_admin", "string"), ("HighBlood", "string"), ("Stroke", "string"),
+    ("Complication_risk", "string"), ("Overweight", "double"), ("Arthritis", "string"), ("Diabetes", "string"),
+    ("Hyperlipidemia", "string"), ("BackPain", "string"), ("Anxiety", "double"), ("Allergic_rhinitis", "string"),
+    ("Reflux_esophagitis", "string"), ("Asthma", "string"), ("Services", "string"), ("Initial_days", "double"),
+    ("TotalCharge", "double"), ("Additional_charges", "double"),
+] + [(c, "bigint") for c in SURVEY_COLUMNS]
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, CAST(count({c}) AS BIGINT) AS non_null, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM {_P}" for i, (c, t) in enumerate(PATIENT_COLUMN_TYPES))
+
+PATIENT_NULL_COUNTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+    f"(count(*) - count({c})) / count(*) AS share FROM {_P}" for c, _ in PATIENT_COLUMN_TYPES) + ") WHERE null_count > 0"
+
+CANDIDATE_KEY_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count({c}) > count(DISTINCT {c}) OR count(*) - count({c}) >= 2) AS has_repeats, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values, "
+    f"NOT (count({c}) > count(DISTINCT {c}) OR count(*) - count({c}) >= 2) AS candidate FROM {_P}"
+    for c, _ in PATIENT_COLUMN_TYPES)
