@@ -207,3 +207,34 @@ def internet_income_brackets(spark: SparkSession, data_dir: str, edges: list[flo
     out = reports.bracket_counts(subscribers(spark, data_dir), "InternetService", "Income",
                                  edges or INCOME_EDGES, INCOME_CLASSES)
     return out.withColumnRenamed("InternetService", "internetservice")
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+INTERNET_INCOME_BRACKETS_SQL = f"""
+SELECT InternetService AS internetservice,
+       CAST(count(*) FILTER (WHERE Income < 20000) AS BIGINT) AS lower_class,
+       CAST(count(*) FILTER (WHERE Income >= 20000 AND Income < 45000) AS BIGINT) AS lower_middle,
+       CAST(count(*) FILTER (WHERE Income >= 45000 AND Income < 90000) AS BIGINT) AS middle,
+       CAST(count(*) FILTER (WHERE Income >= 90000 AND Income < 150000) AS BIGINT) AS upper_middle,
+       CAST(count(*) FILTER (WHERE Income >= 150000) AS BIGINT) AS upper_class
+FROM {TABLE} GROUP BY InternetService"""
+
+CHURN_MEAN_BY_GROUP_SQL = f"""
+SELECT Churn AS churn, CAST(count(*) AS BIGINT) AS n, avg(MonthlyCharge) AS mean_monthly_charge
+FROM {TABLE} WHERE Churn IS NOT NULL GROUP BY Churn"""
+
+#: Numeric subscriber columns other than the case number, in table order.
+SUBSCRIBER_NUMERIC_COLUMNS = ["Zip", "Lat", "Lng", "Population", "Children", "Age", "Income", "Outage_sec_perweek",
+                              "Email", "Contacts", "Yearly_equip_failure", "Tenure", "MonthlyCharge",
+                              "Bandwidth_GB_Year"] + [f"Item{i}" for i in range(1, 9)]
+
+CORRELATION_WITH_TARGET_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND MonthlyCharge IS NOT NULL) AS BIGINT)"
+    f" AS n, CASE WHEN regr_sxx(MonthlyCharge, {c}) > 0 AND regr_syy(MonthlyCharge, {c}) > 0 THEN "
+    + ("1.0" if c == "MonthlyCharge" else
+       f"greatest(-1.0, least(1.0, regr_sxy(MonthlyCharge, {c}) / sqrt(regr_sxx(MonthlyCharge, {c}) * "
+       f"regr_syy(MonthlyCharge, {c}))))")
+    + f" END AS corr FROM {TABLE}" for c in SUBSCRIBER_NUMERIC_COLUMNS)

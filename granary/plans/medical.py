@@ -298,3 +298,104 @@ def tracker_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = join_small(stage, names, "tracker").withColumnRenamed("tracker", "model_name")
     return (joined.groupBy("model_name").agg(F.count("patient_id").cast("bigint").alias("user_count"))
             .where(F.col("user_count") > 0).orderBy(F.desc("user_count")))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+_WS = "' ' || chr(9) || chr(10) || chr(13)"
+
+
+def _date_sql(col: str) -> str:
+    t = f"trim({col}, {_WS})"
+    m, d, y = (f"TRY_CAST(split_part({t}, '/', {i}) AS INTEGER)" for i in (1, 2, 3))
+    ok = (f"regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND {m} BETWEEN 1 AND 12 "
+          f"AND {y} >= 1 AND {d} BETWEEN 1 AND day(last_day(make_date({y}, {m}, 1)))")
+    return f"CASE WHEN {ok} THEN make_date({y}, {m}, {d}) END"
+
+
+_PATIENTS_CTE = f"""
+parsed AS (SELECT DISTINCT patient_id, name, {_date_sql('date_of_birth')} AS date_of_birth, gender FROM {STAGING}),
+patients AS (SELECT CAST(row_number() OVER (ORDER BY patient_id NULLS LAST, name NULLS LAST,
+                                                  date_of_birth NULLS LAST, gender NULLS LAST) AS BIGINT) AS id, *
+             FROM parsed)"""
+
+PATIENT_ROWS_SQL = f"WITH {_PATIENTS_CTE} SELECT id, patient_id, name, date_of_birth, gender FROM patients"
+
+_FACTS_CTE = "facts AS (" + " UNION ALL ".join(
+    f"SELECT '{kind}' AS kind, patient_id, {col} AS value, "
+    + (_date_sql(col) if kind == "appointment" else "CAST(NULL AS DATE)")
+    + f" AS value_date FROM {STAGING} WHERE {col} IS NOT NULL AND {col} <> ''"
+    for kind, col, _, _ in CHILD_KINDS) + ")"
+
+PATIENT_CHILD_FACTS_SQL = f"WITH {_FACTS_CTE} SELECT kind, patient_id, value, value_date FROM facts"
+
+_CATALOG_CTE = f"""catalog AS (
+SELECT CAST(row_number() OVER (ORDER BY {', '.join(c + ' NULLS LAST' for c in CATALOG_ORDER)}) AS BIGINT) AS id,
+       brand_name, device_type, model_name, color, CAST(selling_price AS DECIMAL(10,2)) AS selling_price,
+       CAST(original_price AS DECIMAL(10,2)) AS original_price, display, CAST(rating AS DECIMAL(3,1)) AS rating,
+       strap_material, CAST(average_battery_life AS INTEGER) AS average_battery_life, CAST(reviews AS INTEGER) AS reviews
+FROM {CATALOG})"""
+
+FITNESS_CATALOG_LOAD_SQL = f"WITH {_CATALOG_CTE} SELECT * FROM catalog"
+
+_LINKS_CTE = _CATALOG_CTE + f""",
+links AS (SELECT s.patient_id, c.id AS fitness_record_id FROM {STAGING} s JOIN catalog c ON s.tracker = c.model_name)"""
+
+TRACKER_LINKS_SQL = f"WITH {_LINKS_CTE} SELECT patient_id, fitness_record_id FROM links"
+
+LOW_BATTERY_AS_TEXT_SQL = f"""
+SELECT brand_name, model_name, CAST(average_battery_life AS INTEGER) AS average_battery_life FROM {CATALOG}
+WHERE CAST(average_battery_life AS VARCHAR) < '5'"""
+
+LOW_BATTERY_NUMERIC_SQL = f"""
+SELECT brand_name, model_name, CAST(average_battery_life AS INTEGER) AS average_battery_life FROM {CATALOG}
+WHERE average_battery_life < 5"""
+
+TRACKER_USER_COUNTS_SQL = f"""
+SELECT c.model_name, CAST(count(s.patient_id) AS BIGINT) AS user_count
+FROM {STAGING} s JOIN {CATALOG} c ON s.tracker = c.model_name
+GROUP BY c.model_name HAVING count(s.patient_id) > 0"""
+
+_LENGTH_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'max_{n}' AS rule, "
+    f"CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) AS violations FROM "
+    + ("patients" if t == "patients" else "catalog" if t == "fitness_records" else
+       f"(SELECT * FROM facts WHERE kind = '{dict((tb, k) for k, _, tb, _ in CHILD_KINDS)[t]}')")
+    for t, c, n in LENGTH_RULES)
+
+_ORPHAN_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, 'patient_id' AS column_name, 'references' AS rule, "
+    f"CAST(count(*) AS BIGINT) AS violations FROM facts f WHERE kind = '{kind}' AND patient_id IS NOT NULL "
+    f"AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)"
+    for kind, _, table, _ in CHILD_KINDS)
+
+CONSTRAINT_AUDIT_SQL = f"""WITH {_PATIENTS_CTE}, {_FACTS_CTE}, {_LINKS_CTE}
+SELECT 'patients' AS table_name, 'patient_id' AS column_name, 'unique' AS rule,
+       CAST(coalesce(sum(c), 0) AS BIGINT) AS violations
+FROM (SELECT count(*) AS c FROM patients WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1)
+UNION ALL {_LENGTH_SQL}
+UNION ALL {_ORPHAN_SQL}
+UNION ALL SELECT 'trackers', 'patient_id', 'references', CAST(count(*) AS BIGINT) FROM links
+          WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+UNION ALL SELECT 'trackers', 'fitness_record_id', 'references', CAST(count(*) AS BIGINT) FROM links
+          WHERE fitness_record_id IS NOT NULL AND fitness_record_id NOT IN (SELECT id FROM catalog)"""
+
+MEDICAL_RECORDS_LOAD_SQL = f"""WITH {_PATIENTS_CTE}, {_FACTS_CTE}, {_LINKS_CTE}
+SELECT 'patients' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM patients
+""" + "".join(f"UNION ALL SELECT '{table}', CAST(count(*) AS BIGINT) FROM facts WHERE kind = '{kind}'\n"
+              for kind, _, table, _ in CHILD_KINDS) + """UNION ALL SELECT 'fitness_records', CAST(count(*) AS BIGINT) FROM catalog
+UNION ALL SELECT 'trackers', CAST(count(*) AS BIGINT) FROM links"""
+
+PATIENT_DEVICE_REPORT_SQL = f"""WITH {_PATIENTS_CTE}, {_FACTS_CTE}, {_LINKS_CTE}
+SELECT p.name, p.date_of_birth, mc.value AS medical_condition, md.value AS medications, al.value AS allergies,
+       ap.value_date AS last_appointment_date, c.brand_name || ' ' || c.model_name AS device_model
+FROM patients p
+LEFT JOIN (SELECT * FROM facts WHERE kind = 'medical_condition') mc ON mc.patient_id = p.patient_id
+LEFT JOIN (SELECT * FROM facts WHERE kind = 'medication') md ON md.patient_id = p.patient_id
+LEFT JOIN (SELECT * FROM facts WHERE kind = 'allergy') al ON al.patient_id = p.patient_id
+LEFT JOIN (SELECT * FROM facts WHERE kind = 'appointment') ap ON ap.patient_id = p.patient_id
+LEFT JOIN (SELECT l.patient_id, k.brand_name, k.model_name FROM links l LEFT JOIN catalog k ON k.id = l.fitness_record_id) c
+       ON c.patient_id = p.patient_id
+ORDER BY p.name NULLS LAST"""

@@ -85,3 +85,44 @@ def delay_scoring_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default model, store it, and score every request with the stored copy."""
     result = delay_model.train_delay_model(spark, data_dir)
     return score_requests(spark, data_dir, result["model_path"])
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB statement over the raw tables (registered as views under their
+# names) that states what delay_request_validation returns.
+
+def _clock_reason_sql(col: str) -> str:
+    t = f"trim({col}, ' ' || chr(9) || chr(10) || chr(13))"
+    return (f"CASE WHEN NOT regexp_full_match({t}, '[0-9]{{4}}') THEN 'bad_format' "
+            f"WHEN CAST(substr({t}, 1, 2) AS INTEGER) > 23 THEN 'bad_hour' "
+            f"WHEN CAST(substr({t}, 3, 2) AS INTEGER) > 59 THEN 'bad_minute' END")
+
+
+def _clock_seconds_sql(col: str) -> str:
+    t = f"trim({col}, ' ' || chr(9) || chr(10) || chr(13))"
+    return f"CAST(substr({t}, 1, 2) AS INTEGER) * 3600 + CAST(substr({t}, 3, 2) AS INTEGER) * 60"
+
+
+def _validation_sql() -> str:
+    from granary.plans import flights
+    ws = "' ' || chr(9) || chr(10) || chr(13)"
+    return f"""WITH {flights._PLACED_CTE.strip()},
+vocab AS (SELECT DISTINCT DEST_AIRPORT AS code FROM placed
+          WHERE day(departure_ts) < 23 AND SCHEDULED_ARRIVAL IS NOT NULL AND DEST_AIRPORT IS NOT NULL
+            AND DEPARTURE_DELAY < 60),
+req AS (SELECT DISTINCT * FROM {REQUESTS}),
+checked AS (
+  SELECT request_id, received_at, upper(trim(arrival_airport, {ws})) AS airport,
+         CASE WHEN arrival_airport IS NULL OR departure_time IS NULL OR arrival_time IS NULL THEN 'missing_field'
+              WHEN upper(trim(arrival_airport, {ws})) NOT IN (SELECT code FROM vocab) THEN 'unknown_airport'
+              ELSE coalesce({_clock_reason_sql('departure_time')}, {_clock_reason_sql('arrival_time')}) END AS reason,
+         departure_time, arrival_time
+  FROM req)
+SELECT request_id, received_at, airport,
+       CASE WHEN reason IS NULL THEN CAST({_clock_seconds_sql('departure_time')} AS INTEGER) END AS departure_seconds,
+       CASE WHEN reason IS NULL THEN CAST({_clock_seconds_sql('arrival_time')} AS INTEGER) END AS arrival_seconds,
+       reason
+FROM checked"""
+
+
+DELAY_REQUEST_VALIDATION_SQL = _validation_sql()
