@@ -9,9 +9,9 @@ distributed selection instead:
    fetched as ``(value, count)`` pairs straight away (a ``groupBy``, so the
    amount fetched is at most the number of distinct values);
 2. for other columns, a ``percentile_approx`` pass restricted to the current
-   bracket narrows each wanted rank to a few sketch intervals, and a counting
-   pass checks that the bracket holds the rank and how many values lie
-   below it;
+   bracket (one sketch per column in the first round) brackets each wanted
+   rank within a few ranks per ten thousand, and a counting pass checks that
+   the bracket holds the rank and how many values lie below it;
 3. once a bracket holds few values (or the sketch cannot split it further,
    which happens only with heavy ties, that is few distinct values) its
    distinct values are fetched with their counts and the exact value is read
@@ -30,9 +30,7 @@ from pyspark.sql import functions as F
 #: Rank accuracy of each narrowing pass (relative rank error 1/ACCURACY).
 ACCURACY = 10000
 #: A bracket is fetched once it holds at most this many distinct values.
-MAX_FETCH = 5000
-#: Sketch points per narrowing pass.
-POINTS = 64
+MAX_FETCH = 20000
 MAX_ROUNDS = 10
 
 
@@ -88,55 +86,68 @@ def exact_order_statistics(df: DataFrame, ranks: dict[str, list[int]],
     if small:
         _fetch(df, {(c, stats[c]["min"], stats[c]["max"]): [(c, r, 0) for r in set(ranks[c])] for c in small},
                result)
-    # Brackets of the remaining targets: (lo, hi, values below lo).
-    brackets = {(c, r): (stats[c]["min"], stats[c]["max"], 0)
+    # Brackets of the remaining targets: (lo, hi, values below lo, values inside).
+    brackets = {(c, r): (stats[c]["min"], stats[c]["max"], 0, stats[c]["n"])
                 for c in ranks if c not in small for r in set(ranks[c])}
+    slack = 2.0 / ACCURACY
     for _ in range(MAX_ROUNDS):
         pending = [t for t in brackets if t not in result]
         if not pending:
             break
-        # Narrow: sketch quantiles of the values inside each bracket.
+        # Narrow: one sketch per bracket, asked for the bracket ends of every
+        # target that shares it (first round: one sketch per column).
+        shared: dict[tuple[str, float, float], list[tuple[str, int]]] = {}
+        for t in pending:
+            lo, hi, _, _ = brackets[t]
+            shared.setdefault((t[0], lo, hi), []).append(t)
+        keys = list(shared)
+        wanted: dict[int, list[float]] = {}
         aggs = []
-        for i, (c, r) in enumerate(pending):
-            lo, hi, _ = brackets[(c, r)]
-            inside = F.when(_value(c).between(F.lit(lo), F.lit(hi)), _value(c))
-            aggs.append(F.count(inside).alias(f"n{i}"))
-            aggs.append(F.percentile_approx(inside, [k / POINTS for k in range(POINTS + 1)], ACCURACY).alias(f"q{i}"))
+        for i, (c, lo, hi) in enumerate(keys):
+            probs = []
+            for t in shared[(c, lo, hi)]:
+                _, _, below, inside = brackets[t]
+                local = (t[1] - below + 0.5) / max(inside, 1)
+                probs += [max(local - slack, 0.0), min(local + slack, 1.0)]
+            wanted[i] = probs
+            v = _value(c)
+            inside_v = F.when(v.between(F.lit(lo), F.lit(hi)), v)
+            aggs.append(F.percentile_approx(inside_v, probs, ACCURACY).alias(f"q{i}"))
         row = df.agg(*aggs).first()
         proposals = {}
-        for i, (c, r) in enumerate(pending):
-            lo, hi, below = brackets[(c, r)]
-            n_in, qs = row[f"n{i}"], row[f"q{i}"]
-            if not n_in or not qs:
-                proposals[(c, r)] = (lo, hi)
-                continue
-            k = min(max(int(math.floor((r - below) / max(n_in - 1, 1) * POINTS)), 0), POINTS - 1)
-            proposals[(c, r)] = (qs[max(k - 2, 0)], qs[min(k + 3, POINTS)])
+        for i, key in enumerate(keys):
+            qs = row[f"q{i}"]
+            for j, t in enumerate(shared[key]):
+                proposals[t] = (qs[2 * j], qs[2 * j + 1]) if qs else key[1:]
         # Check: count values below and inside each proposed bracket.
         aggs = []
-        for i, (c, r) in enumerate(pending):
-            lo, hi = proposals[(c, r)]
-            v = _value(c)
+        for i, t in enumerate(pending):
+            lo, hi = proposals[t]
+            v = _value(t[0])
             aggs += [F.count_if(v < F.lit(lo)).alias(f"b{i}"),
                      F.count_if(v.between(F.lit(lo), F.lit(hi))).alias(f"i{i}")]
         row = df.agg(*aggs).first()
         ready: dict[tuple[str, float, float], list] = {}
-        for i, (c, r) in enumerate(pending):
-            lo, hi = proposals[(c, r)]
+        for i, t in enumerate(pending):
+            lo, hi = proposals[t]
             below, inside = row[f"b{i}"], row[f"i{i}"]
-            if below <= r < below + inside:
-                stuck = (lo, hi) == brackets[(c, r)][:2]
-                brackets[(c, r)] = (lo, hi, below)
-                # Few values, a single value, or a bracket the sketch can no
-                # longer split (heavy ties: few distinct values) is fetched.
-                if inside <= MAX_FETCH or lo == hi or stuck:
-                    ready.setdefault((c, lo, hi), []).append((c, r, below))
-            # A proposal that misses the rank keeps the previous bracket.
+            old = brackets[t]
+            if below <= t[1] < below + inside:
+                stuck = (lo, hi) == old[:2]
+                brackets[t] = (lo, hi, below, inside)
+            else:
+                # The sketch missed the rank (it cannot, by its guarantee,
+                # but a wrong answer must not follow): keep the old bracket.
+                lo, hi, below, inside = old
+                stuck = True
+            # Few values, a single value, or a bracket the sketch can no
+            # longer split (heavy ties: few distinct values) is fetched.
+            if inside <= MAX_FETCH or lo == hi or stuck:
+                ready.setdefault((t[0], lo, hi), []).append((t[0], t[1], below))
         if ready:
             _fetch(df, ready, result)
     missing = [t for t in brackets if t not in result]
     if missing:
-        # Last resort: fetch whatever the brackets hold, however large.
         _fetch(df, {(c, brackets[(c, r)][0], brackets[(c, r)][1]): [(c, r, brackets[(c, r)][2])]
                     for c, r in missing}, result)
     return result

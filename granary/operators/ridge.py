@@ -129,44 +129,53 @@ def gram(design: Design, rows: pd.DataFrame) -> Gram:
     """Assemble X'X, X'y and sums from per-category moment rows.
 
     Rows of categories outside the vocabulary have all-zero indicators and
-    only feed the pure numeric block.
+    only feed the pure numeric block.  Every entry of X'X is a sum of one
+    numeric monomial over some rows, so the blocks are gathered from the
+    per-category sums with index arrays.
     """
+    k = design.k
+    monos = numeric_monomials(k, 2 * design.degree)
+    pos = {e: i for i, e in enumerate(monos)}
+    ymonos = numeric_monomials(k, design.degree)
+    ypos = {e: i for i, e in enumerate(ymonos)}
+    m_cols = [_name(e) for e in monos]
+    y_cols = ["y" + _name(e) for e in ymonos]
     w = design.width
     xtx, xty, colsum = np.zeros((w, w)), np.zeros(w), np.zeros(w)
-    n = ysum = yy = 0.0
-    pure_idx = list(range(len(design.pure)))
-    local_n = len(design.local)
-
-    def m(row, e):
-        return float(row[_name(e)])
-
-    def ym(row, e):
-        return float(row["y" + _name(e)])
-
-    for _, row in rows.iterrows():
-        n += float(row["n"])
-        ysum += ym(row, (0,) * design.k)
-        yy += float(row["yy"])
-        for i in pure_idx:
-            ei = design.pure[i]
-            colsum[i] += m(row, ei)
-            xty[i] += ym(row, ei)
-            for j in pure_idx:
-                xtx[i, j] += m(row, tuple(a + b for a, b in zip(ei, design.pure[j])))
-        c = row["category"]
-        if c is None or c not in design.index:
-            continue
-        base = len(design.pure) + design.index[c] * local_n
-        for a, ea in enumerate(design.local):
-            ia = base + a
-            colsum[ia] += m(row, ea)
-            xty[ia] += ym(row, ea)
-            for b, eb in enumerate(design.local):
-                xtx[ia, base + b] += m(row, tuple(x + y for x, y in zip(ea, eb)))
-            for j in pure_idx:
-                v = m(row, tuple(x + y for x, y in zip(ea, design.pure[j])))
-                xtx[ia, j] += v
-                xtx[j, ia] += v
+    if rows is None or len(rows) == 0:
+        return Gram(0.0, colsum, xtx, xty, 0.0, 0.0)
+    m_all = rows[m_cols].to_numpy(dtype=float).sum(axis=0)
+    y_all = rows[y_cols].to_numpy(dtype=float).sum(axis=0)
+    n = float(rows["n"].sum())
+    yy = float(rows["yy"].sum())
+    ysum = float(y_all[ypos[(0,) * k]])
+
+    def add(a, b):
+        return tuple(x + y for x, y in zip(a, b))
+
+    pure, local = design.pure, design.local
+    p = len(pure)
+    pp = np.array([[pos[add(a, b)] for b in pure] for a in pure], dtype=int)
+    xtx[:p, :p] = m_all[pp]
+    colsum[:p] = m_all[[pos[e] for e in pure]]
+    xty[:p] = y_all[[ypos[e] for e in pure]]
+    known = rows[rows["category"].isin(design.index)]
+    if len(known):
+        by_cat = known.groupby("category")[m_cols + y_cols].sum()
+        ll = np.array([[pos[add(a, b)] for b in local] for a in local], dtype=int)
+        lp = np.array([[pos[add(a, b)] for b in pure] for a in local], dtype=int)
+        lm = np.array([pos[e] for e in local], dtype=int)
+        ly = np.array([ypos[e] for e in local], dtype=int)
+        ln = len(local)
+        for c, vals in zip(by_cat.index, by_cat.to_numpy(dtype=float)):
+            mc, yc = vals[:len(m_cols)], vals[len(m_cols):]
+            base = p + design.index[c] * ln
+            sl = slice(base, base + ln)
+            xtx[sl, sl] = mc[ll]
+            xtx[sl, :p] = mc[lp]
+            xtx[:p, sl] = mc[lp].T
+            colsum[sl] = mc[lm]
+            xty[sl] = yc[ly]
     return Gram(n, colsum, xtx, xty, ysum, yy)
 
 
