@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 DEDUPE = "dedupe"
@@ -67,3 +67,41 @@ def grouped_funnel(df: DataFrame, by: list[str], conditions: list[tuple[str, Col
         cond = cond & pred
         aggs.append(F.count_if(cond).cast("bigint").alias(name))
     return distinct.groupBy(*by).agg(*aggs)
+
+
+class ObservedFunnel:
+    """Run a cleaning sequence and count its funnel in the same job.
+
+    ``cleaned`` is the lazily cleaned frame; the counts are collected as
+    observed metrics while whatever action consumes it (typically the write
+    of the cleaned table) runs, so auditing costs no extra pass.  Read
+    ``rows()`` after that action.
+    """
+
+    def __init__(self, df: DataFrame, steps: list[tuple[str, Column | str]]):
+        self.names = ["loaded"] + [name for name, _ in steps]
+        split = next((i for i, (_, p) in enumerate(steps) if isinstance(p, str) and p == DEDUPE), None)
+        if split is None:
+            raise ValueError("the steps need a dedupe step")
+        before, after = steps[:split], steps[split + 1:]
+        self.n_before, self.n_after = len(before), len(after)
+        self._in, self._mid = Observation("funnel_input"), Observation("funnel_distinct")
+        cond = F.lit(True)
+        aggs = [F.count(F.lit(1)).alias("s0")]
+        for i, (_, pred) in enumerate(before):
+            cond = cond & pred
+            aggs.append(F.count_if(cond).alias(f"s{i + 1}"))
+        distinct = df.observe(self._in, *aggs).where(cond).dropDuplicates()
+        cond2 = F.lit(True)
+        aggs2 = [F.count(F.lit(1)).alias("d")]
+        for i, (_, pred) in enumerate(after):
+            cond2 = cond2 & pred
+            aggs2.append(F.count_if(cond2).alias(f"a{i}"))
+        self.cleaned = distinct.observe(self._mid, *aggs2).where(cond2)
+
+    def rows(self) -> list[tuple]:
+        first, second = self._in.get, self._mid.get
+        remaining = [first[f"s{i}"] for i in range(self.n_before + 1)] + [second["d"]]
+        remaining += [second[f"a{i}"] for i in range(self.n_after)]
+        return [(i, self.names[i], (remaining[i - 1] - remaining[i]) if i else 0, remaining[i])
+                for i in range(len(self.names))]

@@ -144,38 +144,39 @@ def gram(design: Design, rows: pd.DataFrame) -> Gram:
     xtx, xty, colsum = np.zeros((w, w)), np.zeros(w), np.zeros(w)
     if rows is None or len(rows) == 0:
         return Gram(0.0, colsum, xtx, xty, 0.0, 0.0)
-    m_all = rows[m_cols].to_numpy(dtype=float).sum(axis=0)
-    y_all = rows[y_cols].to_numpy(dtype=float).sum(axis=0)
-    n = float(rows["n"].sum())
-    yy = float(rows["yy"].sum())
+    mm = rows[m_cols].to_numpy(dtype=float)
+    ym_ = rows[y_cols].to_numpy(dtype=float)
+    m_all, y_all = mm.sum(axis=0), ym_.sum(axis=0)
+    n = float(rows["n"].to_numpy(dtype=float).sum())
+    yy = float(rows["yy"].to_numpy(dtype=float).sum())
     ysum = float(y_all[ypos[(0,) * k]])
 
     def add(a, b):
         return tuple(x + y for x, y in zip(a, b))
 
     pure, local = design.pure, design.local
-    p = len(pure)
+    p, ln, nv = len(pure), len(local), len(design.vocab)
     pp = np.array([[pos[add(a, b)] for b in pure] for a in pure], dtype=int)
     xtx[:p, :p] = m_all[pp]
     colsum[:p] = m_all[[pos[e] for e in pure]]
     xty[:p] = y_all[[ypos[e] for e in pure]]
-    known = rows[rows["category"].isin(design.index)]
-    if len(known):
-        by_cat = known.groupby("category")[m_cols + y_cols].sum()
+    cat_idx = np.array([design.index.get(c, -1) if isinstance(c, str) else -1 for c in rows["category"]], dtype=int)
+    known = cat_idx >= 0
+    if nv and known.any():
+        # Per-category sums (rows of one category may come from several keys).
+        sc = np.zeros((nv, mm.shape[1]))
+        sy = np.zeros((nv, ym_.shape[1]))
+        np.add.at(sc, cat_idx[known], mm[known])
+        np.add.at(sy, cat_idx[known], ym_[known])
         ll = np.array([[pos[add(a, b)] for b in local] for a in local], dtype=int)
         lp = np.array([[pos[add(a, b)] for b in pure] for a in local], dtype=int)
-        lm = np.array([pos[e] for e in local], dtype=int)
-        ly = np.array([ypos[e] for e in local], dtype=int)
-        ln = len(local)
-        for c, vals in zip(by_cat.index, by_cat.to_numpy(dtype=float)):
-            mc, yc = vals[:len(m_cols)], vals[len(m_cols):]
-            base = p + design.index[c] * ln
-            sl = slice(base, base + ln)
-            xtx[sl, sl] = mc[ll]
-            xtx[sl, :p] = mc[lp]
-            xtx[:p, sl] = mc[lp].T
-            colsum[sl] = mc[lm]
-            xty[sl] = yc[ly]
+        block = p + np.arange(nv)[:, None] * ln + np.arange(ln)[None, :]          # (V, A) column index
+        xtx[block[:, :, None], block[:, None, :]] = sc[:, ll]
+        cross = sc[:, lp].reshape(nv * ln, p)
+        xtx[p:, :p] = cross
+        xtx[:p, p:] = cross.T
+        colsum[p:] = sc[:, [pos[e] for e in local]].reshape(-1)
+        xty[p:] = sy[:, [ypos[e] for e in local]].reshape(-1)
     return Gram(n, colsum, xtx, xty, ysum, yy)
 
 
@@ -220,7 +221,10 @@ def solve(design: Design, g: Gram, alpha: float) -> RidgeFit:
     scaled = cxx / np.outer(d, d)
     if alpha > 0:
         lhs = scaled + np.diag(alpha * weight / d ** 2)
-        v = np.linalg.lstsq(lhs, cxy / d, rcond=None)[0] / d
+        try:
+            v = np.linalg.solve(lhs, cxy / d) / d
+        except np.linalg.LinAlgError:
+            v = np.linalg.lstsq(lhs, cxy / d, rcond=None)[0] / d
     else:
         vals, vecs = np.linalg.eigh(scaled)
         tol = max(vals.max(), 0.0) * 1e-10

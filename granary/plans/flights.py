@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
                                StructType)
 
 from granary.functions import clock
 from granary.functions.text import text_to_decimal, whole
-from granary.operators.funnel import DEDUPE, funnel, grouped_funnel
+from granary.operators.funnel import DEDUPE, ObservedFunnel, funnel, grouped_funnel
 from granary.operators.quality import null_counts
 from granary.session import job_dir
 from granary.sources.tables import conform, read_table, table_path, write_table
@@ -107,18 +107,22 @@ def imported_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import job: canonical table written, with its row and null report.
 
-    Writes the canonical table and a null-count report next to it under the
-    job folder, and returns the written table.
+    The row count and per-column null counts are observed metrics of the
+    write itself, so the report costs no second pass.  Both the table and
+    the report are written under the job folder; the written table is
+    returned.
     """
     out = job_dir(spark, "flight_import")
-    path = write_table(imported_flights(spark, data_dir), os.path.join(out, "flights"))
-    written = spark.read.schema(CANONICAL_SCHEMA).parquet(path) if _has_all(spark, path) else spark.read.parquet(path)
-    write_table(null_counts(written), os.path.join(out, "null_report"))
-    return written
-
-
-def _has_all(spark: SparkSession, path: str) -> bool:
-    return set(spark.read.parquet(path).columns) == set(CANONICAL_SCHEMA.fieldNames())
+    imported = imported_flights(spark, data_dir)
+    report = Observation("import_report")
+    observed = imported.observe(report, F.count(F.lit(1)).alias("__rows"),
+                                *[F.count_if(F.col(c).isNull()).alias(c) for c in imported.columns])
+    path = write_table(observed, os.path.join(out, "flights"))
+    m = report.get
+    spark.createDataFrame([(c, m[c], m["__rows"]) for c in imported.columns],
+                          "column_name string, null_count bigint, rows bigint") \
+        .write.mode("overwrite").parquet(os.path.join(out, "null_report"))
+    return spark.read.parquet(path)
 
 
 def flight_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,12 +177,17 @@ def cleaned_flights(spark: SparkSession, data_dir: str, origin: str | None = Non
 
 def flight_clean(spark: SparkSession, data_dir: str, origin: str | None = None,
                  month: int = DEFAULT_MONTH) -> DataFrame:
-    """Cleaning job: writes the cleaned table and its funnel, returns the table."""
+    """Cleaning job: writes the cleaned table and its funnel, returns the table.
+
+    The funnel counts are observed while the cleaned table is written, so
+    cleaning and auditing share one pass over the flights.
+    """
     origin = resolve_origin(spark, data_dir, origin)
-    imported = imported_flights(spark, data_dir)
     out = job_dir(spark, "flight_clean")
-    path = write_table(clean_flights(imported, origin, month), os.path.join(out, "flights_clean"))
-    write_table(funnel(imported, cleaning_steps(origin, month)), os.path.join(out, "funnel"))
+    observed = ObservedFunnel(imported_flights(spark, data_dir), cleaning_steps(origin, month))
+    path = write_table(observed.cleaned, os.path.join(out, "flights_clean"))
+    spark.createDataFrame(observed.rows(), "step int, step_name string, removed bigint, remaining bigint") \
+        .write.mode("overwrite").parquet(os.path.join(out, "funnel"))
     return spark.read.parquet(path)
 
 
@@ -232,27 +241,34 @@ def supported_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ clock times
 
 def with_departure_clock(df: DataFrame, year="YEAR", month="MONTH", day="DAY",
-                         departure="SCHEDULED_DEPARTURE", arrival="SCHEDULED_ARRIVAL") -> DataFrame:
-    """Add flight_date, departure_ts, departure/arrival seconds and weekday.
-
-    A departure at 2400 is midnight at the start of the next day.
+                         departure="SCHEDULED_DEPARTURE", arrival="SCHEDULED_ARRIVAL",
+                         with_timestamp: bool = False) -> DataFrame:
+    """Add flight_date, departure_date, departure/arrival seconds and weekday.
+
+    A departure at 2400 is midnight at the start of the next day.  The
+    departure is placed with integer arithmetic (seconds after the flight
+    date's midnight, then whole days carried into the date), which keeps the
+    expressions cheap; ``with_timestamp`` also adds ``departure_ts``.
     """
     date = F.make_date(F.col(year), F.col(month), F.col(day))
-    ts = clock.clock_timestamp(date, F.col(departure))
-    return df.withColumns({
-        "flight_date": date,
-        "departure_ts": ts,
-    }).withColumns({
-        "departure_seconds": clock.seconds_of_day(F.col("departure_ts")),
+    after = (clock.hhmm_hour(F.col(departure)) * 3600 + clock.hhmm_minute(F.col(departure)) * 60).cast("int")
+    placed = df.withColumns({"flight_date": date, "__after": after})
+    carried = F.floor(F.col("__after") / clock.SECONDS_PER_DAY).cast("int")
+    out = placed.withColumns({
+        "departure_date": F.date_add(F.col("flight_date"), carried),
+        "departure_seconds": F.pmod(F.col("__after"), F.lit(clock.SECONDS_PER_DAY)).cast("int"),
         "arrival_seconds": clock.hhmm_to_seconds(F.col(arrival)),
-        "weekday": clock.weekday(F.col("departure_ts")),
-    })
+    }).withColumn("weekday", clock.weekday(F.col("departure_date")))
+    if with_timestamp:
+        out = out.withColumn("departure_ts", clock.clock_timestamp(F.col("flight_date"), F.col(departure)))
+    return out.drop("__after")
 
 
 def scheduled_departure_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure timestamp, seconds of day and weekday of every raw flight."""
     raw = read_flights(spark, data_dir).select("YEAR", "MONTH", "DAY_OF_MONTH", "CRS_DEP_TIME", "CRS_ARR_TIME")
-    return with_departure_clock(raw, day="DAY_OF_MONTH", departure="CRS_DEP_TIME", arrival="CRS_ARR_TIME").select(
+    return with_departure_clock(raw, day="DAY_OF_MONTH", departure="CRS_DEP_TIME", arrival="CRS_ARR_TIME",
+                                with_timestamp=True).select(
         "YEAR", "MONTH", "DAY_OF_MONTH", "CRS_DEP_TIME", "CRS_ARR_TIME", "flight_date",
         "departure_ts", "departure_seconds", "arrival_seconds", "weekday")
 
@@ -262,36 +278,18 @@ def scheduled_departure_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_by_date(df: DataFrame, cutoff: int = TRAIN_CUTOFF_DAY, boundary: str = "drop") -> DataFrame:
     """Label rows 'train' before the cutoff day and 'test' after it.
 
-    The day is that of ``departure_ts``.  The cutoff day itself is dropped
+    The day is that of the departure date (after the 2400 rollover).  The cutoff day itself is dropped
     (``boundary='drop'``) or counted as test (``boundary='test'``).
     """
     if boundary not in ("drop", "test"):
         raise ValueError("boundary must be 'drop' or 'test'")
-    day = F.dayofmonth("departure_ts")
+    day = F.dayofmonth("departure_date")
     split = (F.when(day < cutoff, F.lit("train"))
              .when(day > cutoff, F.lit("test"))
              .when(F.lit(boundary == "test") & (day == cutoff), F.lit("test")))
     return df.withColumn("split", split).where(F.col("split").isNotNull())
 
 
-def collapse_schedule(df: DataFrame) -> DataFrame:
-    """One row per (departure second, arrival second, destination).
-
-    Mean delay, mean weekday and row count of each slot.  Rows with a null
-    schedule, destination or delay, and delays of 60 minutes or more, are
-    dropped first; negative delays stay.
-    """
-    keep = (F.col("SCHEDULED_DEPARTURE").isNotNull() & F.col("SCHEDULED_ARRIVAL").isNotNull()
-            & F.col("DEST_AIRPORT").isNotNull() & F.col("DEPARTURE_DELAY").isNotNull()
-            & (F.col("DEPARTURE_DELAY") < LONG_DELAY_MINUTES))
-    return (df.where(keep)
-            .groupBy(F.col("departure_seconds").alias("hour_depart"),
-                     F.col("arrival_seconds").alias("hour_arrive"), "DEST_AIRPORT")
-            .agg(F.avg("DEPARTURE_DELAY").alias("departure_delay"),
-                 F.avg("weekday").cast("double").alias("weekday"),
-                 F.count(F.lit(1)).cast("bigint").alias("n")))
-
-
 def training_frames(cleaned: DataFrame) -> DataFrame:
     """Collapsed rows of both parts, labelled by ``part`` ('train'/'test')."""
     placed = split_by_date(with_departure_clock(cleaned))
@@ -318,7 +316,7 @@ def date_split(spark: SparkSession, data_dir: str, cutoff: int = TRAIN_CUTOFF_DA
     placed = split_by_date(with_departure_clock(cleaned_flights(spark, data_dir)), cutoff, boundary)
     return placed.select("DAY", "DEST_AIRPORT", "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL",
                          "DEPARTURE_TIME", "DEPARTURE_DELAY", "ARRIVAL_DELAY",
-                         F.to_date("departure_ts").alias("departure_date"), "split")
+                         "departure_date", "split")
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

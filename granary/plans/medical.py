@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.text import label, parse_us_date
@@ -178,8 +178,7 @@ def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool =
     """Write the seven typed tables (plus the violation report) under ``out_dir``.
 
     In strict mode any violation fails the load before anything is written.
-    Each table is written once and read back, so later steps and the
-    returned counts read the stored rows rather than recomputing them.
+    Each table is written once; its row count is observed during the write.
     """
     stage = staging(spark, data_dir)
     catalog_df = catalog_table(spark, data_dir)
@@ -195,8 +194,10 @@ def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool =
               "trackers": with_surrogate_key(bridge, ["patient_id", "fitness_record_id"])}
     counts = []
     for name, df in tables.items():
-        path = write_table(df, os.path.join(out_dir, name))
-        counts.append((name, spark.read.parquet(path).count()))
+        # The row count is an observed metric of the write, not a second pass.
+        seen = Observation(f"rows_{name}")
+        write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(out_dir, name))
+        counts.append((name, seen.get["rows"]))
     write_table(violations, os.path.join(out_dir, "violations"))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

@@ -25,3 +25,17 @@ CASES = [
 def test_matches_reference_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     same_rows(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_observed_funnel_equals_counted_funnel(spark, request, which):
+    from granary.operators.funnel import ObservedFunnel
+    data_dir = request.getfixturevalue(which)
+    origin = flights.busiest_origin(flights.read_flights(spark, data_dir))
+    steps = flights.cleaning_steps(origin, 1)
+    observed = ObservedFunnel(flights.imported_flights(spark, data_dir), steps)
+    kept = observed.cleaned.count()
+    counted = [tuple(r) for r in flights.flight_clean_funnel(spark, data_dir).orderBy("step").collect()]
+    assert observed.rows() == counted
+    assert counted[-1][3] == kept
+    assert sum(r[2] for r in counted) == counted[0][3] - kept
