@@ -21,7 +21,7 @@ from granary.functions.text import text_to_decimal, whole
 from granary.operators.funnel import DEDUPE, ObservedFunnel, funnel, grouped_funnel
 from granary.operators.quality import null_counts
 from granary.session import job_dir
-from granary.sources.tables import conform, read_table, table_path, write_table
+from granary.sources.tables import conform, read_table, spread, table_path, write_table
 
 #: Raw export column to canonical name, in output order.
 FLIGHT_COLUMNS = {
@@ -89,7 +89,7 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "flights")
     if not _exists(spark, path):
         raise FileNotFoundError(f"flight table not found: {path}")
-    return read_table(spark, data_dir, "flights")
+    return spread(read_table(spark, data_dir, "flights"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
