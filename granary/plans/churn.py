@@ -68,6 +68,13 @@ def prepare(raw: DataFrame) -> DataFrame:
     return scaled.withColumn("log_monthly_charge", F.log1p("monthly_charge"))
 
 
+def churn_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared churn table: snake-case names, identifiers dropped,
+    first-level-dropped indicators, population z-scores of monthly charge,
+    tenure and bandwidth, and the log (``log1p``) of the scaled charge."""
+    return prepare(subscribers(spark, data_dir))
+
+
 def model_rows(prepared: DataFrame) -> DataFrame:
     """Complete rows for the regression: no null among the variables used."""
     return prepared.select("case_order", TARGET, *PREDICTORS).na.drop(subset=[TARGET] + PREDICTORS)

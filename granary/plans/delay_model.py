@@ -372,7 +372,7 @@ def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- per origin and month
 
 def _pair_solver(degree: int, num_alphas: int, min_train: int, min_test: int):
-    def solve_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         origin, month = key
         pdf = pdf.where(pd.notnull(pdf), None)
         train = pdf.loc[pdf["part"] == "train", "n"].sum()
@@ -407,12 +407,10 @@ def per_origin_delay_models(spark: SparkSession, data_dir: str, min_train: int =
     they include the origin and month); the collapsed frame and its moments
     are grouped by pair, and each pair's sweep and fit run in an
     ``applyInPandas`` task over that pair's moments only - a few rows per
-    destination, never the flights themselves.  Models are saved per pair.
+    destination, never the flights themselves.  The models are saved as one
+    table with a row per pair.
     """
-    imported = flights.imported_flights(spark, data_dir)
-    cleaned = (imported.dropDuplicates()
-               .where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
-               .where(F.col("ORG_AIRPORT").isNotNull() & F.col("MONTH").isNotNull()))
+    cleaned = flights.clean_all_pairs(flights.imported_flights(spark, data_dir))
     placed = flights.split_by_date(flights.with_departure_clock(cleaned))
     keep = (F.col("SCHEDULED_ARRIVAL").isNotNull() & F.col("DEST_AIRPORT").isNotNull()
             & (F.col("DEPARTURE_DELAY") < flights.LONG_DELAY_MINUTES))
@@ -428,8 +426,48 @@ def per_origin_delay_models(spark: SparkSession, data_dir: str, min_train: int =
                             extra=[F.min("year_min").alias("year_min"), F.max("year_max").alias("year_max")])
     models = (moments.groupBy("ORG_AIRPORT", "MONTH")
               .applyInPandas(_pair_solver(degree, num_alphas, min_train, min_test), PAIR_SCHEMA))
-    path = write_table(models, os.path.join(job_dir(spark, "per_origin_delay_models"), "models"),
-                       partition_by=["origin", "month"])
+    # One small row per pair: a flat table, not one folder per pair.
+    path = write_table(models, os.path.join(job_dir(spark, "per_origin_delay_models"), "models"))
     stored = spark.read.parquet(path)
     return stored.select("origin", F.col("month").cast("int"), "year", "train_rows", "test_rows", "best_alpha",
                          "validation_mse", "test_mse", "test_rmse")
+
+
+# ------------------------------------------------------------------ drift
+
+def delay_model_drift(spark: SparkSession, data_dir: str, origin: str | None = None,
+                      month: int = flights.DEFAULT_MONTH, degree: int = 1) -> DataFrame:
+    """Error of the stored single-month model on each later month of its origin.
+
+    Trains and stores the model with default parameters, loads the stored
+    copy, and scores the collapsed rows (one mean delay per schedule slot
+    and destination, all days of the month) of every later month of the
+    same origin, cleaned as for training.  The error is per collapsed row,
+    as the model's own test error is, which sits beside it.  Destinations
+    the model never saw get no indicator, as in its test rows.  Scoring is
+    a column expression over the collapsed rows and the error one grouped
+    aggregate, so no month's rows leave the executors.
+    """
+    result = train_delay_model(spark, data_dir, origin, month, degree=degree)
+    fit = load_model(spark, result["model_path"])
+    period = result["year"] * 12 + result["month"]
+    imported = flights.imported_flights(spark, data_dir).where(F.col("ORG_AIRPORT") == F.lit(result["origin"]))
+    placed = flights.with_departure_clock(flights.clean_all_pairs(imported))
+    keep = (F.col("SCHEDULED_ARRIVAL").isNotNull() & F.col("DEST_AIRPORT").isNotNull()
+            & (F.col("DEPARTURE_DELAY") < flights.LONG_DELAY_MINUTES)
+            & (F.col("YEAR") * 12 + F.col("MONTH") > F.lit(period)))
+    frame = (placed.where(keep)
+             .groupBy("YEAR", "MONTH", F.col("departure_seconds").alias("hour_depart"),
+                      F.col("arrival_seconds").alias("hour_arrive"), "DEST_AIRPORT")
+             .agg(F.avg("DEPARTURE_DELAY").alias(LABEL), F.count(F.lit(1)).alias("flights")))
+    err = (predict(fit, frame).withColumn("sq", (F.col("prediction") - F.col(LABEL)) ** 2)
+           .groupBy("YEAR", "MONTH")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("slots"), F.sum("flights").cast("bigint").alias("flights"),
+                F.avg("sq").alias("mse")))
+    return err.select(
+        F.lit(result["origin"]).alias("origin"), F.lit(result["year"]).cast("int").alias("model_year"),
+        F.lit(result["month"]).cast("int").alias("model_month"), F.col("YEAR").cast("int").alias("year"),
+        F.col("MONTH").cast("int").alias("month"),
+        (F.col("YEAR") * 12 + F.col("MONTH") - F.lit(period)).cast("int").alias("months_after"),
+        "slots", "flights", "mse", F.sqrt("mse").alias("rmse"),
+        F.lit(result["test_mse"]).cast("double").alias("model_test_mse"))

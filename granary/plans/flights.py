@@ -191,6 +191,34 @@ def flight_clean(spark: SparkSession, data_dir: str, origin: str | None = None,
     return spark.read.parquet(path)
 
 
+def clean_all_pairs(imported: DataFrame) -> DataFrame:
+    """The cleaning of every origin and month at once.
+
+    Repeats are whole-row repeats, which include the origin and month, so
+    one dedupe over the whole table serves every pair; rows without an
+    origin, a month, a delay or a scheduled departure are dropped.
+    """
+    return (imported.dropDuplicates()
+            .where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
+            .where(F.col("ORG_AIRPORT").isNotNull() & F.col("MONTH").isNotNull()))
+
+
+def delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean departure delay per origin and weekday (Monday 0).
+
+    Over the cleaned flights of every origin and month; the weekday is that
+    of the departure date, after the 2400 rollover.  The training frame
+    averages this weekday per schedule slot but the model never uses it;
+    this report shows whether it would carry signal.  One grouped
+    aggregate, combined per task before the shuffle, so a dominant origin
+    costs no more than any other.
+    """
+    placed = with_departure_clock(clean_all_pairs(imported_flights(spark, data_dir)))
+    return (placed.groupBy(F.col("ORG_AIRPORT").alias("origin"), "weekday")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("flights"),
+                 F.avg("DEPARTURE_DELAY").alias("mean_departure_delay")))
+
+
 def flight_clean_funnel(spark: SparkSession, data_dir: str, origin: str | None = None,
                         month: int = DEFAULT_MONTH) -> DataFrame:
     """Rows removed and remaining after each cleaning step."""
@@ -444,3 +472,16 @@ SELECT DAY, DEST_AIRPORT, SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL, DEPARTURE_TIME
        CAST(departure_ts AS DATE) AS departure_date,
        CASE WHEN day(departure_ts) < 23 THEN 'train' ELSE 'test' END AS split
 FROM placed WHERE day(departure_ts) <> 23"""
+
+DELAY_BY_WEEKDAY_SQL = f"""
+WITH imported AS ({IMPORTED_FLIGHTS_SQL}),
+cleaned AS (SELECT DISTINCT * FROM imported
+            WHERE DEPARTURE_DELAY IS NOT NULL AND SCHEDULED_DEPARTURE IS NOT NULL
+              AND ORG_AIRPORT IS NOT NULL AND MONTH IS NOT NULL),
+placed AS (SELECT *, CAST(make_date(YEAR, MONTH, DAY) AS TIMESTAMP)
+                     + to_hours(CAST(floor(SCHEDULED_DEPARTURE / 100) AS BIGINT))
+                     + to_minutes(CAST(SCHEDULED_DEPARTURE % 100 AS BIGINT)) AS departure_ts
+           FROM cleaned)
+SELECT ORG_AIRPORT AS origin, CAST(isodow(departure_ts) - 1 AS INTEGER) AS weekday,
+       CAST(count(*) AS BIGINT) AS flights, avg(DEPARTURE_DELAY) AS mean_departure_delay
+FROM placed GROUP BY 1, 2"""

@@ -171,3 +171,58 @@ def test_run_log_has_one_row_per_alpha_and_final(spark, small):
     assert len(final) == 1 and final[0]["split"] == "test"
     sweep = [r for r in rows if r["parent"] == final[0]["run"]]
     assert final[0]["alpha"] == min(sweep, key=lambda r: (r["mse"], r["alpha"]))["alpha"]
+
+
+def _numpy_prediction(fit, dest, hd, ha):
+    d = fit.design
+    z = [hd / d.scales[0], ha / d.scales[1]]
+    out = fit.intercept
+    for i, e in enumerate(d.pure):
+        out += fit.v[i] * z[0] ** e[0] * z[1] ** e[1]
+    if dest in d.index:
+        base = len(d.pure) + d.index[dest] * len(d.local)
+        for a, e in enumerate(d.local):
+            out += fit.v[base + a] * z[0] ** e[0] * z[1] ** e[1]
+    return out
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_drift_matches_direct_scoring(spark, request, which):
+    import duckdb
+
+    from granary.plans import flights
+    data_dir = request.getfixturevalue(which)
+    got = delay_model.delay_model_drift(spark, data_dir).toPandas()
+    origin = flights.busiest_origin(flights.read_flights(spark, data_dir))
+    trained = delay_model.train_delay_model(spark, data_dir)
+    fit = delay_model.load_model(spark, trained["model_path"])
+    period = trained["year"] * 12 + trained["month"]
+    path = os.path.join(data_dir, "flights.parquet")
+    # Collapse the later months directly: distinct imported rows of the origin,
+    # departure placed with the 2400 rollover, one mean per slot and destination.
+    sql = f"""
+    WITH imported AS ({flights.IMPORTED_FLIGHTS_SQL.replace('FROM flights', f"FROM read_parquet('{path}')")}),
+    cleaned AS (SELECT DISTINCT * FROM imported WHERE ORG_AIRPORT = '{origin}'
+                AND DEPARTURE_DELAY IS NOT NULL AND SCHEDULED_DEPARTURE IS NOT NULL AND MONTH IS NOT NULL),
+    placed AS (SELECT *, (floor(SCHEDULED_DEPARTURE / 100) * 3600 + (SCHEDULED_DEPARTURE % 100) * 60) AS after
+               FROM cleaned)
+    SELECT YEAR, MONTH, CAST(((after % 86400) + 86400) % 86400 AS INTEGER) AS hd,
+           CAST(((floor(SCHEDULED_ARRIVAL / 100) % 24 + 24) % 24) * 3600
+                + ((SCHEDULED_ARRIVAL % 100) + 100) % 100 * 60 AS INTEGER) AS ha,
+           DEST_AIRPORT AS dest, avg(DEPARTURE_DELAY) AS y, count(*) AS flights
+    FROM placed
+    WHERE SCHEDULED_ARRIVAL IS NOT NULL AND DEST_AIRPORT IS NOT NULL AND DEPARTURE_DELAY < 60
+      AND YEAR * 12 + MONTH > {period}
+    GROUP BY ALL"""
+    rows = duckdb.sql(sql).df()
+    rows["sq"] = [(_numpy_prediction(fit, r.dest, r.hd, r.ha) - r.y) ** 2 for r in rows.itertuples()]
+    want = rows.groupby(["YEAR", "MONTH"]).agg(slots=("sq", "size"), flights=("flights", "sum"), mse=("sq", "mean"))
+    assert len(got) == len(want)
+    assert set(got["origin"]) <= {origin}
+    for r in got.itertuples():
+        w = want.loc[(r.year, r.month)]
+        assert r.slots == w.slots and r.flights == w.flights
+        assert math.isclose(r.mse, w.mse, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.rmse, math.sqrt(w.mse), rel_tol=1e-9, abs_tol=1e-9)
+        assert r.months_after == r.year * 12 + r.month - period > 0
+        assert math.isclose(r.model_test_mse, trained["test_mse"], rel_tol=1e-12)

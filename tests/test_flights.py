@@ -17,6 +17,7 @@ CASES = [
     (flights.scheduled_departure_clock, flights.SCHEDULED_DEPARTURE_CLOCK_SQL),
     (flights.delay_training_frame, flights.DELAY_TRAINING_FRAME_SQL),
     (flights.date_split, flights.DATE_SPLIT_SQL),
+    (flights.delay_by_weekday, flights.DELAY_BY_WEEKDAY_SQL),
 ]
 
 

@@ -1,8 +1,10 @@
 """Statistics jobs against NumPy computations and their stated laws."""
 
 import math
+import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +173,28 @@ def test_calibration_nulls_for_constant_labels(spark):
     row = dist.calibration(df, "label", "prediction").first()
     assert row["slope"] is None and row["intercept"] is None and row["r2"] is None
     assert math.isclose(row["mean_gap"], (1 + 2 + 4) / 3 - 5)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_prepared_churn_table_matches_pandas(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = churn.churn_prepare(spark, data_dir).toPandas().sort_values("case_order").reset_index(drop=True)
+    raw = pd.read_parquet(os.path.join(data_dir, "subscribers.parquet"))
+    want = raw.rename(columns=churn.CHURN_COLUMNS).drop(columns=churn.DROPPED)
+    for c in churn.DUMMY_COLUMNS:
+        levels = sorted(want[c].dropna().astype(str).unique(), key=lambda s: s.encode("utf-8"))
+        for v in levels[1:]:
+            want[f"{c}_{v}"] = (want[c].astype("string") == v).fillna(False).astype(int)
+        want = want.drop(columns=[c])
+    for c in churn.SCALED_COLUMNS:
+        x = want[c].astype(float)
+        want[c] = (x - x.mean()) / x.std(ddof=0)
+    want["log_monthly_charge"] = np.log1p(want["monthly_charge"].where(want["monthly_charge"] > -1))
+    want = want.sort_values("case_order").reset_index(drop=True)
+    assert sorted(got.columns) == sorted(want.columns)
+    for c in want.columns:
+        a, b = got[c], want[c]
+        if pd.api.types.is_numeric_dtype(b) and not pd.api.types.is_bool_dtype(b):
+            np.testing.assert_allclose(a.to_numpy(float), b.to_numpy(float), rtol=1e-9, atol=1e-12, equal_nan=True)
+        else:
+            assert [None if pd.isna(v) else v for v in a] == [None if pd.isna(v) else v for v in b], c
