@@ -183,9 +183,9 @@ def patient_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = patients(spark, data_dir)
     out = job_dir(spark, "patient_cleaning")
-    write_table(quality.profile(raw).join(
-        quality.null_counts(raw).select("column_name", "null_count"), "column_name"),
-        os.path.join(out, "profile_before"))
+    # One aggregate gives both reports: a column's nulls are its rows minus its non-null values.
+    write_table(quality.profile(raw).withColumn("null_count", F.col("rows") - F.col("non_null")),
+                os.path.join(out, "profile_before"))
     path = write_table(clean_patients(raw), os.path.join(out, "patients_clean"))
     cleaned = spark.read.parquet(path)
     write_table(quality.null_counts(cleaned), os.path.join(out, "nulls_after"))
