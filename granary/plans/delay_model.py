@@ -347,6 +347,7 @@ def train_delay_model(spark: SparkSession, data_dir: str, origin: str | None = N
     log_path = log_path or shared_dir(spark, "training_runs")
     final_run = log_runs(spark, result, origin, month, degree, log_path)
     result.update({"origin": origin, "month": period["month"], "year": period["year"], "model_path": model_path,
+                   "imported_path": imported_path,
                    "log_path": log_path, "final_run": final_run, "experiment": experiment_name(origin, month)})
     return result
 
@@ -451,7 +452,8 @@ def delay_model_drift(spark: SparkSession, data_dir: str, origin: str | None = N
     result = train_delay_model(spark, data_dir, origin, month, degree=degree)
     fit = load_model(spark, result["model_path"])
     period = result["year"] * 12 + result["month"]
-    imported = flights.imported_flights(spark, data_dir).where(F.col("ORG_AIRPORT") == F.lit(result["origin"]))
+    # The training run already wrote the imported table: read it rather than parse the raw rows again.
+    imported = spark.read.parquet(result["imported_path"]).where(F.col("ORG_AIRPORT") == F.lit(result["origin"]))
     placed = flights.with_departure_clock(flights.clean_all_pairs(imported))
     keep = (F.col("SCHEDULED_ARRIVAL").isNotNull() & F.col("DEST_AIRPORT").isNotNull()
             & (F.col("DEPARTURE_DELAY") < flights.LONG_DELAY_MINUTES)
