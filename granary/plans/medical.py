@@ -167,6 +167,9 @@ def audit(patients: DataFrame, facts: DataFrame, catalog: DataFrame, bridge: Dat
     return out
 
 
+AUDIT_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
+
+
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts per rule of the relational model."""
     stage = staging(spark, data_dir)
@@ -178,28 +181,39 @@ def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool =
     """Write the seven typed tables (plus the violation report) under ``out_dir``.
 
     In strict mode any violation fails the load before anything is written.
-    Each table is written once; its row count is observed during the write.
+    Parent tables are written first and read back, so the bridge and the
+    audit use the stored ids rather than numbering the rows again.  Each
+    table is written once; its row count is observed during the write.
     """
     stage = staging(spark, data_dir)
-    catalog_df = catalog_table(spark, data_dir)
-    patients_df = patient_table(stage)
     facts = child_facts(stage)
-    bridge = links(stage, catalog_df)
-    violations = audit(patients_df, facts, catalog_df, bridge)
+    checked = None
     if strict:
-        bad = [r for r in violations.collect() if r["violations"] > 0]
+        catalog_lazy = catalog_table(spark, data_dir)
+        checked = audit(patient_table(stage), facts, catalog_lazy, links(stage, catalog_lazy)).collect()
+        bad = [r for r in checked if r["violations"] > 0]
         if bad:
             raise ValueError(f"constraint violations: {[(r[0], r[1], r[2], r[3]) for r in bad]}")
-    tables = {"patients": patients_df, **child_tables(facts), "fitness_records": catalog_df,
-              "trackers": with_surrogate_key(bridge, ["patient_id", "fitness_record_id"])}
-    counts = []
-    for name, df in tables.items():
+    counts = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         # The row count is an observed metric of the write, not a second pass.
         seen = Observation(f"rows_{name}")
-        write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(out_dir, name))
-        counts.append((name, seen.get["rows"]))
+        path = write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), os.path.join(out_dir, name))
+        counts[name] = seen.get["rows"]
+        return spark.read.parquet(path)
+
+    catalog_df = store("fitness_records", catalog_table(spark, data_dir))
+    patients_df = store("patients", patient_table(stage))
+    for name, df in child_tables(facts).items():
+        store(name, df)
+    bridge = links(stage, catalog_df)
+    store("trackers", with_surrogate_key(bridge, ["patient_id", "fitness_record_id"]))
+    violations = (spark.createDataFrame(checked, AUDIT_SCHEMA) if checked is not None
+                  else audit(patients_df, facts, catalog_df, bridge))
     write_table(violations, os.path.join(out_dir, "violations"))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    order = ["patients", *[t for _, _, t, _ in CHILD_KINDS], "fitness_records", "trackers"]
+    return spark.createDataFrame([(name, counts[name]) for name in order], "table_name string, rows bigint")
 
 
 def medical_records_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -28,3 +28,29 @@ CASES = [
 def test_matches_reference_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     same_rows(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_load_writes_linked_tables_and_strict_mode_agrees_with_audit(spark, request, which):
+    import os
+    import tempfile
+
+    data_dir = request.getfixturevalue(which)
+    out = tempfile.mkdtemp(prefix="load-")
+    counts = {r[0]: r[1] for r in medical.load_model(spark, data_dir, out).collect()}
+    for name, rows in counts.items():
+        assert spark.read.parquet(os.path.join(out, name)).count() == rows
+    ids = spark.read.parquet(os.path.join(out, "fitness_records")).select("id")
+    trackers = spark.read.parquet(os.path.join(out, "trackers"))
+    assert trackers.join(ids, trackers["fitness_record_id"] == ids["id"], "left_anti").count() == 0
+    audit = sorted(tuple(r) for r in medical.constraint_audit(spark, data_dir).collect())
+    written = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "violations")).collect())
+    assert written == audit
+    strict_out = tempfile.mkdtemp(prefix="strict-")
+    if any(r[3] > 0 for r in audit):
+        with pytest.raises(ValueError):
+            medical.load_model(spark, data_dir, os.path.join(strict_out, "load"), strict=True)
+        assert not os.path.exists(os.path.join(strict_out, "load"))
+    else:
+        strict = {r[0]: r[1] for r in medical.load_model(spark, data_dir, strict_out, strict=True).collect()}
+        assert strict == counts
