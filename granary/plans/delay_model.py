@@ -425,7 +425,13 @@ def per_origin_delay_models(spark: SparkSession, data_dir: str, min_train: int =
     moments = ridge.moments(split, CATEGORY, NUMERICS, LABEL, degree, SCALES,
                             by=["ORG_AIRPORT", "MONTH", "part", "set"],
                             extra=[F.min("year_min").alias("year_min"), F.max("year_max").alias("year_max")])
-    models = (moments.groupBy("ORG_AIRPORT", "MONTH")
+    # The moment rows are tiny, so adaptive execution would coalesce them into
+    # one task and run every pair's solves one after another; an explicit
+    # partition count (which it keeps) spreads the pairs over the cores.
+    # Partial aggregation has already collapsed each pair to a few rows per
+    # destination, so a dominant airport adds no skew to this shuffle.
+    spread_pairs = moments.repartition(spark.sparkContext.defaultParallelism, "ORG_AIRPORT", "MONTH")
+    models = (spread_pairs.groupBy("ORG_AIRPORT", "MONTH")
               .applyInPandas(_pair_solver(degree, num_alphas, min_train, min_test), PAIR_SCHEMA))
     # One small row per pair: a flat table, not one folder per pair.
     path = write_table(models, os.path.join(job_dir(spark, "per_origin_delay_models"), "models"))

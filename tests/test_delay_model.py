@@ -226,3 +226,17 @@ def test_drift_matches_direct_scoring(spark, request, which):
         assert math.isclose(r.rmse, math.sqrt(w.mse), rel_tol=1e-9, abs_tol=1e-9)
         assert r.months_after == r.year * 12 + r.month - period > 0
         assert math.isclose(r.model_test_mse, trained["test_mse"], rel_tol=1e-12)
+
+
+def test_per_origin_models_match_single_pair_training(spark, small):
+    got = delay_model.per_origin_delay_models(spark, small).toPandas()
+    assert len(got) > 0
+    assert not got.duplicated(["origin", "month"]).any()
+    assert (got["train_rows"] >= 50).all() and (got["test_rows"] >= 10).all()
+    # Rows of the same pair trained on its own, with the single-pair job.
+    for r in got.sort_values(["train_rows", "origin", "month"], ascending=False).head(3).itertuples():
+        one = delay_model.train_delay_model(spark, small, origin=r.origin, month=int(r.month))
+        assert (one["train_rows"], one["test_rows"], one["year"]) == (r.train_rows, r.test_rows, r.year)
+        assert one["best_alpha"] == pytest.approx(r.best_alpha)
+        assert one["validation_mse"] == pytest.approx(r.validation_mse, rel=1e-9)
+        assert one["test_mse"] == pytest.approx(r.test_mse, rel=1e-9)
