@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 #: Rank accuracy of each narrowing pass (relative rank error 1/ACCURACY).
@@ -160,11 +160,21 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, d
     ``p * (n - 1)`` counted from 0, the convention of pandas and NumPy.
     Returns ``{col: {"n": n, "min": .., "max": .., p: value, ...}}``.
     """
+    return quantiles_with(df, cols, probs)[0]
+
+
+def quantiles_with(df: DataFrame, cols: list[str], probs: list[float],
+                   extra: list[Column] | None = None) -> tuple[dict[str, dict], Row]:
+    """:func:`quantiles`, plus ``extra`` aggregates computed in its first pass.
+
+    Returns the quantile dictionary and the row holding the extra values, so
+    a caller that also wants means or deviations pays no separate scan.
+    """
     aggs = []
     for i, c in enumerate(cols):
         v = _value(c)
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
+    row = df.agg(*aggs, *(extra or [])).first()
     stats = {c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"]}
              for i, c in enumerate(cols)}
     plans = {c: _positions(stats[c]["n"], probs) for c in cols if stats[c]["n"]}
@@ -181,4 +191,4 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, d
             a, b = values[(c, lo)], values[(c, hi)]
             entry[p] = a + (b - a) * w if w else a
         out[c] = entry
-    return out
+    return out, row

@@ -19,7 +19,7 @@ from granary.functions.text import currency_label
 from granary.operators import distributions as dist
 from granary.operators import quality, reports, stats
 from granary.operators.probability import chi2_sf
-from granary.operators.quantiles import quantiles
+from granary.operators.quantiles import quantiles_with
 from granary.session import job_dir
 from granary.sources.tables import read_table, write_table
 
@@ -116,9 +116,9 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per column."""
-    moments = df.agg(*[x for i, c in enumerate(cols) for x in (
-        F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}"))]).first()
-    q = quantiles(df, cols, [0.25, 0.5, 0.75])
+    # The means and deviations ride along in the quantiles' first pass.
+    q, moments = quantiles_with(df, cols, [0.25, 0.5, 0.75], extra=[x for i, c in enumerate(cols) for x in (
+        F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}"))])
     rows = [(c, q[c]["n"], moments[f"m{i}"], moments[f"s{i}"], q[c]["min"], q[c][0.25], q[c][0.5],
              q[c][0.75], q[c]["max"]) for i, c in enumerate(cols)]
     spark = SparkSession.getActiveSession() or df.sparkSession
