@@ -45,19 +45,20 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def append(df: DataFrame, column: str, fields: str,
            function: Callable[[pa.RecordBatch], Sequence], keep: Sequence[str] | None = None,
-           chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+           reads: Sequence[str] = (), chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Add the columns ``fields`` (a DDL string), computed from each chunk of rows.
 
     ``function`` gets rows as an Arrow batch and returns one sequence of values
-    per field.  ``keep`` names the columns to carry along (default: all); an
-    existing column with the name of a new one is replaced.
+    per field.  ``keep`` names the columns to carry along (default: all),
+    ``reads`` others that the function needs; an existing column with the name
+    of a new one is replaced.
     """
     added = T.StructType.fromDDL(fields)
     source = without(df, [f.name for f in added if f.name.lower() != column.lower()])
     kept = list(keep) if keep is not None else source.columns
     if column not in source.columns:
         raise ValueError(f"no column {column}")
-    source = source.select(*dict.fromkeys([*kept, column]))
+    source = source.select(*dict.fromkeys([*kept, column, *reads]))
     arrow = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
