@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from granary.llm.memory import release
+
 #: Bytes of text that a task hands to a function at once.  One text is never split.
 CHUNK_BYTES = 4 << 20
 
@@ -45,13 +47,14 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def append(df: DataFrame, column: str, fields: str,
            function: Callable[[pa.RecordBatch], Sequence], keep: Sequence[str] | None = None,
-           reads: Sequence[str] = (), chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+           reads: Sequence[str] = (), remembers: bool = False, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Add the columns ``fields`` (a DDL string), computed from each chunk of rows.
 
     ``function`` gets rows as an Arrow batch and returns one sequence of values
     per field.  ``keep`` names the columns to carry along (default: all),
     ``reads`` others that the function needs; an existing column with the name
-    of a new one is replaced.
+    of a new one is replaced.  A function that ``remembers`` goes on with what
+    its worker has learnt in earlier tasks.
     """
     added = T.StructType.fromDDL(fields)
     source = without(df, [f.name for f in added if f.name.lower() != column.lower()])
@@ -62,6 +65,8 @@ def append(df: DataFrame, column: str, fields: str,
     arrow = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not remembers:
+            release()
         for batch in batches:
             for rows in chunks(batch, column, chunk_bytes):
                 values = function(rows)

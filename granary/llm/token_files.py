@@ -56,7 +56,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
 
     kept = job_dir(spark, "token-ids")
     plain = batches.append(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", "ids binary",
-                           encoded, keep=["key"])
+                           encoded, keep=["key"], remembers=True)
     plain.write.option("compression", "zstd").parquet(kept)
     plain = spark.read.schema(plain.schema).parquet(kept)
 

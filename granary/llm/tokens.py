@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
+from granary.llm.memory import remembered
+
 #: A word of Latin letters, after a blank or not, and the punctuation behind
 #: it.  Apostrophes are left out: some patterns keep them with what follows.
 _TAIL = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\\[-`{-~]+)")
@@ -161,8 +162,7 @@ def _last(slots: dict, count: int) -> list[str]:
     return [next(newest) for _ in range(count)][::-1]
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
     """The worker's encoder for a tokenizer; what it has learnt serves later tasks too."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(definition)
+    return remembered(("encoder", definition), lambda: Encoder(definition))

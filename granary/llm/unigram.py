@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 import os
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from granary.llm import batches
+from granary.llm.memory import remembered
 from granary.sources.tables import read_table
 
 BLANK = "▁"
@@ -124,11 +124,6 @@ class Counter:
         return sum(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def _counter(vocabulary: tuple[tuple[str, float], ...]) -> Counter:
-    return Counter(vocabulary)
-
-
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str = "text",
                  keep: list[str] | None = None) -> DataFrame:
     """Add ``n_tokens``, the pieces that the vocabulary's unigram tokenizer makes of each whole text.
@@ -139,10 +134,10 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str
     entries = tuple(vocabulary)
 
     def run(rows):
-        counter = _counter(entries)
+        counter = remembered(("counter", entries), lambda: Counter(entries))
         return [np.fromiter(map(counter.text, batches.texts(rows, text)), np.int64, rows.num_rows)]
 
-    return batches.append(docs, text, "n_tokens long", run, keep)
+    return batches.append(docs, text, "n_tokens long", run, keep, remembers=True)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
