@@ -73,8 +73,8 @@ class _Lists:
 class Encoder:
     """Encodes batches of texts to ids as ``encode(text, add_special_tokens=False)`` does."""
 
-    #: Distinct words, and parts of words, remembered before either memory is emptied.
-    REMEMBERED = 1_000_000
+    #: Distinct words, and distinct parts of words, remembered before either memory is emptied.
+    WORDS, PARTS = 700_000, 800_000
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -85,9 +85,13 @@ class Encoder:
         self.parts, self.part_ids = _Slots(), _Lists()
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum())), lengths
+        # The library's results are many times larger than the ids, so few are held at once.
+        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for k in range(0, len(texts), 4096):
+            lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts[k:k + 4096], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _cut(self, word: str) -> list[str]:
         """Parts of a word between which every splitting pattern cuts: letters, punctuation, a line break."""
@@ -130,9 +134,9 @@ class Encoder:
         """The ids of all texts, joined, and the number of ids of each text."""
         if not texts:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
-        if len(self.words) > self.REMEMBERED:
+        if len(self.words) > self.WORDS:
             self.words, self.word_ids, self.kinds = _Slots(), _Lists(), np.empty(0, np.uint8)
-        if len(self.parts) > self.REMEMBERED:
+        if len(self.parts) > self.PARTS:
             self.parts, self.part_ids = _Slots(), _Lists()
         # A zero character marks the start of a text; a text that holds one is encoded whole.
         words = ("\0" + " \0".join(["" if "\0" in t else t for t in texts])).split(" ")
