@@ -2,7 +2,7 @@
 
 Fitting a feature step (levels, means, a vocabulary) is a small aggregate;
 applying it is a column expression with the fitted values inlined, or a
-join against a small, size-checked vocabulary table.
+join against the vocabulary table.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from granary.operators.reports import levels_of
 
-#: Largest vocabulary the encoders will inline or broadcast.
-MAX_VOCAB = 100000
-
 
 def dummies(df: DataFrame, cols: list[str], drop_first: bool = True) -> DataFrame:
     """Replace each categorical column with ``col_level`` 0/1 indicators.
@@ -53,11 +50,8 @@ def fit_vocab(df: DataFrame, col: str, name: str = "airport", index: str = "idx"
 
 
 def collect_vocab(vocab: DataFrame, name: str = "airport", index: str = "idx") -> list[str]:
-    """Vocabulary codes in index order (size-checked before fetching)."""
-    rows = vocab.orderBy(index).limit(MAX_VOCAB + 1).collect()
-    if len(rows) > MAX_VOCAB:
-        raise ValueError(f"vocabulary larger than {MAX_VOCAB} entries")
-    return [r[name] for r in rows]
+    """Vocabulary codes in index order."""
+    return [r[name] for r in vocab.orderBy(index).collect()]
 
 
 def one_hot(c: Column, codes: list[str]) -> Column:

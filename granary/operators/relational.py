@@ -1,18 +1,17 @@
 """Relational building blocks: generated keys, normalisation, links, audits.
 
 Generated keys are dense and deterministic: rows are range-partitioned on the
-required ordering, each partition is sorted locally, and each row's id is
-its partition's offset (from per-partition counts, a tiny result) plus its
-position in the partition.  No step orders all rows in a single task.
+required ordering, each partition is sorted locally and stored, and each row's
+id is its partition's offset (from per-partition counts, a tiny result) plus
+its position in the partition.  No step orders all rows in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Tables up to this many rows may be broadcast in a join.
-BROADCAST_ROWS = 1_000_000
+from granary.session import job_dir
 
 
 def sort_key(cols: list[str]) -> list[Column]:
@@ -25,40 +24,23 @@ def with_surrogate_key(df: DataFrame, order_by: list[str], name: str = "id",
     """Add dense ids 1..N following ``order_by`` (binary order, nulls last).
 
     Equal rows under the ordering get consecutive ids in arbitrary order.
-    Range partitioning samples the input with fixed seeds, so the
-    partitioning, and with it the ids, is the same when a lost partition is
-    recomputed.
+    Range partitioning samples its input, so two runs may cut it at different
+    places.  The sorted rows are therefore written once, each with its
+    partition and position, and both the counts and the ids come from that copy.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *sort_key(order_by)).sortWithinPartitions(*sort_key(order_by))
-              .withColumn("__p", F.spark_partition_id())
-              .withColumn("__m", F.monotonically_increasing_id()))
-    counts = sorted((r["__p"], r["count"]) for r in ranged.groupBy("__p").count().collect())
-    offsets, running = {}, 0
-    for p, c in counts:
-        offsets[p] = running
-        running += c
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    offset = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("bigint"))])
+              .withColumns({"__p": F.spark_partition_id(), "__m": F.monotonically_increasing_id()}))
+    path = job_dir(spark, "numbered_rows")
+    ranged.write.parquet(path)
+    copy = spark.read.schema(ranged.schema).parquet(path)
+    counts = copy.groupBy("__p").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per partition, so the running sum is over a small table.
+    before = counts.select("__p", (F.sum("rows").over(Window.orderBy("__p")) - F.col("rows")).alias("__before"))
     position = F.col("__m") - F.shiftleft(F.col("__p").cast("bigint"), 33)
-    return ranged.select((offset[F.col("__p")] + position + 1).alias(name), *[F.col(f"`{c}`") for c in df.columns])
-
-
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``limit`` rows (checked with a bounded count)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only after checking its row count.
-
-    Beyond the limit the planner's shuffle join (with adaptive skew
-    handling) is used instead.
-    """
-    side = F.broadcast(small) if small_enough(small, limit) else small
-    return big.join(side, on, how)
+    return copy.join(F.broadcast(before), "__p").select((F.col("__before") + position + 1).alias(name),
+                                                        *[F.col(f"`{c}`") for c in df.columns])
 
 
 def count_longer(c: Column, limit: int) -> Column:

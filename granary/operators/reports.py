@@ -98,37 +98,24 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
                        F.row_number().over(ranked).cast("int").alias("rank"))
 
 
-#: Largest number of levels a crosstab column may have.
-MAX_LEVELS = 10000
-
-
 def levels(df: DataFrame, col: str) -> list:
-    """Sorted distinct non-null values of a categorical column (size-checked)."""
-    found = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().limit(MAX_LEVELS + 1).collect()]
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels; not a categorical column")
-    return sorted(found)
+    """Sorted distinct non-null values of a categorical column."""
+    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
 
 
 def levels_of(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values (as text) of several columns in one job."""
-    found = (unpivot_text(df, cols).where(F.col("value").isNotNull()).distinct()
-             .limit(MAX_LEVELS * len(cols) + 1).collect())
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in found:
+    for r in unpivot_text(df, cols).where(F.col("value").isNotNull()).distinct().collect():
         out[r["column_name"]].append(r["value"])
-    for c, vals in out.items():
-        if len(vals) > MAX_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_LEVELS} levels; not a categorical column")
-        vals.sort()
-    return out
+    return {c: sorted(values) for c, values in out.items()}
 
 
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Zero-filled two-way counts over observed levels, long form (r, c, n).
 
     Rows with a null in either column are left out.  The column levels are
-    fetched first (a size-checked distinct), then one aggregation per row
+    fetched first, then one aggregation per row
     level counts every column level, so zero cells appear without any join.
     """
     pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.text import label, parse_us_date
-from granary.operators.relational import count_longer, join_small, sort_key, with_surrogate_key
+from granary.operators.relational import count_longer, sort_key, with_surrogate_key
 from granary.session import job_dir
 from granary.sources.tables import read_table, write_table
 
@@ -120,12 +120,11 @@ def fitness_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def links(stage: DataFrame, catalog: DataFrame) -> DataFrame:
     """Bridge rows: every staging row paired with each catalogue row of its tracker name.
 
-    Exact name match; the catalogue side is broadcast after a size check, so
-    a popular tracker name does not concentrate rows in one shuffle task.
+    Exact name match.  Spark broadcasts the catalogue while it is small, and
+    otherwise splits the partition of a popular name.
     """
     names = catalog.select(F.col("id").alias("fitness_record_id"), F.col("model_name").alias("tracker"))
-    return join_small(stage.where(F.col("tracker").isNotNull()).select("patient_id", "tracker"), names,
-                      "tracker").select("patient_id", "fitness_record_id")
+    return stage.where(F.col("tracker").isNotNull()).select("patient_id", "tracker").join(names, "tracker").select("patient_id", "fitness_record_id")
 
 
 def tracker_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,13 +233,13 @@ def device_report(patients: DataFrame, facts: DataFrame, bridge: DataFrame, cata
 
     Rows multiply: a patient yields the product of its matches per child
     table.  Joins are on ``patient_id`` (shuffle joins, adaptive skew
-    handling on); the catalogue is broadcast after a size check.
+    handling on).
     """
     kids = _children(facts)
     out = patients.select("patient_id", "name", "date_of_birth")
     for table in ("medical_conditions", "medications", "allergies", "appointments"):
         out = out.join(kids[table], "patient_id", "left")
-    devices = join_small(bridge, catalog.select(F.col("id").alias("fitness_record_id"), "brand_name", "model_name"),
+    devices = bridge.join(catalog.select(F.col("id").alias("fitness_record_id"), "brand_name", "model_name"),
                          "fitness_record_id", "left")
     out = out.join(devices, "patient_id", "left")
     return out.select("name", "date_of_birth", "medical_condition", "medications", "allergies",
@@ -310,7 +309,7 @@ def tracker_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = staging(spark, data_dir).where(F.col("tracker").isNotNull()).select("patient_id", "tracker")
     names = catalog_rows(read_table(spark, data_dir, CATALOG)).select(F.col("model_name").alias("tracker"))
     # Each catalogue row with the tracker's name is one link, as in the bridge table.
-    joined = join_small(stage, names, "tracker").withColumnRenamed("tracker", "model_name")
+    joined = stage.join(names, "tracker").withColumnRenamed("tracker", "model_name")
     return (joined.groupBy("model_name").agg(F.count("patient_id").cast("bigint").alias("user_count"))
             .where(F.col("user_count") > 0).orderBy(F.desc("user_count")))
 

@@ -72,5 +72,10 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder shared by all runs (append-only logs, saved models)."""
-    return os.path.join(checkpoint_root(spark), "granary", name)
+    """A stable folder shared by all runs and sessions (append-only logs, saved models).
+
+    Spark gives each session a folder of its own under the configured one, so
+    what must last goes beside those.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return os.path.join(configured or checkpoint_root(spark), "granary", name)

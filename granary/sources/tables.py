@@ -28,18 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A table stored as a few large row groups scans as a few tasks, which
-    leaves cores idle in the row-level work that follows; such a scan is
-    spread round-robin.  A large table already has far more input splits
-    than cores and is returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
     """Header CSV scan (UTF-8, a byte-order mark is stripped).

@@ -1,6 +1,9 @@
 """Subscriber reports, relational model and request validation against DuckDB statements."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from granary.plans import churn, medical, serving
 from oracle import same_rows
@@ -54,3 +57,12 @@ def test_load_writes_linked_tables_and_strict_mode_agrees_with_audit(spark, requ
     else:
         strict = {r[0]: r[1] for r in medical.load_model(spark, data_dir, strict_out, strict=True).collect()}
         assert strict == counts
+
+
+def test_generated_ids_are_dense(spark, data_root):
+    """On tables that hold more rows than range partitioning samples."""
+    large = os.path.join(data_root, "sf0.1")
+    for df in (medical.patient_rows(spark, large),
+               *medical.child_tables(medical.child_facts(medical.staging(spark, large))).values()):
+        rows, ids, low, high = df.agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")).first()
+        assert rows == ids == high and low == 1

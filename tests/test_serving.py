@@ -12,24 +12,25 @@ from granary.operators import features, ridge
 from granary.plans import delay_model, serving
 from granary.streaming import scoring
 
-VOCAB = ["ABQ", "ATL", "BOS", "DEN", "DFW", "JFK", "LAS", "MIA", "SFO", "SLC"]
+VOCAB = ["AUS", "BNA", "CLE", "MSP", "OAK", "PDX", "TPA"]
 
-# Made-up requests for the test: one per rule of the validation order.
+#: Requests made up for the test: every reason for rejection, the order of the
+#: checks, the ends of the day, and white space and letter case.
 VECTORS = [
-    (1, "SFO", "0830", "1015", None, 30600, 36900),
-    (2, "jfk", "1400", "1730", None, 50400, 63000),
-    (3, "SFO", "0100", "0200", None, 3600, 7200),
-    (4, "DEN", "0000", "0300", None, 0, 10800),
-    (5, "ZZZ", "0830", "1015", "unknown_airport", None, None),
-    (6, "SFO", "830", "1015", "bad_format", None, None),
-    (7, "SFO", "2500", "1015", "bad_hour", None, None),
-    (8, "SFO", "0860", "1015", "bad_minute", None, None),
-    (9, "SFO", "08ab", "1015", "bad_format", None, None),
-    (10, None, None, None, "missing_field", None, None),
-    (11, " \tsfo ", " 0830\t", "2400", "bad_hour", None, None),
-    (12, "", "0830", "1015", "unknown_airport", None, None),
-    (13, "SFO", "", "1015", "bad_format", None, None),
-    (14, "SFO", "0830", None, "missing_field", None, None),
+    (1, "TPA", "0000", "2359", None, 0, 86340),
+    (2, "  oak\n", "\t0615", "1944 ", None, 22500, 71040),
+    (3, None, "0615", "1944", "missing_field", None, None),
+    (4, "BNA", None, "1944", "missing_field", None, None),
+    (5, "QQQ", "0615", None, "missing_field", None, None),
+    (6, "QQQ", "6:15", "1944", "unknown_airport", None, None),
+    (7, "   ", "0615", "1944", "unknown_airport", None, None),
+    (8, "CLE", "6:15", "3100", "bad_format", None, None),
+    (9, "CLE", "02359", "1944", "bad_format", None, None),
+    (10, "MSP", "2400", "1944", "bad_hour", None, None),
+    (11, "MSP", "2399", "1944", "bad_minute", None, None),
+    (12, "PDX", "0615", "", "bad_format", None, None),
+    (13, "PDX", "0615", "7777", "bad_hour", None, None),
+    (14, "AUS", "0615", "1960", "bad_minute", None, None),
 ]
 
 
@@ -41,16 +42,15 @@ def test_validation_vectors(spark):
     for i, airport, _, _, reason, dep, arr in VECTORS:
         assert got[i]["reason"] == reason, (i, got[i])
         assert got[i]["departure_seconds"] == dep and got[i]["arrival_seconds"] == arr
-    assert got[2]["airport"] == "JFK" and got[11]["airport"] == "SFO" and got[10]["airport"] is None
+    assert got[1]["airport"] == "TPA" and got[2]["airport"] == "OAK" and got[3]["airport"] is None
 
 
 def test_one_hot_positions():
-    # 'SFO' has its single 1 at index 8, an unknown code gives zeros, width 10.
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
-    df = spark.createDataFrame([("SFO",), ("ZZZ",)], "code string")
+    df = spark.createDataFrame([("MSP",), ("QQQ",)], "code string")
     got = {r["code"]: r["v"] for r in df.select("code", features.one_hot(F.col("code"), VOCAB).alias("v")).collect()}
-    assert got["SFO"] == [0] * 8 + [1, 0] and got["ZZZ"] == [0] * 10
+    assert got["MSP"] == [0, 0, 0, 1, 0, 0, 0] and got["QQQ"] == [0] * 7
 
 
 @pytest.fixture(scope="module")

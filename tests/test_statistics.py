@@ -180,7 +180,7 @@ def test_prepared_churn_table_matches_pandas(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = churn.churn_prepare(spark, data_dir).toPandas().sort_values("case_order").reset_index(drop=True)
     raw = pd.read_parquet(os.path.join(data_dir, "subscribers.parquet"))
-    want = raw.rename(columns=churn.CHURN_COLUMNS).drop(columns=churn.DROPPED)
+    want = raw[churn.ANALYSED].rename(columns=lambda c: churn.TERMS.get(c, c.lower()))
     for c in churn.DUMMY_COLUMNS:
         levels = sorted(want[c].dropna().astype(str).unique(), key=lambda s: s.encode("utf-8"))
         for v in levels[1:]:
