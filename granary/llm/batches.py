@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from granary.llm.memory import release
 
 #: Bytes of text that a task hands to a function at once.  One text is never split.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
