@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators.quantiles import quantiles
+from granary.operators.quantiles import group_quantiles, quantiles
 
 
 def equal_width_bin(v: Column, lo: float, hi: float, bins: int) -> Column:
@@ -26,8 +26,8 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 
     Bins split [min, max] (or [min - 0.5, max + 0.5] for a constant column);
     each bin is [lower, upper) and the last also holds the maximum.  Density
-    is ``count / (n * width)``.  Counts come from one pass of ``count_if``
-    per bin, so no join with a bin grid is needed.
+    is ``count / (n * width)``.  Values are counted per bin
+    before the shuffle, so the bins may be many.
     """
     v = F.col(col).cast("double")
     b = df.where(v.isNotNull()).agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")).first()
@@ -39,14 +39,39 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    k = equal_width_bin(v, lo, hi, bins)
-    counts = df.where(v.isNotNull()).agg(*[F.count_if(k == i).alias(f"b{i}") for i in range(1, bins + 1)])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("bin"), F.lit(lo + (i - 1) * width).alias("lower"),
-                 F.lit(hi if i == bins else lo + i * width).alias("upper"),
-                 F.col(f"b{i}").cast("bigint").alias("count"),
-                 (F.col(f"b{i}") / F.lit(n * width)).alias("density"))
-        for i in range(1, bins + 1)])))
+    counts = df.where(v.isNotNull()).groupBy(equal_width_bin(v, lo, hi, bins).alias("bin")).agg(
+        F.count(F.lit(1)).alias("found"))
+    k, count = F.col("bin"), F.coalesce("found", F.lit(0)).cast("bigint")
+    return spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).join(counts, "bin", "left").select(
+        k, (F.lit(lo) + (k - 1) * F.lit(width)).alias("lower"),
+        F.when(k == bins, F.lit(hi)).otherwise(F.lit(lo) + k * F.lit(width)).alias("upper"),
+        count.alias("count"), (count / F.lit(n * width)).alias("density"))
+
+
+def automatic_bins(df: DataFrame, col: str) -> int:
+    """Bins for a histogram: the finer of Sturges' rule (row count) and Freedman and Diaconis' (quartile range)."""
+    q = quantiles(df, [col], [0.25, 0.75])[col]
+    if not q["n"] or q["min"] == q["max"]:
+        return 1
+    span, spread = q["max"] - q["min"], q[0.75] - q[0.25]
+    by_count = math.ceil(math.log2(q["n"]) + 1)
+    return max(by_count, math.ceil(span * q["n"] ** (1 / 3) / (2 * spread))) if spread else by_count
+
+
+def grouped_box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
+    """Box data of ``col`` for each value of ``by`` (``grp``), null included.
+
+    As :func:`box_stats`; a group without values has no row.
+    """
+    values = df.select(F.col(by).alias("grp"), F.col(col).cast("double").alias("value")).where("value IS NOT NULL")
+    names = {0.25: "q1", 0.5: "median", 0.75: "q3"}
+    boxes = (group_quantiles(values, ["value"], list(names), ["grp"]).groupBy(F.col("grp").alias("box"), "n")
+             .agg(*[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in names.items()])
+             .withColumn("iqr", F.col("q3") - F.col("q1")))
+    v, low, high = F.col("value"), F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
+    return (values.join(boxes, F.col("grp").eqNullSafe(F.col("box"))).groupBy("grp", "n", "q1", "median", "q3", "iqr")
+            .agg(F.min(F.when(v >= low, v)).alias("low_whisker"), F.max(F.when(v <= high, v)).alias("high_whisker"),
+                 F.count_if((v < low) | (v > high)).alias("outliers")))
 
 
 def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -1,194 +1,89 @@
 """Exact quantiles without gathering a column into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer; for a global quantile over a large table that is one
-task holding the whole column.  Here an exact order statistic is found by
-distributed selection instead:
-
-1. one pass counts and bounds each column; a column with few values is
-   fetched as ``(value, count)`` pairs straight away (a ``groupBy``, so the
-   amount fetched is at most the number of distinct values);
-2. for other columns, a ``percentile_approx`` pass restricted to the current
-   bracket (one sketch per column in the first round) brackets each wanted
-   rank within a few ranks per ten thousand, and a counting pass checks that
-   the bracket holds the rank and how many values lie below it;
-3. once a bracket holds few values (or the sketch cannot split it further,
-   which happens only with heavy ties, that is few distinct values) its
-   distinct values are fetched with their counts and the exact value is read
-   off the cumulative counts.
-
-Ties need no special care because values come with counts.
+aggregation buffer.  Here equal values are counted, and the counted values
+are range-partitioned and stored once.  Per-partition totals, a small table,
+tell which partition holds each wanted rank; only those partitions are then
+ranked value by value.  Tables of every size, with or without groups, take
+this one path, and only the wanted quantiles leave the executors.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-#: Rank accuracy of each narrowing pass (relative rank error 1/ACCURACY).
-ACCURACY = 10000
-#: A bracket is fetched once it holds at most this many distinct values.
-MAX_FETCH = 20000
-MAX_ROUNDS = 10
+from granary.session import job_dir
 
 
-def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
-    """Interpolation positions p(n - 1): (lower rank, upper rank, weight)."""
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = int(math.floor(pos))
-        hi = min(lo + 1, n - 1)
-        out.append((lo, hi, pos - lo))
-    return out
+def group_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Rows ``(*by, column_name, n, p, quantile)``: exact quantiles of each column in each group.
 
-
-def _value(c: str):
-    return F.col(f"`{c}`").cast("double")
-
-
-def _fetch(df: DataFrame, groups: dict[tuple[str, float, float], list[tuple[str, int, int]]],
-           result: dict[tuple[str, int], float]) -> None:
-    """Fetch distinct values with counts of each bracket and resolve ranks.
-
-    ``groups`` maps ``(column, lo, hi)`` to targets ``(column, rank, below)``.
+    Nulls are ignored, and a null group is a group.  Quantiles use linear
+    interpolation between order statistics at position ``p * (n - 1)``
+    counted from 0.  A group without values has no rows.
     """
-    keys = list(groups)
-    # One scan: every row offers its value to each bracket of its column,
-    # keeps the offers that fall inside, and the offers are counted per
-    # (bracket, value).
-    offers = F.array(*[F.struct(F.lit(i).alias("t"), _value(c).alias("v"),
-                                F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-                       for i, (c, lo, hi) in enumerate(keys)])
-    inside = F.filter(offers, lambda s: s["v"].between(s["lo"], s["hi"]))
-    union = df.select(F.inline(inside)).select("t", "v")
-    fetched: dict[int, list[tuple[float, int]]] = {}
-    for row in union.groupBy("t", "v").count().collect():
-        fetched.setdefault(row["t"], []).append((row["v"], row["count"]))
-    for i, key in enumerate(keys):
-        values = sorted(fetched.get(i, []))
-        for c, rank, below in groups[key]:
-            seen = below
-            for value, cnt in values:
-                seen += cnt
-                if rank < seen:
-                    result[(c, rank)] = value
-                    break
-
-
-def exact_order_statistics(df: DataFrame, ranks: dict[str, list[int]],
-                           stats: dict[str, dict]) -> dict[tuple[str, int], float]:
-    """Exact value at each 0-based rank of each column (nulls ignored)."""
-    result: dict[tuple[str, int], float] = {}
-    small = {c for c in ranks if stats[c]["n"] <= MAX_FETCH}
-    if small:
-        _fetch(df, {(c, stats[c]["min"], stats[c]["max"]): [(c, r, 0) for r in set(ranks[c])] for c in small},
-               result)
-    # Brackets of the remaining targets: (lo, hi, values below lo, values inside).
-    brackets = {(c, r): (stats[c]["min"], stats[c]["max"], 0, stats[c]["n"])
-                for c in ranks if c not in small for r in set(ranks[c])}
-    slack = 2.0 / ACCURACY
-    for _ in range(MAX_ROUNDS):
-        pending = [t for t in brackets if t not in result]
-        if not pending:
-            break
-        # Narrow: one sketch per bracket, asked for the bracket ends of every
-        # target that shares it (first round: one sketch per column).
-        shared: dict[tuple[str, float, float], list[tuple[str, int]]] = {}
-        for t in pending:
-            lo, hi, _, _ = brackets[t]
-            shared.setdefault((t[0], lo, hi), []).append(t)
-        keys = list(shared)
-        wanted: dict[int, list[float]] = {}
-        aggs = []
-        for i, (c, lo, hi) in enumerate(keys):
-            probs = []
-            for t in shared[(c, lo, hi)]:
-                _, _, below, inside = brackets[t]
-                local = (t[1] - below + 0.5) / max(inside, 1)
-                probs += [max(local - slack, 0.0), min(local + slack, 1.0)]
-            wanted[i] = probs
-            v = _value(c)
-            inside_v = F.when(v.between(F.lit(lo), F.lit(hi)), v)
-            aggs.append(F.percentile_approx(inside_v, probs, ACCURACY).alias(f"q{i}"))
-        row = df.agg(*aggs).first()
-        proposals = {}
-        for i, key in enumerate(keys):
-            qs = row[f"q{i}"]
-            for j, t in enumerate(shared[key]):
-                proposals[t] = (qs[2 * j], qs[2 * j + 1]) if qs else key[1:]
-        # Check: count values below and inside each proposed bracket.
-        aggs = []
-        for i, t in enumerate(pending):
-            lo, hi = proposals[t]
-            v = _value(t[0])
-            aggs += [F.count_if(v < F.lit(lo)).alias(f"b{i}"),
-                     F.count_if(v.between(F.lit(lo), F.lit(hi))).alias(f"i{i}")]
-        row = df.agg(*aggs).first()
-        ready: dict[tuple[str, float, float], list] = {}
-        for i, t in enumerate(pending):
-            lo, hi = proposals[t]
-            below, inside = row[f"b{i}"], row[f"i{i}"]
-            old = brackets[t]
-            if below <= t[1] < below + inside:
-                stuck = (lo, hi) == old[:2]
-                brackets[t] = (lo, hi, below, inside)
-            else:
-                # The sketch missed the rank (it cannot, by its guarantee,
-                # but a wrong answer must not follow): keep the old bracket.
-                lo, hi, below, inside = old
-                stuck = True
-            # Few values, a single value, or a bracket the sketch can no
-            # longer split (heavy ties: few distinct values) is fetched.
-            if inside <= MAX_FETCH or lo == hi or stuck:
-                ready.setdefault((t[0], lo, hi), []).append((t[0], t[1], below))
-        if ready:
-            _fetch(df, ready, result)
-    missing = [t for t in brackets if t not in result]
-    if missing:
-        _fetch(df, {(c, brackets[(c, r)][0], brackets[(c, r)][1]): [(c, r, brackets[(c, r)][2])]
-                    for c, r in missing}, result)
-    return result
+    spark = df.sparkSession
+    keys = [*by, "column_name"]
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("__value"))
+                       for c in cols])
+    counted = (df.select(*by, F.inline(values)).where(F.col("__value").isNotNull())
+               .groupBy(*keys, "__value").agg(F.count(F.lit(1)).alias("__rows")))
+    # Range partitioning samples its input, so the partitions are stored: all later steps see the same ones.
+    ranged = (counted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys, "__value")
+              .withColumn("__part", F.spark_partition_id()))
+    path = job_dir(spark, "counted_values")
+    ranged.write.parquet(path)
+    copy = spark.read.schema(ranged.schema).parquet(path)
+
+    group = Window.partitionBy(*keys)
+    totals = copy.groupBy("__part", *keys).agg(F.sum("__rows").alias("__total"))
+    placed = totals.withColumns({"n": F.sum("__total").over(group),
+                                 "__before": F.sum("__total").over(group.orderBy("__part")) - F.col("__total")})
+    positions = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = F.array(*[F.struct(F.lit(float(p)).alias("p"), pos.alias("position"), end(pos).cast("long").alias("rank"))
+                      for p, pos in zip(probs, positions) for end in (F.floor, F.ceil)])
+
+    def held(ranks: Column, before: Column, rows: Column) -> Column:
+        return F.filter(ranks, lambda r: (r["rank"] >= before) & (r["rank"] < before + rows))
+
+    wanted = placed.withColumn("__ranks", held(ranks, F.col("__before"), F.col("__total"))).where(F.size("__ranks") > 0)
+    wanted = wanted.select("n", "__before", "__ranks", *[F.col(f"`{k}`").alias(f"__of_{k}") for k in ["__part", *keys]])
+    match = F.col("__part") == F.col("__of___part")
+    for k in keys:
+        match &= F.col(f"`{k}`").eqNullSafe(F.col(f"`__of_{k}`"))
+    so_far = F.sum("__rows").over(Window.partitionBy("__part", *keys).orderBy("__value"))
+    ranked = copy.join(wanted, match).withColumn("__smaller", F.col("__before") + so_far - F.col("__rows"))
+    found = ranked.select(*keys, "n", "__value", F.inline(held(F.col("__ranks"), F.col("__smaller"), F.col("__rows"))))
+    low, high = F.min("__value"), F.max("__value")
+    between = F.when(low == high, low).otherwise(low + (high - low) * (F.col("position") - F.floor("position")))
+    return found.groupBy(*keys, "n", "p", "position").agg(between.alias("quantile")).drop("position")
 
 
 def quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict]:
     """Count, min, max and exact interpolated quantiles of numeric columns.
 
-    Quantiles use linear interpolation between order statistics at position
-    ``p * (n - 1)`` counted from 0, the convention of pandas and NumPy.
-    Returns ``{col: {"n": n, "min": .., "max": .., p: value, ...}}``.
+    Returns ``{col: {"n": n, "min": .., "max": .., p: value, ...}}``; the
+    values of a column without any are None.
     """
     return quantiles_with(df, cols, probs)[0]
 
 
 def quantiles_with(df: DataFrame, cols: list[str], probs: list[float],
                    extra: list[Column] | None = None) -> tuple[dict[str, dict], Row]:
-    """:func:`quantiles`, plus ``extra`` aggregates computed in its first pass.
+    """:func:`quantiles`, plus ``extra`` aggregates computed in the pass that counts and bounds the columns.
 
-    Returns the quantile dictionary and the row holding the extra values, so
-    a caller that also wants means or deviations pays no separate scan.
+    Returns the quantile dictionary and the row holding the extra values.
     """
     aggs = []
     for i, c in enumerate(cols):
-        v = _value(c)
+        v = F.col(f"`{c}`").cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs, *(extra or [])).first()
-    stats = {c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"]}
-             for i, c in enumerate(cols)}
-    plans = {c: _positions(stats[c]["n"], probs) for c in cols if stats[c]["n"]}
-    ranks = {c: [x for lo, hi, _ in plan for x in (lo, hi)] for c, plan in plans.items()}
-    values = exact_order_statistics(df, ranks, stats) if ranks else {}
-    out: dict[str, dict] = {}
-    for c in cols:
-        entry = {"n": stats[c]["n"], "min": stats[c]["min"], "max": stats[c]["max"]}
-        for p, plan in zip(probs, plans.get(c, [None] * len(probs))):
-            if plan is None:
-                entry[p] = None
-                continue
-            lo, hi, w = plan
-            a, b = values[(c, lo)], values[(c, hi)]
-            entry[p] = a + (b - a) * w if w else a
-        out[c] = entry
+    out = {c: {"n": row[f"n{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"], **dict.fromkeys(probs)}
+           for i, c in enumerate(cols)}
+    for r in group_quantiles(df, cols, probs).collect():
+        out[r["column_name"]][r["p"]] = r["quantile"]
     return out, row

@@ -411,7 +411,8 @@ def per_origin_delay_models(spark: SparkSession, data_dir: str, min_train: int =
     destination, never the flights themselves.  The models are saved as one
     table with a row per pair.
     """
-    cleaned = flights.clean_all_pairs(flights.imported_flights(spark, data_dir))
+    imported = flights.imported_flights(spark, data_dir)
+    cleaned = flights.clean_all_pairs(imported)
     placed = flights.split_by_date(flights.with_departure_clock(cleaned))
     keep = (F.col("SCHEDULED_ARRIVAL").isNotNull() & F.col("DEST_AIRPORT").isNotNull()
             & (F.col("DEPARTURE_DELAY") < flights.LONG_DELAY_MINUTES))
@@ -419,12 +420,14 @@ def per_origin_delay_models(spark: SparkSession, data_dir: str, min_train: int =
              .groupBy("ORG_AIRPORT", "MONTH", F.col("split").alias("part"),
                       F.col("departure_seconds").alias("hour_depart"),
                       F.col("arrival_seconds").alias("hour_arrive"), "DEST_AIRPORT")
-             .agg(F.avg("DEPARTURE_DELAY").alias(LABEL), F.min("YEAR").alias("year_min"),
-                  F.max("YEAR").alias("year_max")))
+             .agg(F.avg("DEPARTURE_DELAY").alias(LABEL)))
     split = with_sets(frame)
     moments = ridge.moments(split, CATEGORY, NUMERICS, LABEL, degree, SCALES,
-                            by=["ORG_AIRPORT", "MONTH", "part", "set"],
-                            extra=[F.min("year_min").alias("year_min"), F.max("year_max").alias("year_max")])
+                            by=["ORG_AIRPORT", "MONTH", "part", "set"])
+    # The years of all cleaned rows, those that training leaves out included.  Repeats don't change them.
+    years = (imported.where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
+             .groupBy("ORG_AIRPORT", "MONTH").agg(F.min("YEAR").alias("year_min"), F.max("YEAR").alias("year_max")))
+    moments = moments.join(years, ["ORG_AIRPORT", "MONTH"])
     # The moment rows are tiny, so adaptive execution would coalesce them into
     # one task and run every pair's solves one after another; an explicit
     # partition count (which it keeps) spreads the pairs over the cores.

@@ -21,7 +21,7 @@ from granary.functions.text import text_to_decimal, whole
 from granary.operators.funnel import DEDUPE, ObservedFunnel, funnel, grouped_funnel
 from granary.operators.quality import null_counts
 from granary.session import job_dir
-from granary.sources.tables import conform, read_table, table_path, write_table
+from granary.sources.tables import conform, read_csv, read_table, table_path, write_csv, write_table
 
 #: Raw export column to canonical name, in output order.
 FLIGHT_COLUMNS = {
@@ -45,6 +45,12 @@ WHOLE_NUMBER_COLUMNS = ["YEAR", "MONTH", "DAY", "DAY_OF_WEEK", "SCHEDULED_DEPART
 #: Canonical columns read as fractional minutes.
 DELAY_COLUMNS = ["DEPARTURE_DELAY", "ARRIVAL_DELAY"]
 
+#: Declared types of the raw export's columns that the import reads; clock times and delays are text.
+RAW_SCHEMA = StructType([
+    StructField(name, StringType() if name in ("ORIGIN", "DEST", "DEP_TIME", "DEP_DELAY", "ARR_TIME", "ARR_DELAY")
+                else IntegerType())
+    for name in FLIGHT_COLUMNS])
+
 #: Declared schema of the canonical flight table.
 CANONICAL_SCHEMA = StructType([
     StructField(name, DoubleType() if name in DELAY_COLUMNS
@@ -100,8 +106,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def imported_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy canonical flight rows (no write)."""
-    return import_flights(read_flights(spark, data_dir))
+    """Lazy canonical flight rows (no write), read with the declared types.
+
+    Only columns that the table has are declared, so that a missing one is
+    reported rather than read as null.
+    """
+    present = set(read_flights(spark, data_dir).columns)
+    declared = StructType([f for f in RAW_SCHEMA if f.name in present])
+    return import_flights(read_table(spark, data_dir, "flights", declared))
 
 
 def flight_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +203,13 @@ def flight_clean(spark: SparkSession, data_dir: str, origin: str | None = None,
     return spark.read.parquet(path)
 
 
+def flight_clean_csv(spark: SparkSession, data_dir: str, origin: str | None = None,
+                     month: int = DEFAULT_MONTH) -> DataFrame:
+    """Hand the cleaned flights on as CSV files with a header; returns them as a reader of the files gets them."""
+    path = os.path.join(job_dir(spark, "flight_clean_csv"), "flights")
+    return read_csv(spark, write_csv(cleaned_flights(spark, data_dir, origin, month), path), CANONICAL_SCHEMA)
+
+
 def clean_all_pairs(imported: DataFrame) -> DataFrame:
     """The cleaning of every origin and month at once.
 

@@ -11,8 +11,9 @@ back together.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.text import label, parse_us_date
@@ -88,8 +89,10 @@ def child_facts(stage: DataFrame) -> DataFrame:
 
 
 def patient_child_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conditions, medications, allergies and appointments as child rows."""
-    return child_facts(staging(spark, data_dir))
+    """Conditions, medications, allergies and appointments as child rows; also written as one table per kind."""
+    facts = child_facts(staging(spark, data_dir))
+    write_child_tables(facts, job_dir(spark, "patient_child_facts"))
+    return facts
 
 
 def child_tables(facts: DataFrame) -> dict[str, DataFrame]:
@@ -102,6 +105,11 @@ def child_tables(facts: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def write_child_tables(facts: DataFrame, out_dir: str) -> list[str]:
+    """Write the table of each kind, with its generated ids, under ``out_dir``; returns their paths."""
+    return [write_table(df, os.path.join(out_dir, table)) for table, df in child_tables(facts).items()]
+
+
 def catalog_rows(raw: DataFrame) -> DataFrame:
     """Staging device rows with declared types, repeats kept."""
     return raw.select(*[F.col(c).cast(CATALOG_SCHEMA[c]).alias(c) if c in CATALOG_SCHEMA else F.col(c)
@@ -134,46 +142,62 @@ def tracker_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- audit
 
+def _counted(df: DataFrame, rules: list[tuple[str, str, str, Column]]) -> DataFrame:
+    """One row per rule ``(table, column, rule, count)``, all counted in one pass over ``df``."""
+    counts = df.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(f"v{i}") for i, (*_, c) in enumerate(rules)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                 F.col(f"v{i}").alias("violations")) for i, (table, column, rule, _) in enumerate(rules)])))
+
+
 def audit(patients: DataFrame, facts: DataFrame, catalog: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Violation counts of keys, references and lengths; nulls never violate."""
-    pid_repeats = (patients.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
-                   .agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
-                   .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("v")))
-    known = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-    rows = [pid_repeats.select(F.lit("patients").alias("table_name"), F.lit("patient_id").alias("column_name"),
-                               F.lit("unique").alias("rule"), F.col("v").cast("bigint").alias("violations"))]
-    lengths = {"patients": patients, "fitness_records": catalog}
-    lengths.update({table: facts.where(F.col("kind") == kind) for kind, _, table, _ in CHILD_KINDS})
-    for table, column, limit in LENGTH_RULES:
-        rows.append(lengths[table].agg(count_longer(F.col(column), limit).cast("bigint").alias("violations"))
-                    .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                            F.lit(f"max_{limit}").alias("rule"), "violations"))
-    orphan_sources = [(table, facts.where(F.col("kind") == kind)) for kind, _, table, _ in CHILD_KINDS]
-    orphan_sources.append(("trackers", bridge))
-    for table, child in orphan_sources:
-        orphans = child.where(F.col("patient_id").isNotNull()).join(known, "patient_id", "left_anti")
-        rows.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-                    .select(F.lit(table).alias("table_name"), F.lit("patient_id").alias("column_name"),
-                            F.lit("references").alias("rule"), "violations"))
-    ids = catalog.select(F.col("id").alias("fitness_record_id"))
-    dangling = bridge.where(F.col("fitness_record_id").isNotNull()).join(ids, "fitness_record_id", "left_anti")
-    rows.append(dangling.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-                .select(F.lit("trackers").alias("table_name"), F.lit("fitness_record_id").alias("column_name"),
-                        F.lit("references").alias("rule"), "violations"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    """Violation counts of keys, references and lengths; nulls never violate.
+
+    Each table is aggregated once for all its rules, and the child rows of
+    all kinds look up their patients in one join.
+    """
+    kinds = {table: kind for kind, _, table, _ in CHILD_KINDS}
+    lengths = {table: [(column, limit) for t, column, limit in LENGTH_RULES if t == table] for table, _, _ in LENGTH_RULES}
+    # Patients are grouped by id first: that counts repeats and combines the length counts.
+    ids = patients.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[count_longer(F.col(c), n).alias(c) for c, n in lengths["patients"]])
+    repeated = F.sum(F.when(F.col("patient_id").isNotNull() & (F.col("rows") > 1), F.col("rows")))
+    found = [
+        _counted(ids, [("patients", "patient_id", "unique", repeated),
+                       *[("patients", c, f"max_{n}", F.sum(c)) for c, n in lengths["patients"]]]),
+        _counted(catalog, [("fitness_records", c, f"max_{n}", count_longer(F.col(c), n))
+                           for c, n in lengths["fitness_records"]]),
+        _counted(facts, [(table, c, f"max_{n}", count_longer(F.when(F.col("kind") == kind, F.col(c)), n))
+                         for table, kind in kinds.items() for c, n in lengths.get(table, [])])]
+    children = facts.select("kind", "patient_id").union(bridge.select(F.lit("tracker"), "patient_id"))
+    orphans = (children.where(F.col("patient_id").isNotNull())
+               .join(patients.select("patient_id").distinct(), "patient_id", "left_anti"))
+    found.append(_counted(orphans, [(table, "patient_id", "references", F.count_if(F.col("kind") == kind))
+                                    for table, kind in [*kinds.items(), ("trackers", "tracker")]]))
+    devices = catalog.select(F.col("id").alias("fitness_record_id"))
+    dangling = bridge.where(F.col("fitness_record_id").isNotNull()).join(devices, "fitness_record_id", "left_anti")
+    found.append(_counted(dangling, [("trackers", "fitness_record_id", "references", F.count(F.lit(1)))]))
+    return reduce(DataFrame.unionByName, found)
 
 
 AUDIT_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
 
 
-def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts per rule of the relational model."""
+def strict_audit(violations: DataFrame) -> DataFrame:
+    """The audit's rows, computed once; any count above zero is an error."""
+    rows = violations.collect()  # one row per rule
+    bad = [tuple(r) for r in rows if r["violations"] > 0]
+    if bad:
+        raise ValueError(f"constraint violations: {bad}")
+    return violations.sparkSession.createDataFrame(rows, AUDIT_SCHEMA)
+
+
+def constraint_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Violation counts per rule of the relational model; in strict mode any violation is an error."""
     stage = staging(spark, data_dir)
     catalog = catalog_table(spark, data_dir)
-    return audit(patient_table(stage), child_facts(stage), catalog, links(stage, catalog))
+    found = audit(parse_patients(stage), child_facts(stage), catalog, links(stage, catalog))
+    return strict_audit(found) if strict else found
 
 
 def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
@@ -188,11 +212,7 @@ def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool =
     facts = child_facts(stage)
     checked = None
     if strict:
-        catalog_lazy = catalog_table(spark, data_dir)
-        checked = audit(patient_table(stage), facts, catalog_lazy, links(stage, catalog_lazy)).collect()
-        bad = [r for r in checked if r["violations"] > 0]
-        if bad:
-            raise ValueError(f"constraint violations: {[(r[0], r[1], r[2], r[3]) for r in bad]}")
+        checked = constraint_audit(spark, data_dir, strict=True)
     counts = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
@@ -208,8 +228,7 @@ def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool =
         store(name, df)
     bridge = links(stage, catalog_df)
     store("trackers", with_surrogate_key(bridge, ["patient_id", "fitness_record_id"]))
-    violations = (spark.createDataFrame(checked, AUDIT_SCHEMA) if checked is not None
-                  else audit(patients_df, facts, catalog_df, bridge))
+    violations = checked if checked is not None else audit(patients_df, facts, catalog_df, bridge)
     write_table(violations, os.path.join(out_dir, "violations"))
     order = ["patients", *[t for _, _, t, _ in CHILD_KINDS], "fitness_records", "trackers"]
     return spark.createDataFrame([(name, counts[name]) for name in order], "table_name string, rows bigint")
@@ -278,7 +297,7 @@ def patient_text_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        "left")
     t = prefixed(bridge, "trackers")
     fit = prefixed(catalog, "fitness")
-    devices = t.join(F.broadcast(fit) if fit.limit(1_000_001).count() <= 1_000_000 else fit,
+    devices = t.join(fit,
                      t["trackers_fitness_record_id"].cast("string") == fit["fitness_id"].cast("string"), "left")
     out = out.join(devices, p["patients_patient_id"].cast("string") == devices["trackers_patient_id"].cast("string"),
                    "left")
@@ -306,11 +325,12 @@ def low_battery_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracker_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient links per tracker model name, most used first."""
-    stage = staging(spark, data_dir).where(F.col("tracker").isNotNull()).select("patient_id", "tracker")
-    names = catalog_rows(read_table(spark, data_dir, CATALOG)).select(F.col("model_name").alias("tracker"))
-    # Each catalogue row with the tracker's name is one link, as in the bridge table.
-    joined = stage.join(names, "tracker").withColumnRenamed("tracker", "model_name")
-    return (joined.groupBy("model_name").agg(F.count("patient_id").cast("bigint").alias("user_count"))
+    users = (staging(spark, data_dir).groupBy(F.col("tracker").alias("model_name"))
+             .agg(F.count("patient_id").alias("users")))
+    devices = read_table(spark, data_dir, CATALOG).groupBy("model_name").agg(F.count(F.lit(1)).alias("devices"))
+    # Each catalogue row with the tracker's name is one link per patient row, as in the bridge table.
+    return (users.join(devices, "model_name")
+            .select("model_name", (F.col("users") * F.col("devices")).alias("user_count"))
             .where(F.col("user_count") > 0).orderBy(F.desc("user_count")))
 
 

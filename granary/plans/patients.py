@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.text import currency_label
@@ -233,9 +233,8 @@ def dashboard(df: DataFrame, risk_members: list[str] | None = None,
     """All six dashboard views under the shared filters, as one long table.
 
     The filters are multi-select memberships; ``None`` means all members and
-    adds no predicate (so nulls stay).  All views come from one scan: a
-    single aggregation over grouping sets, then small per-view projections
-    of the grouped rows.
+    adds no predicate (so nulls stay).  All views come from one scan and
+    a single aggregation over grouping sets.
     """
     if risk_members is not None:
         df = df.where(F.col("Complication_risk").isin(list(risk_members)))
@@ -255,29 +254,25 @@ def dashboard(df: DataFrame, risk_members: list[str] | None = None,
     g_all, g_risk, g_admin, g_band, g_service = 15, 7, 11, 13, 14
     # The grouped table is tiny (one row per group), so a window over all
     # of it places the mean of the service rates beside the overall row.
-    from pyspark.sql import Window
     grouped = grouped.withColumn(
         "mean_of_rates", F.avg(F.when(F.col("g") == g_service, F.col("rate"))).over(Window.partitionBy()))
-    whole = grouped.where(F.col("g") == g_all)
-    per_service = grouped.where(F.col("g") == g_service)
-    views = [
-        whole.select(F.lit("readmit_rate").alias("view"), F.lit(None).cast("string").alias("grp"),
-                     F.col("rate").alias("value"), F.col("n_readmis").alias("n")),
-        grouped.where(F.col("g") == g_risk).select(F.lit("readmit_rate_by_risk"), F.col("Complication_risk"),
-                                                   "rate", "n_readmis"),
-        grouped.where(F.col("g") == g_admin).select(F.lit("admissions"), F.col("Initial_admin"),
-                                                    F.col("admissions").cast("double"), "admissions"),
-        whole.select(F.lit("mean_charge"), F.lit(None).cast("string"), "mean_charge", "n_charge"),
-        grouped.where(F.col("g") == g_band).select(F.lit("charge_by_age_band"), F.col("age_band"),
-                                                   "mean_charge", "rows"),
-        per_service.select(F.lit("service_rate"), F.col("Services"), "rate", "n_readmis"),
-        whole.select(F.lit("service_reference"), F.lit("mean_of_rates"), "mean_of_rates", "n_readmis"),
-        whole.select(F.lit("service_reference"), F.lit("pooled"), "rate", "n_readmis"),
-    ]
-    out = views[0]
-    for v in views[1:]:
-        out = out.union(v)
-    return out
+
+    def row(view: str, grp: Column, value: str, n: str) -> Column:
+        return F.struct(F.lit(view).alias("view"), grp.cast("string").alias("grp"),
+                        F.col(value).cast("double").alias("value"), F.col(n).alias("n"))
+
+    # Each grouped row gives the rows of its own views, so the table is aggregated once.
+    rows = (F.when(F.col("g") == g_all, F.array(
+                row("readmit_rate", F.lit(None), "rate", "n_readmis"),
+                row("mean_charge", F.lit(None), "mean_charge", "n_charge"),
+                row("service_reference", F.lit("mean_of_rates"), "mean_of_rates", "n_readmis"),
+                row("service_reference", F.lit("pooled"), "rate", "n_readmis")))
+            .when(F.col("g") == g_risk, F.array(
+                row("readmit_rate_by_risk", F.col("Complication_risk"), "rate", "n_readmis")))
+            .when(F.col("g") == g_admin, F.array(row("admissions", F.col("Initial_admin"), "admissions", "admissions")))
+            .when(F.col("g") == g_band, F.array(row("charge_by_age_band", F.col("age_band"), "mean_charge", "rows")))
+            .when(F.col("g") == g_service, F.array(row("service_rate", F.col("Services"), "rate", "n_readmis"))))
+    return grouped.select(F.inline(rows))
 
 
 def patient_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +337,12 @@ def charge_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> Data
     return dist.histogram(patients(spark, data_dir), "TotalCharge", bins)
 
 
+def charge_histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of total charge with as many bins as its spread and row count call for."""
+    df = patients(spark, data_dir)
+    return dist.histogram(df, "TotalCharge", dist.automatic_bins(df, "TotalCharge"))
+
+
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the charted measures."""
     return dist.box_stats(patients(spark, data_dir), BOX_COLUMNS)

@@ -67,12 +67,6 @@ def delay_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("request_id", "received_at", "airport", "departure_seconds", "arrival_seconds", "reason")
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> ridge.RidgeFit:
-    """Train with default parameters, then load the stored model back."""
-    result = delay_model.train_delay_model(spark, data_dir)
-    return delay_model.load_model(spark, result["model_path"])
-
-
 def score_requests(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Score the request table with the model stored at ``model_path``."""
     fit = delay_model.load_model(spark, model_path)
@@ -81,10 +75,14 @@ def score_requests(spark: SparkSession, data_dir: str, model_path: str) -> DataF
                          "arrival_seconds", "predicted_delay_minutes", "reason")
 
 
-def delay_scoring_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the default model, store it, and score every request with the stored copy."""
-    result = delay_model.train_delay_model(spark, data_dir)
-    return score_requests(spark, data_dir, result["model_path"])
+def delay_scoring_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every request with the model stored at ``model_path``; a missing model is an error.
+
+    Without a path the default model is trained and stored first.
+    """
+    if model_path is None:
+        model_path = delay_model.train_delay_model(spark, data_dir)["model_path"]
+    return score_requests(spark, data_dir, model_path)
 
 
 # ------------------------------------------------------- reference SQL

@@ -14,14 +14,16 @@ from granary.sources.tables import table_path
 from granary.streaming import scoring
 
 
-def delay_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the request table as a stream with the default trained model.
+def delay_scoring_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the request table as a stream with the model stored at ``model_path``.
 
-    The model is trained and stored, loaded once, and the stream runs until
+    The model is loaded once (a missing one is an error; without a path the
+    default model is trained and stored first), and the stream runs until
     all available input is processed; the scored sink is returned.
     """
-    result = delay_model.train_delay_model(spark, data_dir)
-    fit = delay_model.load_model(spark, result["model_path"])
+    if model_path is None:
+        model_path = delay_model.train_delay_model(spark, data_dir)["model_path"]
+    fit = delay_model.load_model(spark, model_path)
     out = job_dir(spark, "delay_scoring_stream")
     sink = os.path.join(out, "scored")
     scoring.score_stream(spark, table_path(data_dir, serving.REQUESTS), fit, sink, os.path.join(out, "checkpoint"))

@@ -11,6 +11,7 @@ import os
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -33,6 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     """Header CSV scan (UTF-8, a byte-order mark is stripped).
 
     Only the given tokens become null: the text ``None`` is a real value.
+    In a column declared as a number, text that is no number is null as well.
     Without a schema every column is text, so no inference scan is paid.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
@@ -41,7 +43,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
         reader = reader.option("nullValue", null_tokens[0])
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    # The reader takes one token; the others are replaced in the columns that stay text.
+    others = list(null_tokens[1:])
+    return rows.select([F.when(~F.col(f"`{c}`").isin(others), F.col(f"`{c}`")).alias(c) if others and t == "string"
+                        else F.col(f"`{c}`") for c, t in rows.dtypes])
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -60,16 +66,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def checkpointed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a durable lineage cut.
-
-    Unlike ``localCheckpoint`` the copy lives on shared storage, so losing an
-    executor does not lose the data.
-    """
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
 def conform(df: DataFrame, mapping: dict[str, str]) -> tuple[DataFrame, list[str]]:
     """Rename the expected columns and keep them in mapping order.
 

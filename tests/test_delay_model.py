@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from granary.operators import features, ridge
-from granary.plans import delay_model
+from granary.plans import delay_model, flights
 
 
 def _dense(frame_pdf, vocab, degree):
@@ -240,3 +240,12 @@ def test_per_origin_models_match_single_pair_training(spark, small):
         assert one["best_alpha"] == pytest.approx(r.best_alpha)
         assert one["validation_mse"] == pytest.approx(r.validation_mse, rel=1e-9)
         assert one["test_mse"] == pytest.approx(r.test_mse, rel=1e-9)
+
+
+def test_several_years_in_a_pair_fail_even_on_days_without_training_rows(spark, small, tmp_path):
+    """Made-up flights of one airport; the other year is on the day between training and test rows."""
+    days = [(2019, d) for d in (*range(1, 20), *range(24, 31))] + [(2020, 23)]
+    rows = [(y, 1, d, 1, "AAA", "BBB", 900 + d, "910", str(d), 1100, "1110", "5") for y, d in days]
+    spark.createDataFrame(rows, flights.RAW_SCHEMA).write.parquet(str(tmp_path / "flights.parquet"))
+    with pytest.raises(Exception, match="several years"):
+        delay_model.per_origin_delay_models(spark, str(tmp_path), min_train=5, min_test=2)

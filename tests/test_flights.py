@@ -3,11 +3,13 @@
 import pytest
 
 from granary.plans import flights
+from granary.sources.tables import read_csv
 from oracle import same_rows
 
 CASES = [
     (flights.flight_import, flights.FLIGHT_IMPORT_SQL),
     (flights.flight_clean, flights.FLIGHT_CLEAN_SQL),
+    (flights.flight_clean_csv, flights.FLIGHT_CLEAN_SQL),
     (flights.flight_null_counts, flights.FLIGHT_NULL_COUNTS_SQL),
     (flights.flight_dedupe, flights.FLIGHT_DEDUPE_SQL),
     (flights.flight_clean_funnel, flights.FLIGHT_CLEAN_FUNNEL_SQL),
@@ -40,3 +42,17 @@ def test_observed_funnel_equals_counted_funnel(spark, request, which):
     assert observed.rows() == counted
     assert counted[-1][3] == kept
     assert sum(r[2] for r in counted) == counted[0][3] - kept
+
+
+def test_csv_null_tokens(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("\ufeffname,size\nNA,1\nNone,NA\n-,3\n", encoding="utf-8")
+    rows = read_csv(spark, str(tmp_path / "x.csv"), "name string, size int", ("NA", "-")).collect()
+    assert [tuple(r) for r in rows] == [(None, 1), ("None", None), (None, 3)]
+
+
+def test_import_warns_of_a_missing_column_and_fails_without_a_table(spark, tiny, tmp_path):
+    flights.read_flights(spark, tiny).drop("ARR_DELAY").write.parquet(str(tmp_path / "flights.parquet"))
+    with pytest.warns(UserWarning, match="ARR_DELAY"):
+        assert "ARRIVAL_DELAY" not in flights.imported_flights(spark, str(tmp_path)).columns
+    with pytest.raises(FileNotFoundError):
+        flights.imported_flights(spark, str(tmp_path / "none"))

@@ -10,6 +10,7 @@ from oracle import same_rows
 
 CASES = [
     (churn.internet_income_brackets, churn.INTERNET_INCOME_BRACKETS_SQL),
+    (churn.charge_box_by_service, churn.CHARGE_BOX_BY_SERVICE_SQL),
     (churn.churn_mean_by_group, churn.CHURN_MEAN_BY_GROUP_SQL),
     (churn.correlation_with_target, churn.CORRELATION_WITH_TARGET_SQL),
     (medical.patient_rows, medical.PATIENT_ROWS_SQL),
@@ -66,3 +67,31 @@ def test_generated_ids_are_dense(spark, data_root):
                *medical.child_tables(medical.child_facts(medical.staging(spark, large))).values()):
         rows, ids, low, high = df.agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")).first()
         assert rows == ids == high and low == 1
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_text_key_report_has_the_rows_of_the_device_report(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    report = medical.patient_text_key_report(spark, data_dir).select(
+        F.col("patients_name").alias("name"), F.col("patients_date_of_birth").alias("date_of_birth"),
+        F.col("conditions_medical_condition").alias("medical_condition"), F.col("medications_medications").alias("medications"),
+        F.col("allergies_allergies").alias("allergies"),
+        F.col("appointments_last_appointment_date").alias("last_appointment_date"),
+        F.concat("fitness_brand_name", F.lit(" "), "fitness_model_name").alias("device_model"))
+    same_rows(report, medical.PATIENT_DEVICE_REPORT_SQL, data_dir)
+
+
+def test_strict_audit_fails_on_a_violation(spark):
+    clean = spark.createDataFrame([("patients", "name", "max_50", 0)], medical.AUDIT_SCHEMA)
+    assert medical.strict_audit(clean).collect() == clean.collect()
+    with pytest.raises(ValueError, match="max_50"):
+        medical.strict_audit(clean.withColumn("violations", F.lit(2).cast("bigint")))
+
+
+def test_child_tables_are_written_with_dense_ids(spark, odd, tmp_path):
+    facts = medical.child_facts(medical.staging(spark, odd))
+    paths = medical.write_child_tables(facts, str(tmp_path))
+    assert len(paths) == 4
+    for path, (kind, *_) in zip(paths, medical.CHILD_KINDS):
+        ids = sorted(r["id"] for r in spark.read.parquet(path).collect())
+        assert ids == list(range(1, facts.where(F.col("kind") == kind).count() + 1))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from granary.operators import features, ridge
-from granary.plans import delay_model, serving
+from granary.plans import delay_model, serving, streams
 from granary.streaming import scoring
 
 VOCAB = ["AUS", "BNA", "CLE", "MSP", "OAK", "PDX", "TPA"]
@@ -121,3 +121,9 @@ def test_replayed_batch_is_not_counted_twice(spark, small):
     assert once == again
     distinct = spark.read.parquet(src).select("request_id").distinct().count()
     assert sum(once.values()) == distinct
+
+
+def test_scoring_fails_without_its_model(spark, small, tmp_path):
+    for job in (serving.delay_scoring_batch, streams.delay_scoring_stream):
+        with pytest.raises(FileNotFoundError):
+            job(spark, small, str(tmp_path / "none"))

@@ -150,16 +150,29 @@ def test_histogram_laws(spark, small):
     assert math.isclose(float((h["density"] * (h["upper"] - h["lower"])).sum()), 1.0, rel_tol=1e-9)
 
 
-def test_exact_quantiles_on_the_narrowing_path(spark, monkeypatch):
-    # Force the sketch-and-count path on a table with ties and a long tail.
-    monkeypatch.setattr(quantiles, "MAX_FETCH", 50)
+def test_quantiles_per_group_match_numpy(spark):
+    """Ties, a long tail, nulls, a null group and a group of one value."""
     rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.normal(0, 1, 3000), np.full(1500, 2.0), rng.exponential(50, 500)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    groups = {"a": np.concatenate([rng.normal(0, 1, 3000), np.full(1500, 2.0), rng.exponential(50, 500)]),
+              "b": np.array([4.0]), None: np.array([1.0, 2.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("a", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.999, 1.0]
-    got = quantiles.quantiles(df, ["x"], probs)["x"]
-    for p in probs:
-        assert math.isclose(got[p], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
+    got = {(r["g"], r["p"]): (r["n"], r["quantile"]) for r in quantiles.group_quantiles(df, ["x"], probs, ["g"]).collect()}
+    assert len(got) == len(groups) * len(probs)
+    for g, values in groups.items():
+        for p in probs:
+            n, value = got[g, p]
+            assert n == len(values) and math.isclose(value, float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_automatic_bins_follow_both_rules(spark, small):
+    values = pd.read_parquet(os.path.join(small, "patient_admissions.parquet"))["TotalCharge"].dropna().to_numpy()
+    want = max(len(np.histogram_bin_edges(values, rule)) - 1 for rule in ("sturges", "fd"))
+    got = patients.charge_histogram_auto(spark, small).orderBy("bin").toPandas()
+    assert got["count"].tolist() == np.histogram(values, want)[0].tolist()
+    constant = spark.createDataFrame([(3.0,), (3.0,)], "x double")
+    assert dist.automatic_bins(constant, "x") == 1
 
 
 def test_box_summary_laws(spark, small):
