@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.llm import batches
@@ -108,9 +108,8 @@ def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
     if not max_bits:
         return distinct.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     table = distinct.select("fingerprint", F.explode(_near("fingerprint")).alias("near"))
-    shared = table.groupBy("near").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where(
-        "low < high").select("near", "low")
-    links = table.join(shared, "near").select(F.col("fingerprint").alias("a"), F.col("low").alias("b"))
+    lowest = F.min("fingerprint").over(Window.partitionBy("near"))
+    links = table.select(F.col("fingerprint").alias("a"), lowest.alias("b"))
     return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_bits))
 
 
