@@ -56,3 +56,17 @@ def test_import_warns_of_a_missing_column_and_fails_without_a_table(spark, tiny,
         assert "ARRIVAL_DELAY" not in flights.imported_flights(spark, str(tmp_path)).columns
     with pytest.raises(FileNotFoundError):
         flights.imported_flights(spark, str(tmp_path / "none"))
+
+
+def test_approximate_quantiles_are_near_their_ranks(spark, small):
+    delays = flights.imported_flights(spark, small).select("ORG_AIRPORT", "DEPARTURE_DELAY").toPandas().dropna(
+        subset="DEPARTURE_DELAY")
+    values = dict(list(delays.groupby("ORG_AIRPORT", dropna=False)["DEPARTURE_DELAY"]))
+    rows = [r for r in flights.approx_delay_quantiles(spark, small).collect() if r.origin is not None]
+    assert {r.origin for r in rows} == {k for k in values if isinstance(k, str)}
+    for r in rows:
+        own = values[r.origin].astype(float)
+        assert r.n == len(own) and float(r["mean"]) == pytest.approx(own.mean())
+        for share, found in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            slack = len(own) / 10000 + 1
+            assert (own < float(found)).sum() - slack <= share * len(own) <= (own <= float(found)).sum() + slack
