@@ -32,9 +32,16 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
                    footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot
                    th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: An open element of these kinds ends where one of the given kinds begins.
-CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
-             "th": {"td", "th", "tr"}, "option": {"option"}}
+#: Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: An element of these kinds ends open ones of the given kinds, with all that is open in them.
+CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"},
+          "tr": {"caption", "colgroup", "td", "th", "tr"}}
+CLOSES |= dict.fromkeys(("tbody", "tfoot", "thead"), CLOSES["tr"] | {"tbody", "tfoot", "thead"})
+TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
+#: Elements beyond which nothing is ended: by parts of tables, and by items of lists.
+AROUND_TABLE_PARTS = frozenset(("table", "template"))
+AROUND_ITEMS = (BLOCKS | DROPPED) - {"address", "div", "p"}
 
 
 class _Page(HTMLParser):
@@ -57,13 +64,7 @@ class _Page(HTMLParser):
             self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if not self.skipped:
-            for kind in (self.tags[n] for n in self.stack[:0:-1]):
-                if kind in CLOSED_BY and tag in CLOSED_BY[kind]:
-                    self.handle_endtag(kind)
-                    break
-                if kind in BLOCKS:
-                    break
+        self._close_before(tag)
         if tag in BLOCKS:
             self.end_block()
         elif tag == "br":
@@ -83,6 +84,29 @@ class _Page(HTMLParser):
         if not self.skipped and self._left_out(tag, attrs):
             self.skipped = len(self.stack)
 
+    def _close_before(self, tag: str) -> None:
+        """End the elements whose end tags may be missing before this one."""
+        if self.open.get("head") and (tag == "body" or tag not in IN_HEAD and self.tags[self.stack[-1]] == "head"):
+            self.handle_endtag("head")
+        if tag in BLOCKS and self.open.get("p"):
+            for n in reversed(self.stack):
+                if self.tags[n] == "p":
+                    self.handle_endtag("p")
+                    break
+                if self.tags[n] in BLOCKS or self.tags[n] in DROPPED:
+                    break
+        if tag in CLOSES and any(map(self.open.get, CLOSES[tag])):
+            ended, around = None, AROUND_TABLE_PARTS if tag in TABLE_PARTS else AROUND_ITEMS
+            for n in reversed(self.stack):
+                if self.tags[n] in CLOSES[tag]:
+                    ended = self.tags[n]
+                    if tag not in TABLE_PARTS:
+                        break
+                elif self.tags[n] in around:
+                    break
+            if ended:
+                self.handle_endtag(ended)
+
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED or tag == "header" and not self.open.get("article"):
             return True
@@ -109,6 +133,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.skipped and self.tags[self.stack[-1]] == "head" and data.strip():
+            self.handle_endtag("head")
         if self.skipped:
             return
         if not self.pieces:
