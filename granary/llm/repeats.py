@@ -31,16 +31,28 @@ from granary.sources.tables import read_table
 LENGTH = 400
 #: Consecutive positions among which one is sampled.
 SPREAD = 128
-_PLACE = np.uint64((1 << 28) - 1)  # bits for the position within a text, of at most 256 MB
+#: Strings of a text that are sampled at once.
+PART = 1 << 22
+_PLACE = np.uint64((1 << 28) - 1)  # bits for the position within a part
 
 
-def _samples(text: bytes, length: int, spread: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sampled positions, each with the first and last start of the strings that it stands for."""
+def _samples(text: memoryview, length: int, spread: int, part: int = PART) -> Iterator[np.ndarray]:
+    """Sampled positions, each with the first and last start of the strings that it stands for, part by part."""
+    count = len(text) - length + 1
+    held = np.empty((3, 0), np.int64)
+    for start in range(0, count, part):
+        found = _part_samples(text[start:start + part + length - 1], length, spread) + start
+        if held.size and held[0, 0] == found[0, 0]:  # the strings of one sample lie in both parts
+            found[1, 0] = held[1, 0]
+        else:
+            found = np.hstack((held, found))
+        if start + part < count:
+            found, held = found[:, :-1], found[:, -1:]
+        yield found
+
+
+def _part_samples(text: memoryview, length: int, spread: int) -> np.ndarray:
     count = len(text) - length + 1
-    if count < 1:
-        return (np.empty(0, np.int64),) * 3
-    if len(text) > int(_PLACE):
-        raise ValueError("a text of more than 256 MB")
     eight = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         eight = eight[:-step] | eight[step:] << np.uint64(8 * step)
@@ -56,7 +68,7 @@ def _samples(text: bytes, length: int, spread: int) -> tuple[np.ndarray, np.ndar
     smallest = smallest[:count]
     new = np.flatnonzero(np.diff(smallest))
     first = np.append(0, new + 1)
-    return (_PLACE - (smallest[first] & _PLACE)).astype(np.int64), first, np.append(new, count - 1)
+    return np.stack(((_PLACE - (smallest[first] & _PLACE)).astype(np.int64), first, np.append(new, count - 1)))
 
 
 def _sampled(texts: DataFrame, length: int, spread: int) -> DataFrame:
@@ -64,21 +76,28 @@ def _sampled(texts: DataFrame, length: int, spread: int) -> DataFrame:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest as digest
 
+        def batch(out: list[list]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32()),
+                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in out[3:])],
+                names=["key", "first", "last", "core", "stretch"])
+
         for part in parts:
             for rows in batches.chunks(part, "text"):
                 out: list[list] = [[], [], [], [], []]
                 for key, text in zip(rows.column("key").to_pylist(), batches.utf8(rows, "text")):
                     data = memoryview(text)
-                    place, first, last = (x.tolist() for x in _samples(text, length, spread))
-                    out[0] += [key] * len(place)
-                    out[1] += first
-                    out[2] += last
-                    out[3] += [digest(data[x:x + length - spread + 1]) for x in place]
-                    out[4] += [digest(data[a:b + length], x - a) for x, a, b in zip(place, first, last)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32()),
-                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in out[3:])],
-                    names=["key", "first", "last", "core", "stretch"])
+                    for found in _samples(data, length, spread):
+                        place, first, last = found.tolist()
+                        out[0] += [key] * len(place)
+                        out[1] += first
+                        out[2] += last
+                        out[3] += [digest(data[x:x + length - spread + 1]) for x in place]
+                        out[4] += [digest(data[a:b + length], x - a) for x, a, b in zip(place, first, last)]
+                        if len(data) > PART:
+                            yield batch(out)
+                            out = [[], [], [], [], []]
+                yield batch(out)
 
     return texts.select("key", "text").mapInArrow(run, "key long, first int, last int, core long, stretch long")
 
@@ -146,16 +165,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def cut(rows: pa.RecordBatch) -> list:
         removed, runs, kept = [], [], []
         for data, starts in zip(batches.utf8(rows, "text"), rows.column("spans").to_pylist()):
-            if not starts:
-                removed.append(0), runs.append(0), kept.append(data)
-                continue
-            edge = np.zeros(len(data) + 1, np.int64)
-            np.add.at(edge, [s["first"] for s in starts], 1)
-            np.add.at(edge, [s["last"] + length for s in starts], -1)
-            gone = np.cumsum(edge)[:-1] > 0
-            removed.append(int(gone.sum()))
-            runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-            kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
+            pieces, gone, count, done = [], 0, 0, 0
+            for first, end in sorted((s["first"], s["last"] + length) for s in starts or ()):
+                if first > done or not count:
+                    pieces.append(data[done:first])
+                    count, done = count + 1, first
+                if end > done:
+                    gone, done = gone + end - done, end
+            removed.append(gone), runs.append(count), kept.append(b"".join([*pieces, data[done:]]) if count else data)
         return [removed, runs, kept]
 
     marked = texts.join(per_text, "key", "left").withColumn("n_bytes", F.octet_length("text").cast("long"))
