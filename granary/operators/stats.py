@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.operators.probability import f_sf, t_quantile, t_two_sided_p
+from granary.session import job_dir
 
 
 def as_float(x) -> float | None:
@@ -240,33 +241,38 @@ def correlation_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     return spark.createDataFrame(rows, "x string, y string, n bigint, corr double")
 
 
-def residual_statistics(df: DataFrame, residual: Column, order_col: str, buckets: int = 256) -> dict:
+def ordered_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """A stored copy of ``df`` with ``__part``: parts of similar size that follow each other in the order of ``keys``."""
+    spark = df.sparkSession
+    # Range partitioning samples its input, so the partitions are stored: all later steps see the same ones.
+    ranged = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+              .withColumn("__part", F.spark_partition_id()))
+    path = job_dir(spark, "ordered_parts")
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
+
+
+def residual_statistics(df: DataFrame, residual: Column, order_col: str) -> dict:
     """Sum of squares, skewness, kurtosis and Durbin-Watson numerator of residuals.
 
     The Durbin-Watson numerator needs consecutive residuals in ``order_col``
-    order.  Instead of one window over the whole table, rows are split into
-    ``buckets`` value ranges of the order key; a ``lag`` window runs inside
-    each range, and the few range boundaries are joined up on the driver.
+    order, equal keys by residual.  Instead of one window over the whole table, a ``lag``
+    window runs inside each of the :func:`ordered_parts`, and their ends are joined up on the driver.
     """
-    with_e = df.select(F.col(order_col).alias("__o"), residual.alias("__e"))
-    bounds = with_e.agg(F.min("__o").alias("lo"), F.max("__o").alias("hi"), F.count(F.lit(1)).alias("n"),
-                        F.sum(F.col("__e") * F.col("__e")).alias("sse"),
-                        F.skewness("__e").alias("skew"), F.kurtosis("__e").alias("kurt")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = max((hi - lo) / buckets, 1e-9) if hi is not None and hi > lo else 1.0
-    b = F.least(F.floor((F.col("__o") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-    bucketed = with_e.withColumn("__b", b)
-    w = Window.partitionBy("__b").orderBy("__o")
-    diffs = bucketed.select("__b", "__o", "__e", (F.col("__e") - F.lag("__e").over(w)).alias("__d"))
-    per_bucket = diffs.groupBy("__b").agg(
-        F.sum(F.col("__d") * F.col("__d")).alias("inner"),
-        F.min_by("__e", "__o").alias("first"), F.max_by("__e", "__o").alias("last")).collect()
-    per_bucket.sort(key=lambda r: r["__b"])
-    dw_num = sum((r["inner"] or 0.0) for r in per_bucket)
-    for prev, nxt in zip(per_bucket, per_bucket[1:]):
+    copy = ordered_parts(df.select(F.col(order_col).alias("__o"), residual.alias("__e")), "__o", "__e")
+    w = Window.partitionBy("__part").orderBy("__o", "__e")
+    diffs = copy.select("__part", "__o", "__e", (F.col("__e") - F.lag("__e").over(w)).alias("__d"))
+    place = F.struct("__o", "__e")
+    parts = diffs.groupBy("__part").agg(F.sum(F.col("__d") * F.col("__d")).alias("inner"),
+                                        F.min(place)["__e"].alias("first"), F.max(place)["__e"].alias("last")).collect()
+    parts.sort(key=lambda r: r["__part"])
+    dw_num = sum((r["inner"] or 0.0) for r in parts)
+    for prev, nxt in zip(parts, parts[1:]):
         dw_num += (nxt["first"] - prev["last"]) ** 2
-    return {"n": bounds["n"], "sse": bounds["sse"], "skew": bounds["skew"],
-            "kurtosis": None if bounds["kurt"] is None else bounds["kurt"] + 3.0, "dw_num": dw_num}
+    total = copy.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("__e") * F.col("__e")).alias("sse"),
+                     F.skewness("__e").alias("skew"), F.kurtosis("__e").alias("kurt")).first()
+    return {"n": total["n"], "sse": total["sse"], "skew": total["skew"],
+            "kurtosis": None if total["kurt"] is None else total["kurt"] + 3.0, "dw_num": dw_num}
 
 
 def fit_statistics(fit: OlsFit, resid: dict) -> dict:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from granary.operators import distributions as dist
-from granary.operators import probability, quantiles
+from granary.operators import probability, quantiles, stats
 from granary.plans import churn, patients
 
 
@@ -69,6 +69,15 @@ def test_residuals_sum_to_zero(spark, small):
     assert all(abs(r["s"]) < 1e-6 for r in rows)
 
 
+def test_one_large_key_leaves_the_parts_even(spark):
+    e = np.random.default_rng(3).normal(size=4000)
+    rows = spark.createDataFrame([(k if k < 3999 else 10 ** 12, float(x)) for k, x in enumerate(e)], "k long, e double")
+    parts = [r["count"] for r in stats.ordered_parts(rows, "k").groupBy("__part").count().collect()]
+    assert sum(parts) == 4000 and max(parts) < 4000 * 0.75
+    found = stats.residual_statistics(rows, F.col("e"), "k")
+    assert found["n"] == 4000 and math.isclose(found["dw_num"], np.sum(np.diff(e) ** 2), rel_tol=1e-9)
+
+
 def test_diagnostics_durbin_watson_matches_numpy(spark, small, churn_rows):
     x = np.column_stack([np.ones(len(churn_rows))] + [churn_rows[c].to_numpy(float) for c in churn.PREDICTORS])
     y = churn_rows[churn.TARGET].to_numpy(float)
