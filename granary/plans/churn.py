@@ -166,9 +166,9 @@ def churn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     path = write_table(prepare(subscribers(spark, data_dir)), os.path.join(out, "prepared"))
     a = ChurnAnalysis(model_rows(spark.read.parquet(path)))
     spark.createDataFrame(stats.vif(a.moments, PREDICTORS), "feature string, vif double") \
-        .write.mode("overwrite").parquet(os.path.join(out, "vif"))
+        .write.parquet(os.path.join(out, "vif"))
     spark.createDataFrame(comparison(a), "model string, terms int, n bigint, r2 double, adj_r2 double") \
-        .write.mode("overwrite").parquet(os.path.join(out, "fit_statistics"))
+        .write.parquet(os.path.join(out, "fit_statistics"))
     rows = [(name,) + r for name, fit in a.fits() for r in fit.table()]
     return spark.createDataFrame(rows, "model string, term string, coef double, std_err double, t double, "
                                        "p_value double, ci_low double, ci_high double")

@@ -139,13 +139,13 @@ def save_model(spark: SparkSession, fit: ridge.RidgeFit, path: str) -> str:
     rows = [(term_name(c, e), c, int(e[0]), int(e[1]), float(d.multiplicity[i]), float(per_copy[i]))
             for i, (c, e) in enumerate(d.columns)]
     spark.createDataFrame(rows, "term string, category string, e0 int, e1 int, copies double, coef double") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
+        .coalesce(1).write.parquet(os.path.join(path, "coefficients"))
     vocab_json = json.dumps({c: i for i, c in enumerate(d.vocab)})
-    spark.createDataFrame([(vocab_json,)], "value string").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame([(vocab_json,)], "value string").coalesce(1).write \
         .text(os.path.join(path, "vocabulary"))
     meta = json.dumps({"degree": d.degree, "alpha": fit.alpha, "intercept": fit.intercept,
                        "scales": d.scales, "vocab_size": len(d.vocab), "columns": d.width})
-    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame([(meta,)], "value string").coalesce(1).write \
         .text(os.path.join(path, "meta"))
     return path
 
@@ -191,7 +191,7 @@ def destination_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     path = write_table(vocab, os.path.join(out, "vocabulary_table"))
     stored = spark.read.parquet(path)
     stored.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("airport", "idx")))).alias("value")) \
-        .write.mode("overwrite").text(os.path.join(out, "vocabulary"))
+        .write.text(os.path.join(out, "vocabulary"))
     return stored
 
 

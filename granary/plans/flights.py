@@ -133,7 +133,7 @@ def flight_import(spark: SparkSession, data_dir: str) -> DataFrame:
     m = report.get
     spark.createDataFrame([(c, m[c], m["__rows"]) for c in imported.columns],
                           "column_name string, null_count bigint, rows bigint") \
-        .write.mode("overwrite").parquet(os.path.join(out, "null_report"))
+        .write.parquet(os.path.join(out, "null_report"))
     return spark.read.parquet(path)
 
 
@@ -199,7 +199,7 @@ def flight_clean(spark: SparkSession, data_dir: str, origin: str | None = None,
     observed = ObservedFunnel(imported_flights(spark, data_dir), cleaning_steps(origin, month))
     path = write_table(observed.cleaned, os.path.join(out, "flights_clean"))
     spark.createDataFrame(observed.rows(), "step int, step_name string, removed bigint, remaining bigint") \
-        .write.mode("overwrite").parquet(os.path.join(out, "funnel"))
+        .write.parquet(os.path.join(out, "funnel"))
     return spark.read.parquet(path)
 
 
@@ -210,6 +210,21 @@ def flight_clean_csv(spark: SparkSession, data_dir: str, origin: str | None = No
     return read_csv(spark, write_csv(cleaned_flights(spark, data_dir, origin, month), path), CANONICAL_SCHEMA)
 
 
+def clean_exports(spark: SparkSession, exports: str, out_dir: str) -> DataFrame:
+    """Clean CSV exports of on-time records into CSV files for every origin airport and month.
+
+    ``exports`` is a file or a folder of exports with a header; none there is an error, and so are files
+    whose headers differ.  The cleaned files go to ``out_dir``, a new folder, and are returned as their reader gets them.  Repeated rows
+    count once, and rows without a delay or a scheduled departure are dropped.
+    """
+    declared = {f.name: f.dataType for f in RAW_SCHEMA}
+    columns = read_csv(spark, exports).columns  # of the header alone
+    raw = read_csv(spark, exports, StructType([StructField(c, declared.get(c, StringType())) for c in columns]))
+    cleaned = (import_flights(raw).dropDuplicates()
+               .where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull()))
+    return read_csv(spark, write_csv(cleaned, out_dir, ["ORG_AIRPORT", "MONTH"]), CANONICAL_SCHEMA)
+
+
 def clean_all_pairs(imported: DataFrame) -> DataFrame:
     """The cleaning of every origin and month at once.
 

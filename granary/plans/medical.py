@@ -16,10 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from granary.functions.text import label, parse_us_date
+from granary.functions.text import WHITESPACE, label, parse_us_date
 from granary.operators.relational import count_longer, sort_key, with_surrogate_key
 from granary.session import job_dir
-from granary.sources.tables import read_table, write_table
+from granary.sources.tables import read_csv, read_table, write_table
 
 STAGING = "medical_records"
 CATALOG = "fitness_records_staging"
@@ -50,10 +50,24 @@ LENGTH_RULES = [
 ]
 
 
+#: Declared columns of the provider's export; everything but the key is text, dates included.
+STAGING_SCHEMA = ("patient_id bigint, name string, date_of_birth string, gender string, medical_conditions string, "
+                  "medications string, allergies string, last_appointment_date string, tracker string")
+
+
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAGING)
 
 
+def load_staging(spark: SparkSession, export: str, path: str) -> DataFrame:
+    """Fill a new staging table at ``path`` from the provider's CSV export and return it.
+
+    Every text stays as it is, and null and empty text stay apart.  A missing export is an error, and so are
+    other columns than the declared ones.
+    """
+    return spark.read.parquet(write_table(read_csv(spark, export, STAGING_SCHEMA), path))
+
+
 # ------------------------------------------------------------- normalise
 
 def parse_patients(stage: DataFrame) -> DataFrame:
@@ -200,6 +214,49 @@ def constraint_audit(spark: SparkSession, data_dir: str, strict: bool = False) -
     return strict_audit(found) if strict else found
 
 
+def _violating(rows: DataFrame, rules: list[tuple[str, str, str, Column]], patient: str | None) -> DataFrame:
+    """One row for each rule ``(table, column, rule, broken)`` that a row breaks, with the column's value as text."""
+    found = F.array(*[F.when(broken, F.struct(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+        F.col(column).cast("string").alias("value")))
+        for table, column, rule, broken in rules])
+    who = (F.col(patient) if patient else F.lit(None)).cast("bigint").alias("patient_id")
+    return rows.select(who, F.inline(F.array_compact(found))).select("table_name", "column_name", "rule", "patient_id", "value")
+
+
+def violation_rows(patients: DataFrame, facts: DataFrame, catalog: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Every row that breaks a rule of :func:`audit`, once for each such rule, with the offending value.
+
+    Each table is read once for its length rules.  Rows with a repeated patient number are found by a join
+    with the repeated numbers, so that one number with very many rows isn't gathered in a task.
+    """
+    too_long = lambda table, only=F.lit(True): [
+        (t, c, f"max_{n}", only & (F.char_length(c) > n)) for t, c, n in LENGTH_RULES if t == table]
+    kinds = {table: kind for kind, _, table, _ in CHILD_KINDS}
+    always = F.lit(True)
+    repeated = patients.groupBy("patient_id").count().where("count > 1").select("patient_id")
+    known = patients.select("patient_id").distinct()
+    devices = catalog.select(F.col("id").alias("fitness_record_id"))
+    missing = lambda rows, keys, key: rows.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    return reduce(DataFrame.unionByName, [
+        _violating(patients, too_long("patients"), "patient_id"),
+        _violating(patients.join(repeated, "patient_id", "left_semi"), [("patients", "patient_id", "unique", always)], "patient_id"),
+        _violating(facts, [rule for table, kind in kinds.items() for rule in too_long(table, F.col("kind") == kind)], "patient_id"),
+        _violating(missing(facts, known, "patient_id"), [(table, "patient_id", "references", F.col("kind") == kind)
+                                                         for table, kind in kinds.items()], "patient_id"),
+        _violating(catalog, too_long("fitness_records"), None),
+        _violating(missing(bridge, known, "patient_id"), [("trackers", "patient_id", "references", always)], "patient_id"),
+        _violating(missing(bridge, devices, "fitness_record_id"), [("trackers", "fitness_record_id", "references", always)],
+                   "patient_id")])
+
+
+def constraint_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows to correct at the source before a strict load succeeds."""
+    stage = staging(spark, data_dir)
+    catalog = catalog_table(spark, data_dir)
+    return violation_rows(parse_patients(stage), child_facts(stage), catalog, links(stage, catalog))
+
+
 def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Write the seven typed tables (plus the violation report) under ``out_dir``.
 
@@ -334,6 +391,39 @@ def tracker_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("user_count") > 0).orderBy(F.desc("user_count")))
 
 
+# ------------------------------------------------- conditions and medications
+
+def list_items(stage: DataFrame, column: str) -> DataFrame:
+    """Distinct ``(patient_id, item)`` of a column of comma-separated lists.
+
+    Items lose surrounding white space; empty ones are left out, and null lists have none.
+    """
+    items = F.transform(F.split(F.col(column), ","), lambda x: F.btrim(x, F.lit(WHITESPACE)))
+    return stage.select("patient_id", F.explode(items).alias("item")).where("item <> ''").distinct()
+
+
+def medication_usage(stage: DataFrame) -> DataFrame:
+    """How many patients with each condition take each medication, and how that compares with all patients.
+
+    A patient has the items of all its rows.  ``share`` is that of the condition's patients, ``lift`` the share
+    divided by that of all patients, those without any item included.
+    """
+    conditions = list_items(stage, "medical_conditions").withColumnRenamed("item", "condition")
+    medications = list_items(stage, "medications").withColumnRenamed("item", "medication")
+    everyone = stage.select("patient_id").distinct().count()
+    pairs = conditions.join(medications, "patient_id").groupBy("condition", "medication").agg(F.count("*").alias("patients"))
+    return (pairs.join(conditions.groupBy("condition").agg(F.count("*").alias("condition_patients")), "condition")
+            .join(medications.groupBy("medication").agg(F.count("*").alias("takers")), "medication")
+            .withColumn("share", F.col("patients") / F.col("condition_patients"))
+            .select("condition", "medication", "patients", "condition_patients", "share",
+                    (F.col("share") / (F.col("takers") / F.lit(everyone))).alias("lift")))
+
+
+def condition_medication_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medications taken with each medical condition."""
+    return medication_usage(staging(spark, data_dir))
+
+
 # ------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what the jobs above return; the tests compare them.
@@ -433,3 +523,33 @@ LEFT JOIN (SELECT * FROM facts WHERE kind = 'appointment') ap ON ap.patient_id =
 LEFT JOIN (SELECT l.patient_id, k.brand_name, k.model_name FROM links l LEFT JOIN catalog k ON k.id = l.fitness_record_id) c
        ON c.patient_id = p.patient_id
 ORDER BY p.name NULLS LAST"""
+
+
+def _items_sql(column: str) -> str:
+    return (f"(SELECT DISTINCT patient_id, item FROM (SELECT patient_id, trim(unnest(string_split({column}, ',')), {_WS}) AS item "
+            f"FROM {STAGING}) WHERE item <> '')")
+
+
+CONDITION_MEDICATION_USAGE_SQL = f"""
+WITH c AS {_items_sql('medical_conditions')}, m AS {_items_sql('medications')},
+everyone AS (SELECT count(DISTINCT patient_id) AS n FROM {STAGING}),
+pairs AS (SELECT c.item AS condition, m.item AS medication, count(*) AS patients FROM c JOIN m USING (patient_id) GROUP BY ALL),
+sizes AS (SELECT *, (SELECT count(*) FROM c WHERE item = condition) AS with_condition,
+                 (SELECT count(*) FROM m WHERE item = medication) AS takers FROM pairs)
+SELECT condition, medication, CAST(patients AS BIGINT) AS patients, CAST(with_condition AS BIGINT) AS condition_patients,
+       patients / with_condition AS share, patients / with_condition / (takers / (SELECT n FROM everyone)) AS lift
+FROM sizes"""
+
+_TOO_LONG_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'max_{n}' AS rule, "
+    + ("CAST(NULL AS BIGINT)" if t == "fitness_records" else "patient_id")
+    + f" AS patient_id, {c} AS value FROM "
+    + ("patients" if t == "patients" else "catalog" if t == "fitness_records" else
+       f"(SELECT * FROM facts WHERE kind = '{dict((tb, k) for k, _, tb, _ in CHILD_KINDS)[t]}')") + f" WHERE length({c}) > {n}"
+    for t, c, n in LENGTH_RULES)
+
+#: References always hold in tables that come from the same staging rows, so only lengths and keys are stated.
+CONSTRAINT_VIOLATION_ROWS_SQL = f"""WITH {_PATIENTS_CTE}, {_FACTS_CTE}, {_LINKS_CTE}
+SELECT 'patients' AS table_name, 'patient_id' AS column_name, 'unique' AS rule, patient_id, CAST(patient_id AS VARCHAR) AS value
+FROM patients WHERE patient_id IN (SELECT patient_id FROM patients GROUP BY patient_id HAVING count(*) > 1)
+UNION ALL {_TOO_LONG_SQL}"""

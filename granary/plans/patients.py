@@ -370,7 +370,7 @@ def readmission_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     cells_df = reports.crosstab(df, "ReAdmis", "Overweight")
     cells = [tuple(r) for r in cells_df.collect()]
     test = chi_square(cells)
-    spark.createDataFrame(cells, cells_df.schema).write.mode("overwrite").parquet(os.path.join(out, "crosstab"))
+    spark.createDataFrame(cells, cells_df.schema).write.parquet(os.path.join(out, "crosstab"))
     write_table(dist.histogram(df, "TotalCharge", 20), os.path.join(out, "total_charge_histogram"))
     write_table(dist.gaussian_kde(df, "Additional_charges", "ReAdmis", 200), os.path.join(out, "density"))
     summary = {r["column_name"]: r for r in describe(df, ["TotalCharge", "Additional_charges"]).collect()}

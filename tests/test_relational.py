@@ -21,6 +21,8 @@ CASES = [
     (medical.low_battery_numeric, medical.LOW_BATTERY_NUMERIC_SQL),
     (medical.tracker_user_counts, medical.TRACKER_USER_COUNTS_SQL),
     (medical.constraint_audit, medical.CONSTRAINT_AUDIT_SQL),
+    (medical.constraint_violation_rows, medical.CONSTRAINT_VIOLATION_ROWS_SQL),
+    (medical.condition_medication_usage, medical.CONDITION_MEDICATION_USAGE_SQL),
     (medical.medical_records_load, medical.MEDICAL_RECORDS_LOAD_SQL),
     (medical.patient_device_report, medical.PATIENT_DEVICE_REPORT_SQL),
     (serving.delay_request_validation, serving.DELAY_REQUEST_VALIDATION_SQL),
@@ -95,3 +97,32 @@ def test_child_tables_are_written_with_dense_ids(spark, odd, tmp_path):
     for path, (kind, *_) in zip(paths, medical.CHILD_KINDS):
         ids = sorted(r["id"] for r in spark.read.parquet(path).collect())
         assert ids == list(range(1, facts.where(F.col("kind") == kind).count() + 1))
+
+
+def test_violating_rows_of_every_kind_add_up_to_the_audit(spark):
+    patients = spark.createDataFrame([(1, "Ann", None, "F"), (1, "Ann", None, "female"), (2, "x" * 51, None, None)],
+                                     "patient_id bigint, name string, date_of_birth date, gender string")
+    facts = spark.createDataFrame([("medication", 9, "m", None), ("allergy", 1, "y" * 60, None), ("allergy", 1, "y" * 60, None),
+                                   ("appointment", None, "z" * 300, None)],
+                                  "kind string, patient_id bigint, value string, value_date date")
+    catalog = spark.createDataFrame([(1, "b" * 30, None, "m", None, None, None)], "id bigint, brand_name string, "
+                                    "device_type string, model_name string, color string, display string, strap_material string")
+    bridge = spark.createDataFrame([(1, 1), (1, 7), (8, 1)], "patient_id bigint, fitness_record_id bigint")
+    rows = [tuple(r) for r in medical.violation_rows(patients, facts, catalog, bridge).collect()]
+    assert sorted(rows, key=str) == sorted([
+        ("patients", "patient_id", "unique", 1, "1"), ("patients", "patient_id", "unique", 1, "1"),
+        ("patients", "gender", "max_5", 1, "female"), ("patients", "name", "max_50", 2, "x" * 51),
+        ("medications", "patient_id", "references", 9, "9"), ("allergies", "value", "max_50", 1, "y" * 60),
+        ("allergies", "value", "max_50", 1, "y" * 60), ("fitness_records", "brand_name", "max_25", None, "b" * 30),
+        ("trackers", "fitness_record_id", "references", 1, "7"), ("trackers", "patient_id", "references", 8, "8")], key=str)
+    counts = {tuple(r)[:3]: r.violations for r in medical.audit(patients, facts, catalog, bridge).collect() if r.violations}
+    assert counts == {rule: sum(r[:3] == rule for r in rows) for rule in {r[:3] for r in rows}}
+
+
+def test_medication_usage_by_hand(spark):
+    stage = spark.createDataFrame([
+        (1, "Flu , Cold", "A,\tB,,"), (1, "Flu", "A"), (2, "Flu", None), (3, None, " A"), (4, "", "b"), (5, "Cold", "B\n")],
+        "patient_id bigint, medical_conditions string, medications string")
+    rows = {(r.condition, r.medication): tuple(r)[2:] for r in medical.medication_usage(stage).collect()}
+    assert rows == {("Flu", "A"): (1, 2, 0.5, pytest.approx(0.5 / 0.4)), ("Flu", "B"): (1, 2, 0.5, pytest.approx(0.5 / 0.4)),
+                    ("Cold", "A"): (1, 2, 0.5, pytest.approx(0.5 / 0.4)), ("Cold", "B"): (2, 2, 1.0, pytest.approx(2.5))}
