@@ -1,88 +1,65 @@
 """Tail probabilities and quantiles of the t, F and chi-square distributions.
 
 These run on the driver over a handful of scalars (test statistics), never
-over rows.  They use the regularized incomplete beta and gamma functions,
-evaluated by their continued-fraction and series expansions.
+over rows.  They use the regularized incomplete beta and gamma functions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+
+def _fraction(numerator: Callable[[int], float], denominator: Callable[[int], float]) -> float:
+    """``n(1) / (d(1) + n(2) / (d(2) + ...))``, evaluated from the far end.
+
+    The number of levels doubles until the value no longer changes.
+    """
+    value, levels = math.nan, 16
+    while levels <= 1 << 20:
+        tail = 0.0
+        for k in range(levels, 0, -1):
+            tail = numerator(k) / (denominator(k) + tail)
+        if math.isclose(tail, value, rel_tol=1e-14):
+            return tail
+        value, levels = tail, 2 * levels
+    return value
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1.0) / (a + b + 2.0):  # there the fraction converges faster from the other side
+        return 1.0 - betainc(b, a, 1.0 - x)
+
+    def step(k: int) -> float:
+        if k == 1:
+            return 1.0
+        m = (k - 1) // 2
+        if k % 2:
+            return m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        return -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+
+    scale = math.lgamma(a + b) - math.lgamma(a + 1.0) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(scale) * _fraction(step, lambda k: 1.0)
 
 
 def gammaincc(a: float, x: float) -> float:
     """Regularized upper incomplete gamma Q(a, x)."""
     if x <= 0.0:
         return 1.0
+    scale = a * math.log(x) - x - math.lgamma(a)
     if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a)))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+        # The lower tail is a series of rising products.
+        part, total, k = 1.0 / a, 0.0, a
+        while part > total * 1e-17:
+            total += part
+            k += 1.0
+            part *= x / k
+        return max(0.0, 1.0 - math.exp(scale) * total)
+    return math.exp(scale) * _fraction(lambda k: 1.0 if k == 1 else k // 2 - a if k % 2 == 0 else k // 2,
+                                       lambda k: x if k % 2 else 1.0)
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:

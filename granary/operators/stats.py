@@ -294,3 +294,25 @@ def fit_statistics(fit: OlsFit, resid: dict) -> dict:
         "condition_number": math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else None,
     }
     return {k: (v if k == "n" else as_float(v)) for k, v in out.items()}
+
+
+def omnibus(n: int, skew: float, kurtosis: float) -> float | None:
+    """K² of D'Agostino and Pearson: squared z-scores of skewness (D'Agostino) and kurtosis (Anscombe and Glynn), added up.
+
+    Both are population moments, ``kurtosis`` is 3 for a normal distribution.  Null below 8 values, where the scores don't hold.
+    """
+    if n < 8 or skew is None or kurtosis is None:
+        return None
+    # Skewness: a Johnson SU curve with the variance and fourth moment that it has under normality.
+    scaled = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    fourth = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    width = math.sqrt(2 * (fourth - 1)) - 1
+    z_skew = math.asinh(scaled / math.sqrt(2 / (width - 1))) / math.sqrt(math.log(width) / 2)
+    # Kurtosis: the cube root of a chi-square-like variable with the third moment that it has under normality.
+    deviation = math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
+    standard = (kurtosis - 3 * (n - 1) / (n + 1)) / deviation
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third ** 2))
+    ratio = (1 - 2 / freedom) / (1 + standard * math.sqrt(2 / (freedom - 4)))
+    z_kurtosis = (1 - 2 / (9 * freedom) - math.cbrt(ratio)) / math.sqrt(2 / (9 * freedom))
+    return z_skew ** 2 + z_kurtosis ** 2

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from granary.operators import distributions as dist
 from granary.operators import features, reports, stats
 from granary.operators.distributions import grouped_box_stats
+from granary.operators.probability import chi2_sf
 from granary.operators.quality import numeric_columns
+from granary.operators.stats import as_float
 from granary.session import job_dir
 from granary.sources.tables import read_table, write_table
 
@@ -127,6 +129,26 @@ def churn_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(d[k] for k in names)], DIAGNOSTIC_SCHEMA)
 
 
+def churn_assumption_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the residuals of both models are normal, of equal variance and independent.
+
+    Normality is tested by the omnibus K², equal variance by regressing the squared residuals on the model's own
+    predictors (Breusch-Pagan), and independence by Durbin-Watson in case order, which has no p-value here.
+    """
+    a = _analysis(spark, data_dir)
+    out = []
+    for model, fit in a.fits():
+        residual = F.col(TARGET) - fit.fitted()
+        seen = stats.residual_statistics(a.rows, residual, "case_order")
+        out.append((model, "omnibus", stats.omnibus(seen["n"], seen["skew"], seen["kurtosis"]), 2))
+        terms = fit.terms[1:]
+        spread = stats.ols(a.rows.select(*terms, (residual * residual).alias("squared")), "squared", terms) if terms else None
+        out.append((model, "breusch_pagan", as_float(spread.n * spread.r2) if spread else None, len(terms)))
+        out.append((model, "durbin_watson", seen["dw_num"] / seen["sse"] if seen["sse"] else None, None))
+    rows = [(*r, round(chi2_sf(r[2], r[3]), 6) if r[3] and r[2] is not None else None) for r in out]
+    return spark.createDataFrame(rows, "model string, test string, statistic double, dof int, p_value double")
+
+
 def _round_half_up(x: float, digits: int) -> float:
     q = Decimal(1).scaleb(-digits)
     return float(Decimal(repr(float(x))).quantize(q, rounding=ROUND_HALF_UP))

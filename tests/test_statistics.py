@@ -220,3 +220,49 @@ def test_prepared_churn_table_matches_pandas(spark, request, which):
             np.testing.assert_allclose(a.to_numpy(float), b.to_numpy(float), rtol=1e-9, atol=1e-12, equal_nan=True)
         else:
             assert [None if pd.isna(v) else v for v in a] == [None if pd.isna(v) else v for v in b], c
+
+
+def _plain_omnibus(e):
+    """K² by the published steps, with numpy."""
+    n, z = len(e), (e - e.mean()) / e.std()
+    g, b = (z ** 3).mean(), (z ** 4).mean()
+    y = g * np.sqrt((n + 1) * (n + 3) / 6 / (n - 2))
+    beta = 3 * (n ** 2 + 27 * n - 70) * (n + 1) * (n + 3) / (n - 2) / (n + 5) / (n + 7) / (n + 9)
+    w2 = -1 + np.sqrt(2 * (beta - 1))
+    alpha = np.sqrt(2 / (w2 - 1))
+    first = np.log(y / alpha + np.sqrt((y / alpha) ** 2 + 1)) / np.sqrt(0.5 * np.log(w2))
+    x = (b - 3 * (n - 1) / (n + 1)) / np.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
+    s = 6 * (n ** 2 - 5 * n + 2) / ((n + 7) * (n + 9)) * np.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / s * (2 / s + np.sqrt(1 + 4 / s ** 2))
+    second = (1 - 2 / 9 / a - np.cbrt((1 - 2 / a) / (1 + x * np.sqrt(2 / (a - 4))))) / np.sqrt(2 / 9 / a)
+    return first ** 2 + second ** 2
+
+
+def test_omnibus_of_normal_values_is_chi_square():
+    rng = np.random.default_rng(4)
+    found = []
+    for _ in range(3000):
+        e = rng.normal(size=60)
+        z = (e - e.mean()) / e.std()
+        found.append(stats.omnibus(60, (z ** 3).mean(), (z ** 4).mean()))
+    # Of a chi-square variable with 2 degrees of freedom, half lie below 1.386 and a tenth above 4.605.
+    assert abs(np.mean(np.array(found) < 1.386) - 0.5) < 0.03 and abs(np.mean(np.array(found) > 4.605) - 0.1) < 0.03
+    assert stats.omnibus(7, 0.0, 3.0) is None
+
+
+def test_assumption_checks(spark, small, churn_rows):
+    got = {(r.model, r.test): r for r in churn.churn_assumption_checks(spark, small).collect()}
+    assert len(got) == 6
+    kept = [r.term for r in churn.churn_reduced_ols(spark, small).collect()][1:]
+    rows = churn_rows.sort_values("case_order")
+    for model, terms in (("full", churn.PREDICTORS), ("reduced", kept)):
+        x, y = np.column_stack([np.ones(len(rows)), rows[terms].to_numpy(float)]), rows[churn.TARGET].to_numpy(float)
+        e = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        s = e ** 2
+        left = s - x @ np.linalg.lstsq(x, s, rcond=None)[0]
+        want = {"omnibus": _plain_omnibus(e), "breusch_pagan": len(e) * (1 - left @ left / ((s - s.mean()) ** 2).sum()),
+                "durbin_watson": (np.diff(e) ** 2).sum() / s.sum()}
+        for test, value in want.items():
+            assert got[model, test].statistic == pytest.approx(value, rel=1e-6)
+        assert (got[model, "omnibus"].dof, got[model, "breusch_pagan"].dof, got[model, "durbin_watson"].dof) == (2, len(terms), None)
+        assert got[model, "breusch_pagan"].p_value == pytest.approx(probability.chi2_sf(want["breusch_pagan"], len(terms)), abs=1e-6)
