@@ -15,6 +15,7 @@ import json
 import math
 import os
 import uuid
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -150,19 +151,46 @@ def save_model(spark: SparkSession, fit: ridge.RidgeFit, path: str) -> str:
     return path
 
 
+def vocabulary_json(vocab: DataFrame, layout: str = "object") -> DataFrame:
+    """A vocabulary ``(airport, idx)`` as one JSON text ``value``.
+
+    Layout ``object`` is ``{"ABC": 0, ...}``; ``pairs`` is ``[["ABC", 1], ...]``, which counts from 1.
+    """
+    if layout == "object":
+        return vocab.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("airport", "idx")))).alias("value"))
+    quoted = F.regexp_replace(F.to_json(F.array("airport")), r"\]\z", ",")
+    pairs = F.collect_list(F.concat(quoted, (F.col("idx") + 1).cast("string"), F.lit("]")))
+    return vocab.agg(F.concat(F.lit("["), F.array_join(pairs, ","), F.lit("]")).alias("value"))
+
+
+def read_vocabulary(spark: SparkSession, *paths: str) -> DataFrame:
+    """The airports of stored vocabularies as ``(layout, airport, idx)``, counted from 0 in either layout.
+
+    The content tells the layout.  A missing file is an error, and so is one that holds neither.
+    """
+    text = F.col("value")
+    entries = F.map_entries(F.from_json(text, "map<string,int>"))
+    pairs = F.transform(F.from_json(text, "array<array<string>>"),
+                        lambda x: F.struct(x[0].alias("key"), (x[1].cast("int") - 1).alias("value")))
+    layout = F.regexp_extract(text, r"\A\s*([\[{])", 1)
+    found = F.when(layout == "{", entries).when(layout == "[", pairs)
+    checked = F.coalesce(found, F.raise_error(F.lit("not an airport vocabulary")).cast("array<struct<key:string,value:int>>"))
+    files = reduce(DataFrame.unionByName, [spark.read.text(path, wholetext=True) for path in paths])
+    return (files.select(F.when(layout == "{", "object").otherwise("pairs").alias("layout"), F.inline(checked))
+            .select("layout", F.col("key").alias("airport"), F.col("value").alias("idx")))
+
+
 def load_model(spark: SparkSession, path: str) -> ridge.RidgeFit:
     """Load a stored model; a missing or partial model is an error."""
     try:
         meta_rows = spark.read.text(os.path.join(path, "meta")).collect()
-        vocab_rows = spark.read.text(os.path.join(path, "vocabulary")).collect()
+        vocab = features.collect_vocab(read_vocabulary(spark, os.path.join(path, "vocabulary")))
         coef_rows = spark.read.parquet(os.path.join(path, "coefficients")).collect()
     except Exception as exc:
         raise FileNotFoundError(f"no complete delay model at {path}") from exc
-    if len(meta_rows) != 1 or len(vocab_rows) != 1:
+    if len(meta_rows) != 1:
         raise ValueError(f"partial delay model at {path}")
     meta = json.loads(meta_rows[0][0])
-    vocab_map = json.loads(vocab_rows[0][0])
-    vocab = [c for c, _ in sorted(vocab_map.items(), key=lambda kv: kv[1])]
     design = ridge.Design(vocab, len(NUMERICS), int(meta["degree"]), [float(s) for s in meta["scales"]])
     if len(vocab) != meta["vocab_size"] or len(coef_rows) != design.width or design.width != meta["columns"]:
         raise ValueError(f"partial delay model at {path}")
@@ -190,8 +218,7 @@ def destination_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "destination_vocabulary")
     path = write_table(vocab, os.path.join(out, "vocabulary_table"))
     stored = spark.read.parquet(path)
-    stored.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("airport", "idx")))).alias("value")) \
-        .write.text(os.path.join(out, "vocabulary"))
+    vocabulary_json(stored).write.text(os.path.join(out, "vocabulary"))
     return stored
 
 

@@ -1,4 +1,4 @@
-"""Streaming jobs over the request table: continuous scoring and outcome counts."""
+"""Streaming jobs: continuous scoring and outcome counts of requests, monthly delay counts of arriving flights."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from granary.operators import features
 from granary.plans import delay_model, serving
+from granary.plans.flights import IMPORTED_FLIGHTS_SQL
 from granary.session import job_dir
 from granary.sources.tables import table_path
-from granary.streaming import scoring
+from granary.streaming import flight_feed, scoring
 
 
 def delay_scoring_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -38,3 +39,19 @@ def request_reason_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
     scoring.count_reasons_stream(spark, table_path(data_dir, serving.REQUESTS), vocab, ledger,
                                  os.path.join(out, "checkpoint"))
     return scoring.reason_counts(spark, ledger)
+
+
+def flight_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delay counts of every airport, kept by a stream over the flight table."""
+    out = job_dir(spark, "flight_feed_stream")
+    counts = os.path.join(out, "counts")
+    flight_feed.count_flights_stream(spark, table_path(data_dir, "flights"), counts, os.path.join(out, "checkpoint"))
+    return flight_feed.current_counts(spark, counts)
+
+
+#: DuckDB SQL over the raw table that states what the stream has counted in the end.
+FLIGHT_FEED_SQL = f"""
+SELECT ORG_AIRPORT AS origin, YEAR AS year, MONTH AS month, CAST(count(*) AS BIGINT) AS flights, avg(DEPARTURE_DELAY) AS mean_delay,
+       CAST(count(*) FILTER (WHERE DEPARTURE_DELAY < 60) AS BIGINT) AS trainable
+FROM (SELECT DISTINCT * FROM ({IMPORTED_FLIGHTS_SQL}) WHERE DEPARTURE_DELAY IS NOT NULL AND SCHEDULED_DEPARTURE IS NOT NULL)
+GROUP BY ALL"""

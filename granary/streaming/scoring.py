@@ -49,8 +49,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
 
 
-def stream_source(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Streaming read of Parquet requests from a landing folder or one file.
+def stream_source(spark: SparkSession, path: str, max_files: int | None = None,
+                  schema: StructType = REQUEST_SCHEMA) -> DataFrame:
+    """Streaming read of Parquet rows, by default requests, from a landing folder or one file.
 
     A folder is watched for new files, read in file order.  A single file is
     addressed through a glob that matches only it, as the file source
@@ -58,7 +59,7 @@ def stream_source(spark: SparkSession, path: str, max_files: int | None = None)
     """
     if _exists(spark, path) and not _is_dir(spark, path):
         path = path[:-1] + f"[{path[-1]}]"
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -67,15 +68,14 @@ def stream_source(spark: SparkSession, path: str, max_files: int | None = None)
 def new_since_earlier_batches(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Rows of ``batch`` whose request_id no earlier batch wrote to ``table``.
 
-    ``batch`` must carry ``received_date``; only the partitions of its dates
-    are read.
+    ``batch`` must carry ``received_date``.  Only the folders of its dates are
+    listed and read, so a batch costs no more after years than after days.
     """
-    if not _exists(spark, table):
+    dates = [r[0] for r in batch.select("received_date").distinct().collect() if r[0] is not None]
+    folders = [folder for d in dates if _exists(spark, folder := os.path.join(table, f"received_date={d}"))]
+    if not folders:
         return batch
-    dates = [r[0] for r in batch.select("received_date").distinct().collect()]
-    if not dates:
-        return batch
-    earlier = (spark.read.parquet(table).where(F.col("received_date").isin(dates) & (F.col("batch_id") < batch_id))
+    earlier = (spark.read.option("basePath", table).parquet(*folders).where(F.col("batch_id") < batch_id)
                .select("received_date", "request_id"))
     return batch.join(earlier, ["received_date", "request_id"], "left_anti")
 

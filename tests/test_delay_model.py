@@ -249,3 +249,19 @@ def test_several_years_in_a_pair_fail_even_on_days_without_training_rows(spark,
     spark.createDataFrame(rows, flights.RAW_SCHEMA).write.parquet(str(tmp_path / "flights.parquet"))
     with pytest.raises(Exception, match="several years"):
         delay_model.per_origin_delay_models(spark, str(tmp_path), min_train=5, min_test=2)
+
+
+def test_vocabulary_layouts(spark, tmp_path):
+    codes = ["ABC", "NA", " x", 'a"b', "é", "\\", ""]
+    vocab = spark.createDataFrame([(c, k) for k, c in enumerate(codes)], "airport string, idx int")
+    paths = [str(tmp_path / layout) for layout in ("object", "pairs")]
+    for path, layout in zip(paths, ("object", "pairs")):
+        delay_model.vocabulary_json(vocab, layout).write.text(path)
+    (tmp_path / "own.json").write_text('\n [ ["B", 2],\n["A",1] ]\n')
+    read = lambda *p: sorted(map(tuple, delay_model.read_vocabulary(spark, *p).collect()))
+    assert read(*paths) == sorted((layout, c, k) for layout in ("object", "pairs") for k, c in enumerate(codes))
+    assert read(str(tmp_path / "own.json")) == [("pairs", "A", 0), ("pairs", "B", 1)]
+    (tmp_path / "bad.json").write_text("{]")
+    for path in ("bad.json", "none.json"):
+        with pytest.raises(Exception, match="vocabulary|PATH_NOT_FOUND"):
+            read(str(tmp_path / path))
