@@ -22,7 +22,7 @@ from granary.sources.tables import read_table
 WINDOW = 10
 #: Bytes of benchmark text that are shipped to the tasks at once.  A larger
 #: benchmark is looked up in as many passes as it needs.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 #: ASCII letters in lower case, digits and all bytes beyond ASCII make words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
               for b in range(256))
@@ -42,14 +42,20 @@ class Benchmark:
     def __init__(self, texts: list[bytes], window: int = WINDOW):
         self.window = window
         self.words = _Vocabulary()
-        items = [[self.words.setdefault(w, len(self.words) + 1) for w in t.translate(_FOLD).split()] for t in texts]
-        rows = [(k, j, min(window, len(item)), item[j:j + window])
-                for k, item in enumerate(items) if item for j in range(max(1, len(item) - window + 1))]
-        self.item, self.start, self.length = (np.array([r[c] for r in rows], np.int64) for c in range(3))
-        self.shortest = int(self.length.min()) if rows else 0
-        self.suffixes = np.zeros((len(rows), window), np.int64)
-        for row, (_, _, n, words) in zip(self.suffixes, rows):
-            row[:n] = words
+        items = [np.fromiter((self.words.setdefault(w, len(self.words) + 1) for w in t.translate(_FOLD).split()), np.int32)
+                 for t in texts]
+        sizes = np.fromiter(map(len, items), np.int64, len(items))
+        # Every item has a suffix for each window, a short one for all its words.
+        suffixes = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+        self.item = np.repeat(np.arange(len(items), dtype=np.int32), suffixes)
+        self.start = (np.arange(suffixes.sum()) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)).astype(np.int32)
+        self.length = np.minimum(window, sizes)[self.item].astype(np.int32)
+        self.shortest = int(self.length.min()) if len(self.item) else 0
+        joined = np.concatenate([*items, np.zeros(window, np.int32)])
+        places = (np.cumsum(sizes) - sizes)[self.item] + self.start
+        self.suffixes = np.zeros((len(places), window), np.int32)
+        for k in range(window):
+            self.suffixes[:, k] = np.where(k < self.length, joined[places + k], 0)
         #: Several word numbers share one integer key, which keeps their order.
         self.bits = max(1, len(self.words).bit_length())
         self.per_key = 62 // self.bits
@@ -59,7 +65,7 @@ class Benchmark:
         """Word columns packed into as few sortable keys as possible."""
         out = []
         for first in range(0, self.window, self.per_key):
-            key = np.zeros_like(columns[0])
+            key = np.zeros(len(columns[0]), np.int64)
             for column in columns[first:first + self.per_key]:
                 key = key << self.bits | column
             out.append(key)
@@ -128,8 +134,6 @@ class Benchmark:
         return sizes.tolist(), out
 
 
-
-
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
                    text: str = "text", window: int = WINDOW, keep: list[str] | None = None,
                    block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Longest code in bits; a decoding table has two to this power entries.
+#: Longest code in bits unless there are more symbols; a decoding table has two to this power entries.
 LIMIT = 16
 #: Ids between the bit offsets that a block records.  Decoding runs from all of them at once.
 STRIDE = 256
@@ -43,6 +43,11 @@ def code_lengths(counts: np.ndarray, limit: int = LIMIT) -> np.ndarray:
     return lengths
 
 
+def limit_for(symbols: int) -> int:
+    """The longest code that so many symbols need: a bit more than plain numbering, or ``LIMIT``."""
+    return max(LIMIT, (symbols - 1).bit_length() + 1 if symbols > 1 << LIMIT else 0)
+
+
 def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     """Codes in order of length, then of symbol."""
     codes = np.zeros(len(lengths), np.uint64)
@@ -74,12 +79,13 @@ def encode(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[byt
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every run of ``LIMIT`` bits: the symbol whose code it begins with, and that code's length."""
+    """For every run of as many bits as the longest code has: the symbol whose code it begins with, and that code's length."""
+    limit = max(LIMIT, int(lengths.max(initial=0)))
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    repeats = 1 << (LIMIT - lengths[order])
-    symbols = np.zeros(1 << LIMIT, np.uint32)
-    sizes = np.ones(1 << LIMIT, np.int64)
+    repeats = 1 << (limit - lengths[order])
+    symbols = np.zeros(1 << limit, np.uint32)
+    sizes = np.ones(1 << limit, np.int64)
     filled = int(repeats.sum())
     symbols[:filled], sizes[:filled] = np.repeat(order, repeats), np.repeat(lengths[order], repeats)
     return symbols, sizes
@@ -88,12 +94,13 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def decode(data: bytes, offsets: np.ndarray, count: int, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The ``count`` ids of a block; all strides between recorded offsets advance together."""
     symbols, sizes = table
-    raw = np.frombuffer(data + bytes(4), np.uint8).astype(np.uint32)
-    window = raw[:-3] << 16 | raw[1:-2] << 8 | raw[2:-1]
+    limit = len(symbols).bit_length() - 1
+    raw = np.frombuffer(data + bytes(5), np.uint8).astype(np.uint32)
+    window = raw[:-4] << 24 | raw[1:-3] << 16 | raw[2:-2] << 8 | raw[3:-1]
     at, last = offsets.astype(np.int64), len(window) - 1
     out = np.empty((STRIDE, len(at)), np.uint32)
     for row in out:
-        found = window[np.minimum(at >> 3, last)] >> (8 - (at & 7)).astype(np.uint32) & 0xFFFF
+        found = window[np.minimum(at >> 3, last)] >> (32 - limit - (at & 7)).astype(np.uint32) & np.uint32(len(symbols) - 1)
         row[:] = symbols[found]
         at += sizes[found]
     return out.T.reshape(-1)[:count]

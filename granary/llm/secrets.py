@@ -21,8 +21,8 @@ from granary.sources.tables import read_table
 _ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{32,}+=*+"
-                  r"(?![A-Za-z0-9+/_=-])")
+#: Candidates for keys.  A match can only begin where a run of such characters does, so each character is read once.
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+=*+(?![A-Za-z0-9+/_=-])")
 _USER = re.compile(r"""(?ai:\b(?:user(?:name)?|login|account|client_?id))["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]{3,}""")
 _ENDPOINT = re.compile(r"""(?ai:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+)""")
 
@@ -33,10 +33,8 @@ KINDS = (*BASE_KINDS, "key", "user", "endpoint")
 SCOPE = 200
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
-#: Characters from which on a run is likely to have all sorts of characters by chance, as paths and joined words do.
-LONG_RUN = 89
-#: A stretch of so many random characters changes its sort of character 20 times on average, one of words about 6 times.
-STRETCH, CHANGES = 32, 16
+#: A stretch of so many random characters changes its sort of character 19 times on average, one of words about 6 times.
+STRETCH, CHANGES = 32, 11
 _SORTS = str.maketrans({chr(c): "0" if c < 58 else "A" if c < 91 else "a" for c in (*range(48, 58), *range(65, 91), *range(97, 123))})
 
 Span = tuple[int, int]
@@ -57,8 +55,10 @@ class _Intervals:
 
 
 def _random(run: str) -> bool:
-    """Whether a long run has a stretch in which digits, capitals and small letters alternate as in a key."""
+    """Whether a run has all sorts of characters, and a stretch in which they alternate as in a key."""
     sorts = run.translate(_SORTS)
+    if not {"0", "A", "a"}.issubset(sorts):
+        return False
     changes = list(accumulate((a != b and a.isalnum() and b.isalnum() for a, b in zip(sorts, sorts[1:])), initial=0))
     return any(b - a >= CHANGES for a, b in zip(changes, changes[STRETCH - 1:]))
 
@@ -98,9 +98,8 @@ def _link(text: str, found: dict[str, list[Span]], users: list[Span], scope: int
 
     identifiers = _Intervals(found["access"] + users)
     plain = _Intervals(found["assign"] + found["hex"])
-    found["key"] = [m.span() for m in _KEY.finditer(text)
-                    if identifiers.meet(*around(m.span())) and not plain.meet(m.start() + 1, m.end() - 1)
-                    and (m.end() - m.start() < LONG_RUN or _random(m.group()))]
+    found["key"] = [m.span() for m in _RUN.finditer(text)
+                    if identifiers.meet(*around(m.span())) and not plain.meet(m.start() + 1, m.end() - 1) and _random(m.group())]
     secrets = _Intervals(found["assign"] + found["hex"] + found["key"])
     found["user"] = [u for u in users if secrets.meet(*around(u))]
     if "://" in text:

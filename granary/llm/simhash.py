@@ -123,8 +123,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     first = texts.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key", "n")).alias("first"))
     chosen = stored(first.select(F.col("first.row_key").alias("row_key"), F.col("first.n").alias("n")), "chosen")
     rows = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
-    # The chosen keys grow with the corpus, so they are never broadcast; hashing them spares a sort of whole documents.
-    kept = rows.join(chosen.where("n = 1").hint("shuffle_hash"), "row_key", "left_semi")
+    # The chosen keys grow with the corpus, so they are never broadcast.
+    kept = rows.join(chosen.where("n = 1").hint("merge"), "row_key", "left_semi")
     repeated = chosen.where("n > 1")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))

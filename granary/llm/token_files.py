@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
 from granary.llm import batches, huffman
 from granary.llm.storage import discard
@@ -29,8 +30,8 @@ from granary.sources.tables import read_table
 BLOCK_IDS = 1 << 20
 
 
-def _ids(row_ids: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint16) for x in row_ids.to_pylist()]
+def _ids(row_ids: pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in row_ids.to_pylist()]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -39,19 +40,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
 
     Each document ends with ``end_id``; null and empty texts have no other id.
     Null keys come first, and rows with equal keys are ordered by their ids.  An empty table gives an
-    empty corpus.  The tokenizer's ids must be below 65,536.  Texts are encoded
+    empty corpus.  Texts are encoded
     once: the ids are kept in the shared folder until the code, which needs the
     counts of all ids, is known.
     """
     spark = docs.sparkSession
+    size = max([end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()]) + 1
+    kind = np.uint16 if size <= 1 << 16 else np.uint32
 
     def encoded(rows: pa.RecordBatch) -> list:
         ids, sizes = encoder(tokenizer).encode(batches.texts(rows, text))
         ids = np.insert(ids, np.cumsum(sizes), np.uint32(end_id))
-        if len(ids) and int(ids.max()) >= 1 << 16:
-            raise ValueError("ids of more than 16 bits")
         ends = np.cumsum(sizes + 1)
-        data = ids.astype(np.uint16)
+        data = ids.astype(kind)
         return [[data[a:b].tobytes() for a, b in zip(ends - sizes - 1, ends)]]
 
     kept = job_dir(spark, "token-ids")
@@ -61,19 +62,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     plain = spark.read.schema(plain.schema).parquet(kept)
 
     def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
+        total = np.zeros(size, np.int64)
         for part in parts:
-            for ids in _ids(part.column(0)):
-                total += np.bincount(ids, minlength=1 << 16) if len(ids) > 5000 else 0
+            for ids in _ids(part.column(0), kind):
+                total += np.bincount(ids, minlength=size) if len(ids) > 5000 else 0
                 if len(ids) <= 5000:
                     np.add.at(total, ids, 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
-    counts = np.zeros(1 << 16, np.int64)
+    counts = np.zeros(size, np.int64)
     for row in plain.select("ids").mapInArrow(counted, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         counts[row[0]] = row[1]
-    lengths = huffman.code_lengths(counts)
+    lengths = huffman.code_lengths(counts, huffman.limit_for(size))
     used = np.flatnonzero(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id int, bits int").coalesce(1).write.parquet(
         f"{path}/code")
@@ -98,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
             return pa.RecordBatch.from_arrays(row, names=blocks.names)
 
         for rows in parts:
-            for key_value, ids in zip(rows.column(0).to_pylist(), _ids(rows.column(1))):
+            for key_value, ids in zip(rows.column(0).to_pylist(), _ids(rows.column(1), kind)):
                 keys.append(key_value)
                 held.append(ids)
                 waiting += len(ids)
@@ -117,8 +118,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """One row per stored document: its key, the number of ids before it in the corpus (``start``),
     their number and the ids themselves as unsigned 32-bit little-endian integers."""
-    lengths = np.zeros(1 << 16, np.int64)
-    for row in spark.read.parquet(f"{path}/code").collect():
+    code = spark.read.parquet(f"{path}/code").collect()
+    lengths = np.zeros(max((row.id for row in code), default=0) + 1, np.int64)
+    for row in code:
         lengths[row.id] = row.bits
     table = huffman.decoding_table(lengths)
     blocks = spark.read.parquet(f"{path}/blocks")

@@ -9,8 +9,10 @@ of its parts.  Texts in which such a cut isn't certain are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -22,6 +24,8 @@ from granary.llm.memory import remembered
 _TAIL = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\\[-`{-~]+)")
 #: White space to Python, but not to the splitting patterns.
 _CONTROLS = re.compile("[\x1c-\x1f]")
+#: Longer words aren't remembered: texts that have one are encoded whole.
+LONG = 128
 #: What is known of a word: it starts a text, white space stands at its start
 #: or its end, or it can't be cut from its neighbours.
 FIRST, OPEN, CLOSE, WHOLE = 1, 2, 4, 8
@@ -70,19 +74,70 @@ class _Lists:
         return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())], lengths
 
 
+class _Memory:
+    """The ids of words, up to a number of characters.  When room is made, the words used most often stay."""
+
+    #: What a word takes up besides its characters, in characters.
+    ENTRY = 40
+
+    def __init__(self, characters: int):
+        self.limit = characters
+        self._start([], _Lists(), np.zeros(0, np.int64))
+
+    def _start(self, words: list[str], lists: _Lists, uses: np.ndarray) -> None:
+        self.slots, self.lists, self.uses = _Slots(zip(words, range(len(words)))), lists, uses
+        self.held = sum(map(len, words)) + self.ENTRY * len(words)
+
+    def numbers(self, words: Iterable[str]) -> np.ndarray:
+        """The number of each word; a new one gets the next."""
+        found = np.fromiter(map(self.slots.__getitem__, words), np.int64)
+        uses = np.bincount(found, minlength=len(self.slots))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+        return found
+
+    def new(self) -> list[str]:
+        """The words that have a number but no ids yet, oldest first."""
+        newest = reversed(self.slots)
+        return [next(newest) for _ in range(len(self.slots) - self.lists.count)][::-1]
+
+    def learn(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.lists.extend(ids, lengths)
+        self.held += sum(map(len, words)) + self.ENTRY * len(words)
+
+    def make_room(self) -> np.ndarray | None:
+        """If too much is held, keep the more used half and tell which words stay, without those seen only once."""
+        if self.held <= self.limit:
+            return None
+        kept = np.argsort(-self.uses, kind="stable")[:len(self.uses) // 2]
+        kept = np.sort(kept[self.uses[kept] > 1])
+        words, lists = list(self.slots), _Lists()
+        lists.extend(*self.lists.take(kept))
+        self._start([words[k] for k in kept.tolist()], lists, self.uses[kept] // 2)
+        return kept
+
+
 class Encoder:
     """Encodes batches of texts to ids as ``encode(text, add_special_tokens=False)`` does."""
 
-    #: Distinct words, and distinct parts of words, remembered before either memory is emptied.
-    WORDS, PARTS = 700_000, 800_000
+    #: Characters of distinct words, and of distinct parts of words, that are remembered.
+    CHARACTERS = 36_000_000
+    #: Plain words that go through the library as one text.
+    JOINED = 2048
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.lower = '"Lowercase"' in definition  # then ASCII letters may be folded beforehand
-        self.words, self.word_ids, self.kinds = _Slots(), _Lists(), np.empty(0, np.uint8)
-        self.parts, self.part_ids = _Slots(), _Lists()
+        self.words, self.parts = _Memory(self.CHARACTERS), _Memory(self.CHARACTERS)
+        self.kinds = np.empty(0, np.uint8)
+        # Tokens that end a word, or else those that begin one with its blank, tell joined words apart.
+        self.suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.edges = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        for token, number in vocabulary.items():
+            self.edges[number] = token.endswith(self.suffix) if self.suffix else token.startswith("\u0120")
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The library's results are many times larger than the ids, so few are held at once.
@@ -93,10 +148,28 @@ class Encoder:
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths[-1].sum())))
         return np.concatenate(ids), np.concatenate(lengths)
 
+    def _parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts.  Those of a blank and letters are joined, which costs the library far less than a call for each."""
+        letters = np.fromiter((p[:1] == " " and p[1:].isalpha() for p in parts), bool, len(parts))
+        joined, alone = np.flatnonzero(letters), np.flatnonzero(~letters)
+        out = _Lists()
+        for k in range(0, len(joined), self.JOINED):
+            group = [parts[j] for j in joined[k:k + self.JOINED].tolist()]
+            ids, _ = self._plain(["".join(group)])
+            edges = np.flatnonzero(self.edges[ids])
+            if len(edges) != len(group):
+                out.extend(*self._plain(group))
+            else:
+                out.extend(ids, np.diff(edges, prepend=-1) if self.suffix else np.diff(edges, append=len(ids)))
+        out.extend(*self._plain([parts[j] for j in alone.tolist()]))
+        return out.take(np.argsort(np.concatenate([joined, alone])))
+
     def _cut(self, word: str) -> list[str]:
         """Parts of a word between which every splitting pattern cuts: letters, punctuation, a line break."""
         if self.lower and word.isascii():
             word = word.lower()
+        if word[1:].isalpha():
+            return [word]
         if found := _TAIL.fullmatch(word):
             return [*found.groups()]
         if "\n" not in word:
@@ -111,6 +184,8 @@ class Encoder:
 
     @staticmethod
     def _kind(word: str) -> int:
+        if word and word.isprintable():  # neither white space nor a zero character
+            return 0
         first = word[:1] == "\0"
         blank = len(word) == first
         return (FIRST * first | OPEN * (blank or word[first].isspace()) | CLOSE * ((blank and not first) or word[-1].isspace())
@@ -118,29 +193,31 @@ class Encoder:
 
     def _learn(self) -> None:
         """Encode the words that have a number but no ids yet."""
-        words = _last(self.words, len(self.words) - self.word_ids.count)
+        words = self.words.new()
         if not words:
             return
         self.kinds = np.concatenate([self.kinds, np.fromiter(map(self._kind, words), np.uint8, len(words))])
         cut = [self._cut(w[1:] if w[:1] == "\0" else " " + w) for w in words]
-        slots = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(cut)), np.int64)
-        if new := _last(self.parts, len(self.parts) - self.part_ids.count):
-            self.part_ids.extend(*self._plain(new))
-        ids, lengths = self.part_ids.take(slots)
+        slots = self.parts.numbers(chain.from_iterable(cut))
+        if new := self.parts.new():
+            self.parts.learn(new, *self._parts(new))
+        ids, lengths = self.parts.lists.take(slots)
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
-        self.word_ids.extend(ids, np.add.reduceat(lengths, np.cumsum(counts) - counts))
+        self.words.learn(words, ids, np.add.reduceat(lengths, np.cumsum(counts) - counts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and the number of ids of each text."""
         if not texts:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
-        if len(self.words) > self.WORDS:
-            self.words, self.word_ids, self.kinds = _Slots(), _Lists(), np.empty(0, np.uint8)
-        if len(self.parts) > self.PARTS:
-            self.parts, self.part_ids = _Slots(), _Lists()
+        if (kept := self.words.make_room()) is not None:
+            self.kinds = self.kinds[kept]
+        self.parts.make_room()
         # A zero character marks the start of a text; a text that holds one is encoded whole.
         words = ("\0" + " \0".join(["" if "\0" in t else t for t in texts])).split(" ")
-        slots = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        if max(map(len, words)) > LONG:
+            # A control character stands for a long word: such texts are encoded whole.
+            words = [w if len(w) <= LONG else "\0\x1c" if w[0] == "\0" else "\x1c" for w in words]
+        slots = self.words.numbers(words)
         del words
         self._learn()
         kinds = self.kinds[slots]
@@ -149,7 +226,7 @@ class Encoder:
         joined = np.append((kinds[:-1] & CLOSE > 0) & (kinds[1:] & (OPEN | FIRST) == OPEN), False)
         whole = np.flatnonzero(np.add.reduceat(joined | (kinds & WHOLE > 0), starts, dtype=np.int64))
         whole = sorted({*whole.tolist(), *(k for k, t in enumerate(texts) if "\0" in t)})
-        ids, lengths = self.word_ids.take(slots)
+        ids, lengths = self.words.lists.take(slots)
         sizes = np.add.reduceat(lengths, starts)
         if not whole:
             return ids, sizes
@@ -160,12 +237,6 @@ class Encoder:
         return np.concatenate(pieces), sizes
 
 
-def _last(slots: dict, count: int) -> list[str]:
-    """The newest keys, oldest first."""
-    newest = reversed(slots)
-    return [next(newest) for _ in range(count)][::-1]
-
-
 def encoder(definition: str) -> Encoder:
     """The worker's encoder for a tokenizer; what it has learnt serves later tasks too."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

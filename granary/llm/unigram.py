@@ -47,6 +47,8 @@ class Counter:
 
     #: Distinct words remembered before the memory is emptied.
     REMEMBERED = 1_000_000
+    #: Longer words are counted anew each time.
+    LONG = 128
 
     def __init__(self, vocabulary: tuple[tuple[str, float], ...]):
         import ahocorasick
@@ -119,9 +121,14 @@ class Counter:
         if text[0] in (" ", BLANK):
             del words[0]
         known = self.known
-        for word in set(words).difference(known):
+        new = set(words).difference(known)
+        for word in new:
             known[word] = self.word(BLANK + word)
-        return sum(map(known.__getitem__, words))
+        total = sum(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > self.LONG:  # rarely met again, and what is remembered must stay small
+                del known[word]
+        return total
 
 
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str = "text",

@@ -113,6 +113,30 @@ def test_bits_round_trip():
         assert (huffman.decode(bits, offsets, size, huffman.decoding_table(lengths)) == ids).all()
 
 
+def test_many_symbols():
+    rng = np.random.default_rng(1)
+    ids = np.append(np.arange(70_000), np.minimum(rng.zipf(1.3, 50_000), 69_999))
+    lengths = huffman.code_lengths(np.bincount(ids), huffman.limit_for(70_000))
+    assert 16 < lengths.max() <= 18
+    bits, offsets = huffman.encode(ids, huffman.canonical_codes(lengths), lengths)
+    assert (huffman.decode(bits, offsets, len(ids), huffman.decoding_table(lengths)) == ids).all()
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_little_memory_gives_the_same_ids(monkeypatch, name):
+    monkeypatch.setattr(Encoder, "CHARACTERS", 2000)
+    encoder = Encoder(read_tokenizer(name))
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeinrst") for _ in range(rng.randint(1, 9))) for _ in range(2000)]
+    for k in range(12):
+        texts = [" ".join(words[min(int(rng.paretovariate(0.4)), 1999)] + rng.choice(["", "", ",", ".\nThe", "é"])
+                          for _ in range(200)) for _ in range(3)] + ["漢字" * 90, "x" * 200 + " and " + words[k]]
+        ids, sizes = encoder.encode(texts)
+        for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+            assert got.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert not any(len(w) > 130 for w in encoder.words.slots)
+
+
 def test_token_files(spark):
     definition = read_tokenizer("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(definition)
