@@ -64,10 +64,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for part in parts:
-            for ids in _ids(part.column(0), kind):
-                total += np.bincount(ids, minlength=size) if len(ids) > 5000 else 0
-                if len(ids) <= 5000:
-                    np.add.at(total, ids, 1)
+            total += np.bincount(np.frombuffer(b"".join(part.column(0).to_pylist()), kind), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
