@@ -33,6 +33,10 @@ LENGTH = 400
 SPREAD = 128
 #: Strings of a text that are sampled at once.
 PART = 1 << 22
+#: Strings that a task hands on at once.
+STRINGS = 1 << 18
+#: Tasks among which the samples of one very frequent stretch are spread.
+SHARES = 8
 _PLACE = np.uint64((1 << 28) - 1)  # bits for the position within a part
 
 
@@ -102,11 +106,23 @@ def _sampled(texts: DataFrame, length: int, spread: int) -> DataFrame:
     return texts.select("key", "text").mapInArrow(run, "key long, first int, last int, core long, stretch long")
 
 
+def _frequent(found: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The samples whose stretch is one of ``stretches``; those of a very frequent one are spread over several tasks."""
+    share = F.pmod(F.xxhash64("key", "first"), F.lit(SHARES)).alias("share")
+    shares = stretches.select("stretch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"))
+    return found.select("key", "first", "last", "stretch", share).join(shares, ["stretch", "share"]).select("key", "first", "last")
+
+
 def _strings(rows: DataFrame, length: int) -> DataFrame:
     """One row per string of full length in the given stretches of each text."""
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest as digest
 
+        def strings(out: list[list]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.bool_()),
+                 pa.array(np.array(out[3], np.uint64).view(np.int64))], names=["key", "place", "open", "string"])
+
         for part in parts:
             for batch in batches.chunks(part, "text", 1 << 20):
                 out: list[list] = [[], [], [], []]
@@ -119,9 +135,10 @@ def _strings(rows: DataFrame, length: int) -> DataFrame:
                         out[1] += places
                         out[2] += [s["open"]] * len(places)
                         out[3] += [digest(data[p:p + length]) for p in places]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.bool_()),
-                     pa.array(np.array(out[3], np.uint64).view(np.int64))], names=["key", "place", "open", "string"])
+                        if len(out[0]) > STRINGS:
+                            yield strings(out)
+                            out = [[], [], [], []]
+                yield strings(out)
 
     return rows.mapInArrow(run, "key long, place int, open boolean, string long")
 
@@ -157,8 +174,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
 
     spans = (found.where("whole").select("key", "first", "last")
-             .union(found.where("not whole").join(edges.where("n > 1").select("stretch"), "stretch")
-                    .select("key", "first", "last"))
+             .union(_frequent(found.where("not whole"), edges.where("n > 1")))
              .union(strings.where("open").join(twice, "string").select("key", "place", "place")))
     per_text = spans.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
