@@ -121,7 +121,7 @@ class Encoder:
     """Encodes batches of texts to ids as ``encode(text, add_special_tokens=False)`` does."""
 
     #: Characters of distinct words, and of distinct parts of words, that are remembered.
-    CHARACTERS = 48_000_000
+    CHARACTERS = 40_000_000
     #: Plain words that go through the library as one text.
     JOINED = 2048
 
