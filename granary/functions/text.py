@@ -85,15 +85,17 @@ def yes_no_boolean(c: Column) -> Column:
 
 
 def currency_label(c: Column) -> Column:
-    """Dollar text with thousands separators and no cents, rounded half up."""
-    return F.when(c.isNotNull(), F.concat(F.lit("$"), F.format_number(F.round(c, 0), 0)))
+    """Dollar text with thousands separators and no cents, rounded half up; a minus sign stands first."""
+    dollars = F.round(c, 0)
+    return F.when(c.isNotNull(), F.concat(F.when(dollars < 0, "-$").otherwise("$"), F.format_number(F.abs(dollars), 0)))
 
 
 def percent_label(c: Column, digits: int = 1) -> Column:
-    """A share as percent text, for example ``36.7%``."""
-    return F.when(c.isNotNull(), F.concat(F.format_number(c * 100, digits), F.lit("%")))
+    """A share as percent text, for example ``36.7%``, rounded half up."""
+    return F.when(c.isNotNull(), F.concat(F.format_number(F.round(c * 100, digits), digits), F.lit("%")))
 
 
 def zip_label(c: Column) -> Column:
-    """Five-digit postcode text, zero padded."""
-    return F.lpad(c.cast("string"), 5, "0")
+    """Postcode text with leading zeros up to five digits; longer codes stay whole."""
+    code = c.cast("string")
+    return F.lpad(code, F.greatest(F.length(code), F.lit(5)), F.lit("0"))

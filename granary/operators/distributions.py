@@ -8,7 +8,10 @@ depends on the bin or grid count, never on the row count.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +53,10 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 
 def automatic_bins(df: DataFrame, col: str) -> int:
     """Bins for a histogram: the finer of Sturges' rule (row count) and Freedman and Diaconis' (quartile range)."""
-    q = quantiles(df, [col], [0.25, 0.75])[col]
+    return _bins_for(quantiles(df, [col], [0.25, 0.75])[col])
+
+
+def _bins_for(q: dict) -> int:
     if not q["n"] or q["min"] == q["max"]:
         return 1
     span, spread = q["max"] - q["min"], q[0.75] - q[0.25]
@@ -58,6 +64,33 @@ def automatic_bins(df: DataFrame, col: str) -> int:
     return max(by_count, math.ceil(span * q["n"] ** (1 / 3) / (2 * spread))) if spread else by_count
 
 
+def automatic_histograms(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The filled bins of each column's histogram, with as many bins as its row count and quartile range call for.
+
+    Null and NaN are left out.  All columns are counted in one pass, and the bins of a constant column are one, of width 1.
+    """
+    value = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in cols}
+    df = df.select(*[v.alias(c) for c, v in value.items()])
+    found = quantiles(df, cols, [0.25, 0.75])
+    offers, scales = [], []
+    for c in cols:
+        q = found[c]
+        if not q["n"]:
+            continue
+        low, span, bins = q["min"], q["max"] - q["min"], _bins_for(q)
+        place = F.floor(F.lit(bins) * (F.col(f"`{c}`") - F.lit(low)) / F.lit(span)) + 1 if span else F.lit(1)
+        place = F.when(F.col(f"`{c}`").isNotNull(), F.least(place, F.lit(bins)).cast("bigint"))
+        offers.append(F.struct(F.lit(c).alias("column_name"), place.alias("bin")))
+        scales.append((c, bins, low if span else low - 0.5, span or 1.0))
+    scale = df.sparkSession.createDataFrame(scales, "column_name string, bins bigint, low double, span double")
+    if not offers:
+        return scale.selectExpr("column_name", "bins", "bins AS bin", "low AS lower", "low AS upper", "bins AS count")
+    counts = df.select(F.inline(F.array(*offers))).where("bin IS NOT NULL").groupBy("column_name", "bin").count()
+    edge = lambda k: F.col("low") + F.col("span") * k / F.col("bins")
+    return counts.join(F.broadcast(scale), "column_name").select(
+        "column_name", "bins", "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"), "count")
+
+
 def grouped_box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Box data of ``col`` for each value of ``by`` (``grp``), null included.
 
@@ -114,9 +147,8 @@ def gaussian_kde(df: DataFrame, value: str, group: str | None, points: int = 200
 
     Bandwidth is Scott's rule, ``sd * n^(-1/5)``; the grid runs from the
     group's min to max in ``points`` steps.  Repeated values are first
-    collapsed to (value, count), then every distinct value adds its kernel
-    at each grid point through a generator and a partial aggregate, so a
-    task's contribution is summed before the shuffle.  Groups with fewer
+    collapsed to (value, count); then every task adds up the kernels of its
+    values at each grid point and hands on one row of sums per group.  Groups with fewer
     than two values or zero deviation give no rows.
     """
     v = F.col(f"`{value}`").cast("double")
@@ -138,23 +170,25 @@ def gaussian_kde(df: DataFrame, value: str, group: str | None, points: int = 200
         return spark.createDataFrame([], schema)
     counted = labelled.where(F.col("grp").isin(list(params))).groupBy("grp", "v").agg(F.count(F.lit(1)).alias("c"))
 
-    def per_group(idx):
-        expr = None
-        for g, p in params.items():
-            expr = F.when(F.col("grp") == g, F.lit(float(p[idx]))) if expr is None else expr.when(
-                F.col("grp") == g, F.lit(float(p[idx])))
-        return expr
-
-    n, h, lo, hi = per_group(0), per_group(1), per_group(2), per_group(3)
-    step = (hi - lo) / F.lit(points - 1)
-    grid = counted.select("grp", "v", "c", n.alias("n"), h.alias("h"), lo.alias("lo"), step.alias("step"),
-                          F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-    x = F.col("lo") + (F.col("point") - 1) * F.col("step")
-    kern = F.col("c") * F.exp(-F.pow(x - F.col("v"), 2) / (2 * F.col("h") * F.col("h")))
-    return (grid.groupBy("grp", "point").agg(
-        F.first(x).alias("x"),
-        (F.sum(kern) / F.first(F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
-        .select("grp", F.col("point").cast("int"), "x", "density"))
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {g: np.zeros(points) for g in params}
+        for batch in batches:
+            groups, values, counts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("grp", "v", "c"))
+            for g in set(groups.tolist()):
+                _, h, lo, hi = params[g]
+                own = groups == g
+                distance = (np.linspace(lo, hi, points)[:, None] - values[own]) / h
+                sums[g] += np.exp(-distance ** 2 / 2) @ counts[own]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))],
+                                         names=["grp", "sums"])
+
+    total = (counted.mapInArrow(kernels, "grp string, sums array<double>").select("grp", F.posexplode("sums"))
+             .groupBy("grp", "pos").agg(F.sum("col").alias("total")))
+    scale = spark.createDataFrame([(g, lo, (hi - lo) / (points - 1), 1 / (n * h * math.sqrt(2 * math.pi)))
+                                   for g, (n, h, lo, hi) in params.items()], "grp string, lo double, step double, unit double")
+    return total.join(F.broadcast(scale), "grp").select(
+        "grp", (F.col("pos") + 1).alias("point"), (F.col("lo") + F.col("pos") * F.col("step")).alias("x"),
+        (F.col("total") * F.col("unit")).alias("density"))
 
 
 def joint_bins(df: DataFrame, x: str, y: str, by: str, bins: int = 20) -> DataFrame:

@@ -7,6 +7,7 @@ join against the vocabulary table.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,16 +72,29 @@ def monomials(width: int, degree: int) -> list[tuple[int, ...]]:
 
 
 def polynomial(x: Column, width: int, degree: int) -> Column:
-    """Expand an array column of ``width`` doubles into its monomials."""
-    if degree == 1:
-        return x
-    terms = []
-    for t in monomials(width, degree):
-        expr = x[t[0]]
-        for i in t[1:]:
-            expr = expr * x[i]
-        terms.append(expr)
-    return F.array(*terms)
+    """Expand an array column of ``width`` doubles into its monomials, in the order of :func:`monomials`.
+
+    The products of each length are made from those one shorter, by array functions, so the plan stays small however many
+    terms there are.
+    """
+    def once(value: Column, function) -> Column:
+        """``function`` of a value that is computed once."""
+        return F.transform(F.array(value), function)[0]
+
+    def extended(entries: Column, shorter: Column, length: int) -> Column:
+        # An entry goes before all shorter products that begin with itself or a later entry: the last ones.
+        count = math.comb(width + length - 2, length - 1)
+        begins = F.array(*[F.lit(count - math.comb(width - i + length - 2, length - 1) + 1) for i in range(width)])
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.transform(
+            F.slice(shorter, begins[i], F.lit(count)), lambda y: entries[i] * y)))
+
+    def with_longer(entries: Column, products: Column, length: int) -> Column:
+        if length == degree:
+            return products
+        return once(extended(entries, products, length + 1),
+                    lambda longer: F.concat(products, with_longer(entries, longer, length + 1)))
+
+    return once(x, lambda entries: with_longer(entries, entries, 1))
 
 
 def split_random(df: DataFrame, key: list[str], fraction: float = 0.3, seed: int = 0,

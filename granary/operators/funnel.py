@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +72,12 @@ def grouped_funnel(df: DataFrame, by: list[str], conditions: list[tuple[str, Col
 
 
 class ObservedFunnel:
-    """Run a cleaning sequence and count its funnel in the same job.
+    """Run a cleaning sequence and count its funnel with little extra work.
 
-    ``cleaned`` is the lazily cleaned frame; the counts are collected as
-    observed metrics while whatever action consumes it (typically the write
-    of the cleaned table) runs, so auditing costs no extra pass.  Read
-    ``rows()`` after that action.
+    ``cleaned`` is the lazily cleaned frame.  The steps before the dedupe are plain filters on it, so
+    they reach the scan; their counts come from a scan of the columns that they
+    use.  The later counts are observed while whatever action consumes ``cleaned``
+    (typically the write of the table) runs.  Read ``rows()`` after that action.
     """
 
     def __init__(self, df: DataFrame, steps: list[tuple[str, Column | str]]):
@@ -83,25 +85,19 @@ class ObservedFunnel:
         split = next((i for i, (_, p) in enumerate(steps) if isinstance(p, str) and p == DEDUPE), None)
         if split is None:
             raise ValueError("the steps need a dedupe step")
-        before, after = steps[:split], steps[split + 1:]
-        self.n_before, self.n_after = len(before), len(after)
-        self._in, self._mid = Observation("funnel_input"), Observation("funnel_distinct")
-        cond = F.lit(True)
-        aggs = [F.count(F.lit(1)).alias("s0")]
-        for i, (_, pred) in enumerate(before):
-            cond = cond & pred
-            aggs.append(F.count_if(cond).alias(f"s{i + 1}"))
-        distinct = df.observe(self._in, *aggs).where(cond).dropDuplicates()
-        cond2 = F.lit(True)
-        aggs2 = [F.count(F.lit(1)).alias("d")]
-        for i, (_, pred) in enumerate(after):
-            cond2 = cond2 & pred
-            aggs2.append(F.count_if(cond2).alias(f"a{i}"))
-        self.cleaned = distinct.observe(self._mid, *aggs2).where(cond2)
+        self._df, self._early = df, _cumulative(steps[:split])
+        late = _cumulative(steps[split + 1:])
+        self._seen = Observation("funnel_distinct")
+        counts = [F.count_if(c).alias(f"s{i}") for i, c in enumerate(late)]
+        self.cleaned = df.where(self._early[-1]).dropDuplicates().observe(self._seen, *counts).where(late[-1])
 
     def rows(self) -> list[tuple]:
-        first, second = self._in.get, self._mid.get
-        remaining = [first[f"s{i}"] for i in range(self.n_before + 1)] + [second["d"]]
-        remaining += [second[f"a{i}"] for i in range(self.n_after)]
-        return [(i, self.names[i], (remaining[i - 1] - remaining[i]) if i else 0, remaining[i])
-                for i in range(len(self.names))]
+        first = self._df.agg(*[F.count_if(c) for c in self._early]).first()
+        second = self._seen.get
+        remaining = [*first, *(second[f"s{i}"] for i in range(len(second)))]
+        return [(i, name, remaining[i - 1] - n if i else 0, n) for i, (name, n) in enumerate(zip(self.names, remaining))]
+
+
+def _cumulative(steps: list[tuple[str, Column]]) -> list[Column]:
+    """What holds for a row before the steps and after each of them."""
+    return list(accumulate((p for _, p in steps), lambda a, b: a & b, initial=F.lit(True)))

@@ -98,11 +98,6 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
                        F.row_number().over(ranked).cast("int").alias("rank"))
 
 
-def levels(df: DataFrame, col: str) -> list:
-    """Sorted distinct non-null values of a categorical column."""
-    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
-
-
 def levels_of(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values (as text) of several columns in one job."""
     out: dict[str, list[str]] = {c: [] for c in cols}
@@ -114,17 +109,17 @@ def levels_of(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Zero-filled two-way counts over observed levels, long form (r, c, n).
 
-    Rows with a null in either column are left out.  The column levels are
-    fetched first, then one aggregation per row
-    level counts every column level, so zero cells appear without any join.
+    Rows with a null in either column are left out.  Only the pairs that occur are
+    counted in the data; zero cells are filled in from the column levels of
+    the counted pairs.
     """
-    pairs = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    col_levels = levels(pairs, col)
-    wide = pairs.groupBy(F.col(row).alias("r")).agg(
-        *[F.count_if(F.col(col) == F.lit(v)).alias(f"c{i}") for i, v in enumerate(col_levels)])
-    return wide.select("r", F.inline(F.array(*[
-        F.struct(F.lit(v).cast(df.schema[col].dataType).alias("c"), F.col(f"c{i}").cast("bigint").alias("n"))
-        for i, v in enumerate(col_levels)])))
+    pairs = df.select(F.col(row).alias("r"), F.col(col).alias("c")).where("r IS NOT NULL AND c IS NOT NULL")
+    lines = (pairs.groupBy("r", "c").agg(F.count("*").alias("n"))
+             .groupBy("r").agg(F.map_from_entries(F.collect_list(F.struct("c", "n"))).alias("counts")))
+    # One row per row level, so the window over all of them is small.
+    seen = F.array_distinct(F.flatten(F.collect_list(F.map_keys("counts")).over(Window.partitionBy())))
+    return lines.select("r", "counts", seen.alias("seen")).select("r", "counts", F.explode("seen").alias("c")).select(
+        "r", "c", F.coalesce(F.try_element_at("counts", F.col("c")), F.lit(0)).cast("bigint").alias("n"))
 
 
 def with_expected(cells: DataFrame) -> DataFrame:

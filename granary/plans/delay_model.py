@@ -315,14 +315,22 @@ def model_round_trip(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_
     return predict(loaded, test).select(*SLOT_KEY, "prediction")
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
-    """Fitted line, r² and mean gap of predictions against labels on test rows."""
+def _scored_test_rows(spark: SparkSession, data_dir: str, alpha: float) -> DataFrame:
     frame = frames(spark, data_dir)
     m = slot_moments(frame, 1).toPandas()
     design = ridge.Design(vocabulary_from(m), len(NUMERICS), 1, SCALES)
-    fit = ridge.solve(design, grams(design, m)["train"], alpha)
-    scored = predict(fit, frame.where(F.col("part") == "test"))
-    return dist.calibration(scored, LABEL, "prediction")
+    return predict(ridge.solve(design, grams(design, m)["train"], alpha), frame.where(F.col("part") == "test"))
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Fitted line, r² and mean gap of predictions against labels on test rows."""
+    return dist.calibration(_scored_test_rows(spark, data_dir, alpha), LABEL, "prediction")
+
+
+def prediction_marginals(spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Histograms of actual and predicted delays on test rows, the margins of the calibration plot."""
+    scored = _scored_test_rows(spark, data_dir, alpha).select(F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
+    return dist.automatic_histograms(scored, ["actual", "predicted"]).withColumnRenamed("column_name", "series")
 
 
 # ------------------------------------------------------------ training job

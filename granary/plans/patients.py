@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from granary.functions.text import currency_label
+from granary.functions.text import currency_label, percent_label, zip_label
 from granary.operators import distributions as dist
 from granary.operators import quality, reports, stats
 from granary.operators.probability import chi2_sf
@@ -68,6 +68,8 @@ CORRELATION_COLUMNS = ["Children", "Age", "Income", "VitD_levels", "Doc_visits",
                        "VitD_supp", "Initial_days", "TotalCharge", "Additional_charges"]
 #: Measures of the box plots.
 BOX_COLUMNS = ["Children", "Income", "VitD_levels", "Initial_days", "TotalCharge", "Additional_charges"]
+#: Continuous measures with a histogram of their own.
+HISTOGRAM_COLUMNS = ["Income", "VitD_levels", "Initial_days", "TotalCharge", "Additional_charges"]
 #: The seven measures of the principal component analysis.
 PCA_COLUMNS = ["VitD_levels", "Doc_visits", "Full_meals_eaten", "VitD_supp", "TotalCharge",
                "Additional_charges", "Population"]
@@ -280,6 +282,17 @@ def patient_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard(patients(spark, data_dir))
 
 
+def readmission_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients, readmission rate and mean charge per postcode, with its place on the map and labels for it."""
+    mean = lambda c: F.avg(F.nanvl(F.col(c), F.lit(None).cast("double")))
+    grouped = patients(spark, data_dir).groupBy("Zip").agg(
+        F.count("*").alias("patients"), mean("Lat").alias("latitude"), mean("Lng").alias("longitude"),
+        F.count_if(F.col("ReAdmis") == "Yes").alias("readmitted"), mean("TotalCharge").alias("charge"))
+    return grouped.select(zip_label(F.col("Zip")).alias("postcode"), "patients", "latitude", "longitude",
+                          percent_label(F.col("readmitted") / F.col("patients")).alias("readmission_rate"),
+                          currency_label(F.col("charge")).alias("mean_charge"))
+
+
 # -------------------------------------------------------------- statistics
 
 def readmit_overweight_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +356,11 @@ def charge_histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.histogram(df, "TotalCharge", dist.automatic_bins(df, "TotalCharge"))
 
 
+def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the continuous measures, each with a number of bins taken from its data."""
+    return dist.automatic_histograms(patients(spark, data_dir), HISTOGRAM_COLUMNS)
+
+
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the charted measures."""
     return dist.box_stats(patients(spark, data_dir), BOX_COLUMNS)
@@ -640,3 +658,21 @@ CANDIDATE_KEY_COLUMNS_SQL = " UNION ALL ".join(
     f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values, "
     f"NOT (count({c}) > count(DISTINCT {c}) OR count(*) - count({c}) >= 2) AS candidate FROM {_P}"
     for c, _ in PATIENT_COLUMN_TYPES)
+
+
+READMISSION_BY_POSTCODE_SQL = f"""
+SELECT CASE WHEN length(CAST(Zip AS VARCHAR)) < 5 THEN lpad(CAST(Zip AS VARCHAR), 5, '0') ELSE CAST(Zip AS VARCHAR) END AS postcode,
+       CAST(count(*) AS BIGINT) AS patients, avg(Lat) AS latitude, avg(Lng) AS longitude,
+       printf('%.1f%%', round(100.0 * count(*) FILTER (WHERE ReAdmis = 'Yes') / count(*), 1)) AS readmission_rate,
+       '$' || format('{{:,}}', CAST(round(avg(TotalCharge)) AS BIGINT)) AS mean_charge
+FROM {_P} GROUP BY Zip"""
+
+MEASURE_HISTOGRAMS_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+WITH v AS (SELECT {c} AS v FROM {_P} WHERE {c} IS NOT NULL AND NOT isnan({c})),
+s AS (SELECT min(v) AS lo, max(v) - min(v) AS r, count(*) AS n, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM v),
+b AS (SELECT *, CAST(ceil(greatest(log2(n) + 1, CASE WHEN iqr > 0 THEN r * n ** (1 / 3) / (2 * iqr) ELSE 0 END)) AS BIGINT) AS bins FROM s)
+SELECT '{c}' AS column_name, bins, CAST(least(floor(bins * (v - lo) / r) + 1, bins) AS BIGINT) AS bin,
+       lo + r * (least(floor(bins * (v - lo) / r) + 1, bins) - 1) / bins AS lower,
+       lo + r * least(floor(bins * (v - lo) / r) + 1, bins) / bins AS upper, CAST(count(*) AS BIGINT) AS count
+FROM v, b GROUP BY ALL)""" for c in HISTOGRAM_COLUMNS)

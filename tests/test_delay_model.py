@@ -265,3 +265,30 @@ def test_vocabulary_layouts(spark, tmp_path):
     for path in ("bad.json", "none.json"):
         with pytest.raises(Exception, match="vocabulary|PATH_NOT_FOUND"):
             read(str(tmp_path / path))
+
+
+@pytest.mark.parametrize("width, degree", [(1, 4), (5, 1), (5, 2), (4, 3), (3, 4)])
+def test_polynomial_terms_and_their_order(spark, width, degree):
+    rng = np.random.default_rng(width)
+    rows = rng.normal(size=(5, width))
+    df = spark.createDataFrame([(r.tolist(),) for r in rows], "x array<double>")
+    expanded = [r[0] for r in df.select(features.polynomial(F.col("x"), width, degree)).collect()]
+    assert np.allclose(expanded, [[np.prod(r[list(t)]) for t in features.monomials(width, degree)] for r in rows])
+
+
+def test_marginals_hold_the_calibrated_rows(spark, small):
+    rows = delay_model.prediction_calibration(spark, small).first()["rows"]
+    bins = delay_model.prediction_marginals(spark, small).toPandas()
+    assert bins.groupby("series")["count"].sum().to_dict() == {"actual": rows, "predicted": rows}
+
+
+def test_vocabulary_of_the_training_rows(spark, small):
+    codes = {r.DEST_AIRPORT for r in flights.delay_training_frame(spark, small).select("DEST_AIRPORT").collect()}
+    rows = delay_model.destination_vocabulary(spark, small).orderBy("idx").collect()
+    assert [tuple(r) for r in rows] == [(c, k) for k, c in enumerate(sorted(codes))]
+
+
+def test_clean_filters_reach_the_scan(spark, small):
+    funnel = flights.ObservedFunnel(flights.imported_flights(spark, small), flights.cleaning_steps("MWB", 1))
+    plan = funnel.cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(ORIGIN,MWB)" in plan and "EqualTo(MONTH,1)" in plan

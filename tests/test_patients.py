@@ -22,6 +22,8 @@ CASES = [
     (p.describe_measures, p.DESCRIBE_MEASURES_SQL),
     (p.box_summary, p.BOX_SUMMARY_SQL),
     (p.readmit_overweight_crosstab, p.READMIT_OVERWEIGHT_CROSSTAB_SQL),
+    (p.readmission_by_postcode, p.READMISSION_BY_POSTCODE_SQL),
+    (p.measure_histograms, p.MEASURE_HISTOGRAMS_SQL),
     (p.overweight_gender_margins, p.OVERWEIGHT_GENDER_MARGINS_SQL),
     (p.correlation_matrix, p.CORRELATION_MATRIX_SQL),
     (p.charge_histogram, p.CHARGE_HISTOGRAM_SQL),

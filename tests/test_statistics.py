@@ -266,3 +266,12 @@ def test_assumption_checks(spark, small, churn_rows):
             assert got[model, test].statistic == pytest.approx(value, rel=1e-6)
         assert (got[model, "omnibus"].dof, got[model, "breusch_pagan"].dof, got[model, "durbin_watson"].dof) == (2, len(terms), None)
         assert got[model, "breusch_pagan"].p_value == pytest.approx(probability.chi2_sf(want["breusch_pagan"], len(terms)), abs=1e-6)
+
+
+def test_labels_of_the_map(spark):
+    from granary.functions.text import currency_label, percent_label, zip_label
+    df = spark.createDataFrame([(601, 0.3665, 5311.5), (98101, 0.0, -1234.4), (1234567, 1.0, -0.2), (None, None, None)],
+                               "code long, share double, charge double")
+    rows = df.select(zip_label(F.col("code")), percent_label(F.col("share")), currency_label(F.col("charge"))).collect()
+    assert [tuple(r) for r in rows] == [("00601", "36.7%", "$5,312"), ("98101", "0.0%", "-$1,234"), ("1234567", "100.0%", "$0"),
+                                        (None, None, None)]
