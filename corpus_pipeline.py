@@ -1,7 +1,7 @@
 """Turn raw documents into packed training sequences, one stored stage after another.
 
 Each stage gets all documents that the one before kept.  Its result is written
-to the shared folder and read back, so a failed run can go on from the last stage.
+to the shared folder and read back, so a lost executor costs no earlier stage's work.
 """
 
 from __future__ import annotations
@@ -20,27 +20,27 @@ from granary.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short or repeat themselves; null and empty texts are too short."""
     return drop_repetitive(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; null texts and texts without words are one group."""
     return keep_one_of_each(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark; null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts."""
+    """Replace secrets in the texts; null texts stay null, and every row stays."""
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the tokenized documents into sequences."""
+    """Pack the tokenized documents into sequences; a null or empty text is an end mark alone."""
     return pack_sequences(docs, read_tokenizer("word_bpe_49k.json")).select(
         "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", F.crc32("ids").alias("ids_crc32"))
 
