@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import os
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import distributions as dist
-from granary.operators import features, reports, stats
+from granary.operators import features, reports, stats, validation
 from granary.operators.distributions import grouped_box_stats
 from granary.operators.probability import chi2_sf
 from granary.operators.quality import numeric_columns
@@ -196,8 +197,87 @@ def churn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "p_value double, ci_low double, ci_high double")
 
 
+FOLDS = 5
+
+
+def cross_validate(rows: DataFrame, folds: int = FOLDS) -> list[tuple]:
+    """Fit both models without each fold in turn and measure how well they predict it.
+
+    ``rows`` are those of :func:`model_rows`, read four times; the case number sets a row's fold.  Every fold prunes its own full
+    model.  Rows are (model, fold, train_rows, test_rows, terms, mse, auc), the last three null where
+    the full model lacks unique coefficients or p-values.
+    """
+    rows = rows.withColumn("fold", F.pmod("case_order", F.lit(folds)).cast("int"))
+    sums = validation.fold_moments(rows, [TARGET] + PREDICTORS, "fold")
+    fits = {}
+    for fold, (_, others) in sums.items():
+        if not validation.independent(others, PREDICTORS) or others.n <= len(PREDICTORS) + 1:
+            continue
+        full = stats.ols_from_moments(others, TARGET, PREDICTORS)
+        p_values = {r[0]: r[4] for r in full.table()}
+        if None not in p_values.values():
+            kept = [x for x in PREDICTORS if p_values[x] < ALPHA]
+            fits |= {("full", fold): full, ("reduced", fold): stats.ols_from_moments(others, TARGET, kept)}
+    auc = {}
+    if fits:
+        scores = F.array(*[F.struct(F.lit(model).alias("model"), F.coalesce(*[
+            F.when(F.col("fold") == fold, fit.fitted()) for (name, fold), fit in fits.items() if name == model]).alias("score"))
+            for model in ("full", "reduced")])
+        scored = rows.select("fold", TARGET, F.inline(scores)).where("score IS NOT NULL")
+        auc = validation.ranking_quality(scored, ["model", "fold"], "score", TARGET)
+    out = []
+    for model in ("full", "reduced"):
+        for fold, (own, others) in sorted(sums.items()):
+            fit = fits.get((model, fold))
+            out.append((model, fold, others.n, own.n, fit and fit.k, fit and validation.mean_squared_error(fit, own, TARGET),
+                        auc.get((model, fold))))
+    return out
+
+
+def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the full and the reduced model predict subscribers that they were not fitted on."""
+    path = os.path.join(job_dir(spark, "churn_cross_validation"), "rows")
+    write_table(model_rows(prepare(subscribers(spark, data_dir))), path)
+    return spark.createDataFrame(cross_validate(spark.read.parquet(path)), "model string, fold int, train_rows bigint, "
+                                 "test_rows bigint, terms int, mse double, auc double")
+
+
 # ------------------------------------------------------------ subscriber reports
 
+CHARTED = ["MonthlyCharge", "Tenure", "Bandwidth_GB_Year", "Age", "Income"]
+BOX_MEASURES = ["n", "q1", "median", "q3", "low_whisker", "high_whisker", "outliers"]
+
+
+def subscriber_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers behind the charts of the churn study, as one long table.
+
+    Box plots of tenure, of charge by service and of bandwidth by churn, a histogram of the charge, and the
+    correlations of five measures; null and NaN are left out.  The binned scatter of tenure against charge and the
+    density curves of charge and bandwidth, all by churn, are written under the job folder.
+    """
+    out = job_dir(spark, "subscriber_exploration")
+    measures = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in CHARTED}
+    path = write_table(subscribers(spark, data_dir).select("InternetService", "Churn", *[v.alias(c) for c, v in measures.items()]),
+                       os.path.join(out, "measures"))
+    df = spark.read.parquet(path)
+    write_table(dist.joint_bins(df, "Tenure", "MonthlyCharge", "Churn"), os.path.join(out, "tenure_charge_bins"))
+    for name, c in (("charge", "MonthlyCharge"), ("bandwidth", "Bandwidth_GB_Year")):
+        write_table(dist.gaussian_kde(df, c, "Churn"), os.path.join(out, f"{name}_density"))
+
+    def long(chart: str, rows: DataFrame, grp: str, values: list[str]) -> DataFrame:
+        return rows.select(F.lit(chart).alias("chart"), F.col(grp).cast("string").alias("grp"), F.inline(F.array(*[
+            F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("value")) for v in values])))
+
+    correlations = stats.correlation_pairs(df, [(x, y) for x in CHARTED for y in CHARTED])
+    return reduce(DataFrame.unionByName, [
+        long("tenure", dist.box_stats(df, ["Tenure"]).withColumn("grp", F.lit("all")), "grp", BOX_MEASURES),
+        long("charge_by_service", grouped_box_stats(df, "MonthlyCharge", "InternetService"), "grp", BOX_MEASURES),
+        long("bandwidth_by_churn", grouped_box_stats(df, "Bandwidth_GB_Year", "Churn"), "grp", BOX_MEASURES),
+        long("charge_histogram", dist.histogram(df, "MonthlyCharge", 30), "bin", ["count"]),
+        correlations.select(F.lit("correlation").alias("chart"), F.col("x").alias("grp"), F.col("y").alias("measure"),
+                            F.col("corr").alias("value"))])
+
+
 def correlation_with_target(spark: SparkSession, data_dir: str, target: str = "MonthlyCharge") -> DataFrame:
     """Pairwise-complete correlation of every numeric column with the target."""
     df = subscribers(spark, data_dir)
@@ -213,13 +293,13 @@ def churn_mean_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("MonthlyCharge").alias("mean_monthly_charge")))
 
 
-#: Income class edges and names of the bracket report.
-INCOME_EDGES = [20000, 45000, 90000, 150000]
 def charge_box_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of the monthly charge per internet service."""
     return grouped_box_stats(subscribers(spark, data_dir), "MonthlyCharge", "InternetService")
 
 
+#: Income class edges and names of the bracket report.
+INCOME_EDGES = [20000, 45000, 90000, 150000]
 INCOME_CLASSES = ["lower_class", "lower_middle", "middle", "upper_middle", "upper_class"]
 
 
@@ -271,3 +351,32 @@ CORRELATION_WITH_TARGET_SQL = " UNION ALL ".join(
        f"greatest(-1.0, least(1.0, regr_sxy(MonthlyCharge, {c}) / sqrt(regr_sxx(MonthlyCharge, {c}) * "
        f"regr_syy(MonthlyCharge, {c}))))")
     + f" END AS corr FROM {TABLE}" for c in SUBSCRIBER_NUMERIC_COLUMNS)
+
+
+def _box_sql(chart: str, measure: str, grp: str) -> str:
+    """Long box data of a measure for each value of ``grp``."""
+    return f"""
+SELECT '{chart}' AS chart, grp, unnest(['n', 'q1', 'median', 'q3', 'low_whisker', 'high_whisker', 'outliers']) AS measure,
+       unnest([n, q1, median, q3, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)), max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)),
+               count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))]::DOUBLE[]) AS value
+FROM (SELECT grp, v, count(*) OVER g AS n, quantile_cont(v, 0.25) OVER g AS q1, quantile_cont(v, 0.5) OVER g AS median,
+             quantile_cont(v, 0.75) OVER g AS q3
+      FROM (SELECT {grp} AS grp, CAST({measure} AS DOUBLE) AS v FROM {TABLE}) WHERE v IS NOT NULL AND NOT isnan(v)
+      WINDOW g AS (PARTITION BY grp))
+GROUP BY grp, n, q1, median, q3"""
+
+
+def _charge_histogram_sql(bins: int) -> str:
+    return f"""
+SELECT 'charge_histogram' AS chart, CAST(k AS VARCHAR) AS grp, 'count' AS measure, CAST(count(v) AS DOUBLE) AS value
+FROM range(1, {bins + 1}) AS b(k) LEFT JOIN (
+  SELECT v, least(floor((v - min(v) OVER ()) / ((max(v) OVER () - min(v) OVER ()) / {bins})) + 1, {bins}) AS bin
+  FROM (SELECT MonthlyCharge AS v FROM {TABLE} WHERE MonthlyCharge IS NOT NULL AND NOT isnan(MonthlyCharge))) ON bin = k
+GROUP BY k"""
+
+
+SUBSCRIBER_EXPLORATION_SQL = " UNION ALL ".join([
+    _box_sql("tenure", "Tenure", "'all'"), _box_sql("charge_by_service", "MonthlyCharge", "InternetService"),
+    _box_sql("bandwidth_by_churn", "Bandwidth_GB_Year", "Churn"), _charge_histogram_sql(30),
+    *[f"SELECT 'correlation', '{x}', '{y}', corr({x}, {y}) FROM {TABLE} WHERE NOT isnan({x}::DOUBLE) AND NOT isnan({y}::DOUBLE)"
+      for x in CHARTED for y in CHARTED]])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from granary.plans import flights
+from granary.plans import flights, recent_delays
 from granary.sources.tables import read_csv
 from oracle import same_rows
 
@@ -20,6 +20,7 @@ CASES = [
     (flights.delay_training_frame, flights.DELAY_TRAINING_FRAME_SQL),
     (flights.date_split, flights.DATE_SPLIT_SQL),
     (flights.delay_by_weekday, flights.DELAY_BY_WEEKDAY_SQL),
+    (recent_delays.recent_delay_features, recent_delays.RECENT_DELAY_FEATURES_SQL),
 ]
 
 
@@ -70,3 +71,13 @@ def test_approximate_quantiles_are_near_their_ranks(spark, small):
         for share, found in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             slack = len(own) / 10000 + 1
             assert (own < float(found)).sum() - slack <= share * len(own) <= (own <= float(found)).sum() + slack
+
+
+def test_recent_delays_of_flights_around_the_span(spark):
+    """Made-up flights of one airport: minutes at which they were due, and delays."""
+    minutes = [(600, -5.0), (600, 0.0), (420, 0.0), (420, -0.5), (500, 200.0), (599, 0.5), (400, 30.0)]
+    rows = [("A", "B", None, delay, due * 60_000_000, int((due + delay) * 60_000_000)) for due, delay in minutes]
+    flights_ = spark.createDataFrame(rows, "origin string, destination string, scheduled timestamp_ntz, delay double, due long, gone long")
+    found = {(r.delay, r.recent_departures, r.recent_mean_delay) for r in recent_delays.with_recent_delays(flights_, 3).collect()}
+    # 600 minutes look back to 420: gone then at 595 (not for itself), 420, 599.5 and 430.
+    assert {(-5.0, 3, 30.5 / 3), (0.0, 4, 25.5 / 4), (0.0, 1, -0.5), (-0.5, 0, None)} <= found
