@@ -109,14 +109,20 @@ def patient_child_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts
 
 
+def child_rows(facts: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each kind in the relational model's shape, without ids.
+
+    Appointments also keep their text as given, which a date that can't be parsed would lose.
+    """
+    text = {"appointment": [F.col("value").alias("appointment_text")]}
+    return {table: facts.where(F.col("kind") == kind).select(
+        "patient_id", F.col("value_date" if kind == "appointment" else "value").alias(column), *text.get(kind, []))
+        for kind, _, table, column in CHILD_KINDS}
+
+
 def child_tables(facts: DataFrame) -> dict[str, DataFrame]:
-    """One table per kind with a generated id, in the relational model's shape."""
-    out = {}
-    for kind, _, table, column in CHILD_KINDS:
-        rows = facts.where(F.col("kind") == kind)
-        value = F.col("value_date") if kind == "appointment" else F.col("value")
-        out[table] = with_surrogate_key(rows.select("patient_id", value.alias(column)), ["patient_id", column])
-    return out
+    """One table per kind: its rows with a generated id."""
+    return {table: with_surrogate_key(rows, rows.columns) for table, rows in child_rows(facts).items()}
 
 
 def write_child_tables(facts: DataFrame, out_dir: str) -> list[str]:
@@ -257,8 +263,11 @@ def constraint_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return violation_rows(parse_patients(stage), child_facts(stage), catalog, links(stage, catalog))
 
 
+LAST_ID_SCHEMA = "table_name string, last_id bigint"
+
+
 def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
-    """Write the seven typed tables (plus the violation report) under ``out_dir``.
+    """Write the seven typed tables (plus the violation report and the last ids given) under ``out_dir``.
 
     In strict mode any violation fails the load before anything is written.
     Parent tables are written first and read back, so the bridge and the
@@ -288,6 +297,9 @@ def load_model(spark: SparkSession, data_dir: str, out_dir: str, strict: bool =
     violations = checked if checked is not None else audit(patients_df, facts, catalog_df, bridge)
     write_table(violations, os.path.join(out_dir, "violations"))
     order = ["patients", *[t for _, _, t, _ in CHILD_KINDS], "fitness_records", "trackers"]
+    # Ids are dense, so a table's last one is its row count; later refreshes number on from there.
+    write_table(spark.createDataFrame([(name, counts[name]) for name in order], LAST_ID_SCHEMA).coalesce(1),
+                os.path.join(out_dir, "last_ids"))
     return spark.createDataFrame([(name, counts[name]) for name in order], "table_name string, rows bigint")
 
 
@@ -349,7 +361,7 @@ def patient_text_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = p
     for table, prefix in (("medical_conditions", "conditions"), ("medications", "medications"),
                           ("allergies", "allergies"), ("appointments", "appointments")):
-        child = prefixed(kids[table], prefix)
+        child = prefixed(kids[table].drop("appointment_text"), prefix)
         out = out.join(child, p["patients_patient_id"].cast("string") == child[f"{prefix}_patient_id"].cast("string"),
                        "left")
     t = prefixed(bridge, "trackers")

@@ -26,6 +26,7 @@ CASES = [
     (medical.medical_records_load, medical.MEDICAL_RECORDS_LOAD_SQL),
     (medical.patient_device_report, medical.PATIENT_DEVICE_REPORT_SQL),
     (serving.delay_request_validation, serving.DELAY_REQUEST_VALIDATION_SQL),
+    (serving.delay_request_drift, serving.DELAY_REQUEST_DRIFT_SQL),
 ]
 
 
