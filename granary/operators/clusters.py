@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STARTS = 6
+STARTS = 4
 
 
 def squared_distance(terms: list[str], point: np.ndarray) -> Column:
@@ -30,7 +30,7 @@ def cluster_points(rows: DataFrame, terms: list[str], k: int, starts: int = STAR
     ``rows`` must have no nulls in ``terms``; it is read many times, so it should be a stored table.
     """
     vectors = VectorAssembler(inputCols=terms, outputCol="vector").transform(rows).select("vector")
-    models = [KMeans(featuresCol="vector", k=k, seed=seed, maxIter=100, tol=1e-6).fit(vectors) for seed in range(starts)]
+    models = [KMeans(featuresCol="vector", k=k, seed=seed, maxIter=40).fit(vectors) for seed in range(starts)]
     points = np.array(min(models, key=lambda m: m.summary.trainingCost).clusterCenters())
     while True:
         # A start can end with too few groups; the row farthest from its group's mean then founds another one.

@@ -66,15 +66,19 @@ def refresh_model(spark: SparkSession, loaded: str, stage: DataFrame, out_dir: s
     """
     catalog = spark.read.parquet(write_table(spark.read.parquet(os.path.join(loaded, "fitness_records")),
                                              os.path.join(out_dir, "fitness_records")))
-    last_ids = {r["table_name"]: r["last_id"] for r in spark.read.parquet(os.path.join(loaded, "last_ids")).collect()}
+    last_id = spark.read.parquet(os.path.join(loaded, "last_ids")).agg(F.max("last_id")).first()[0]
     wanted = {"patients": parse_patients(stage), **child_rows(child_facts(stage)), "trackers": links(stage, catalog)}
-    states = []
+
+    # All tables are merged in one go, as rows with the columns of all of them.
+    together = lambda tables: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                                     [rows.withColumn("table_name", F.lit(table)) for table, rows in tables.items()])
+    merged = merge_rows(together({table: spark.read.parquet(os.path.join(loaded, table)) for table in wanted}), together(wanted), last_id)
+    changes = spark.read.schema(merged.schema).parquet(write_table(merged, os.path.join(out_dir, "changes"), ["table_name"]))
     for table, rows in wanted.items():
-        merged = merge_rows(spark.read.parquet(os.path.join(loaded, table)), rows, last_ids[table])
-        changes = spark.read.parquet(write_table(merged, os.path.join(out_dir, "changes", table)))
-        write_table(changes.where("state <> 'removed'").drop("state"), os.path.join(out_dir, table))
-        last_ids[table] = max(last_ids[table], changes.agg(F.max("id")).first()[0] or 0)
-        states.append(changes.select(F.lit(table).alias("table_name"), "patient_id",
-                                     F.col(VALUE_COLUMNS[table]).cast("string").alias("value"), "state"))
-    write_table(spark.createDataFrame(list(last_ids.items()), LAST_ID_SCHEMA).coalesce(1), os.path.join(out_dir, "last_ids"))
-    return reduce(DataFrame.unionByName, states)
+        current = changes.where((F.col("table_name") == table) & (F.col("state") != "removed"))
+        write_table(current.select("id", *rows.columns), os.path.join(out_dir, table))
+    last_id = max(last_id, changes.agg(F.max("id")).first()[0] or 0)
+    write_table(spark.createDataFrame([(table, last_id) for table in [*wanted, "fitness_records"]], LAST_ID_SCHEMA).coalesce(1),
+                os.path.join(out_dir, "last_ids"))
+    value = F.coalesce(*[F.when(F.col("table_name") == table, F.col(column).cast("string")) for table, column in VALUE_COLUMNS.items()])
+    return changes.select("table_name", "patient_id", value.alias("value"), "state")
