@@ -7,6 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from granary.operators.relational import dealt_by_row
+
 DEDUPE = "dedupe"
 
 
@@ -58,11 +60,11 @@ def grouped_funnel(df: DataFrame, by: list[str], conditions: list[tuple[str, Col
 
     Per group of ``by``: rows with repeats, distinct rows, then distinct rows
     meeting each cumulative condition.  Repeats are collapsed by one
-    ``groupBy`` over all columns (map-side combined), and the per-group
+    ``groupBy`` over all columns, and the per-group
     counts come from the weighted distinct rows, so a hot group costs no
     more than any other.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__w"))
+    distinct = dealt_by_row(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__w"))
     cond = F.lit(True)
     aggs = [F.sum("__w").cast("bigint").alias(loaded), F.count(F.lit(1)).cast("bigint").alias(deduped)]
     for name, pred in conditions:

@@ -8,6 +8,8 @@ its position in the partition.  No step orders all rows in a single task.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,21 @@ def with_surrogate_key(df: DataFrame, order_by: list[str], name: str = "id",
                                                         *[F.col(f"`{c}`") for c in df.columns])
 
 
+#: Rows that one task compares when whole rows are grouped.
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by_row(df: DataFrame) -> DataFrame:
+    """The same rows with equal ones in one task, ahead of a dedupe or a grouping by all columns.
+
+    Grouped straight from a scan, the distinct rows of a whole file split are held at once, and splits
+    grow with the table.  Here the number of tasks follows the number of rows, which Parquet files tell
+    without being read, so that what a task holds stays the same.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, ceil(df.count() / ROWS_PER_TASK))
+    return df.repartition(tasks, *[F.col(f"`{c}`") for c in df.columns])
+
+
 def count_longer(c: Column, limit: int) -> Column:
     """Rows whose text is longer than ``limit`` characters (null never counts)."""
     return F.count_if(F.char_length(c) > F.lit(limit))

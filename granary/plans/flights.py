@@ -20,6 +20,7 @@ from granary.functions import clock
 from granary.functions.text import text_to_decimal, whole
 from granary.operators.funnel import DEDUPE, ObservedFunnel, funnel, grouped_funnel
 from granary.operators.quality import null_counts
+from granary.operators.relational import dealt_by_row
 from granary.session import job_dir
 from granary.sources.tables import conform, read_csv, read_table, table_path, write_csv, write_table
 
@@ -144,7 +145,7 @@ def flight_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw flight rows with exact repeats removed (all columns, nulls equal)."""
-    return read_flights(spark, data_dir).dropDuplicates()
+    return dealt_by_row(read_flights(spark, data_dir)).dropDuplicates()
 
 
 # ----------------------------------------------------------------- clean
@@ -220,7 +221,7 @@ def clean_exports(spark: SparkSession, exports: str, out_dir: str) -> DataFrame:
     declared = {f.name: f.dataType for f in RAW_SCHEMA}
     columns = read_csv(spark, exports).columns  # of the header alone
     raw = read_csv(spark, exports, StructType([StructField(c, declared.get(c, StringType())) for c in columns]))
-    cleaned = (import_flights(raw).dropDuplicates()
+    cleaned = (dealt_by_row(import_flights(raw)).dropDuplicates()
                .where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull()))
     return read_csv(spark, write_csv(cleaned, out_dir, ["ORG_AIRPORT", "MONTH"]), CANONICAL_SCHEMA)
 
@@ -232,7 +233,7 @@ def clean_all_pairs(imported: DataFrame) -> DataFrame:
     one dedupe over the whole table serves every pair; rows without an
     origin, a month, a delay or a scheduled departure are dropped.
     """
-    return (imported.dropDuplicates()
+    return (dealt_by_row(imported).dropDuplicates()
             .where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
             .where(F.col("ORG_AIRPORT").isNotNull() & F.col("MONTH").isNotNull()))
 

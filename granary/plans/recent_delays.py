@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from granary.operators.relational import dealt_by_row
 from granary.plans.flights import IMPORTED_FLIGHTS_SQL, imported_flights, with_departure_clock
 from granary.session import job_dir
 from granary.sources.tables import write_table
@@ -17,7 +18,7 @@ MICROS = 1_000_000
 
 def placed_flights(imported: DataFrame) -> DataFrame:
     """Cleaned flights of all airports, with the microsecond each was due (``due``) and left (``gone``)."""
-    cleaned = imported.dropDuplicates().where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
+    cleaned = dealt_by_row(imported).dropDuplicates().where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
     due = (F.unix_date("departure_date").cast("bigint") * 86400 + F.col("departure_seconds")) * MICROS
     return with_departure_clock(cleaned, with_timestamp=True).select(
         F.col("ORG_AIRPORT").alias("origin"), F.col("DEST_AIRPORT").alias("destination"), F.col("departure_ts").alias("scheduled"),

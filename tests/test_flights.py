@@ -1,6 +1,7 @@
 """Flight import, clean, funnels and clock jobs against DuckDB statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from granary.plans import flights, recent_delays
 from granary.sources.tables import read_csv
@@ -81,3 +82,10 @@ def test_recent_delays_of_flights_around_the_span(spark):
     found = {(r.delay, r.recent_departures, r.recent_mean_delay) for r in recent_delays.with_recent_delays(flights_, 3).collect()}
     # 600 minutes look back to 420: gone then at 595 (not for itself), 420, 599.5 and 430.
     assert {(-5.0, 3, 30.5 / 3), (0.0, 4, 25.5 / 4), (0.0, 1, -0.5), (-0.5, 0, None)} <= found
+
+
+def test_a_dedupe_deals_rows_to_as_many_tasks_as_they_need(spark, small, monkeypatch):
+    monkeypatch.setattr("granary.operators.relational.ROWS_PER_TASK", 2000, raising=False)
+    per_task = flights.flight_dedupe(spark, small).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == flights.read_flights(spark, small).distinct().count()
+    assert per_task.max() < 3000
