@@ -49,15 +49,16 @@ def with_surrogate_key(df: DataFrame, order_by: list[str], name: str = "id",
 ROWS_PER_TASK = 250_000
 
 
-def dealt_by_row(df: DataFrame) -> DataFrame:
+def dealt_by_row(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The same rows with equal ones in one task, ahead of a dedupe or a grouping by all columns.
 
     Grouped straight from a scan, the distinct rows of a whole file split are held at once, and splits
     grow with the table.  Here the number of tasks follows the number of rows, which Parquet files tell
-    without being read, so that what a task holds stays the same.
+    without being read, so that what a task holds stays the same.  With ``by``, rows that agree in these
+    columns stay together, which helps later groupings; no group should have many times a task's rows.
     """
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, ceil(df.count() / ROWS_PER_TASK))
-    return df.repartition(tasks, *[F.col(f"`{c}`") for c in df.columns])
+    return df.repartition(tasks, *[F.col(f"`{c}`") for c in by or df.columns])
 
 
 def count_longer(c: Column, limit: int) -> Column:

@@ -18,7 +18,9 @@ MICROS = 1_000_000
 
 def placed_flights(imported: DataFrame) -> DataFrame:
     """Cleaned flights of all airports, with the microsecond each was due (``due``) and left (``gone``)."""
-    cleaned = dealt_by_row(imported).dropDuplicates().where(F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
+    # An airport's day stays in one task, so its departures are counted there before they move on.
+    cleaned = dealt_by_row(imported, ["ORG_AIRPORT", "YEAR", "MONTH", "DAY"]).dropDuplicates().where(
+        F.col("DEPARTURE_DELAY").isNotNull() & F.col("SCHEDULED_DEPARTURE").isNotNull())
     due = (F.unix_date("departure_date").cast("bigint") * 86400 + F.col("departure_seconds")) * MICROS
     return with_departure_clock(cleaned, with_timestamp=True).select(
         F.col("ORG_AIRPORT").alias("origin"), F.col("DEST_AIRPORT").alias("destination"), F.col("departure_ts").alias("scheduled"),
@@ -47,7 +49,8 @@ def with_recent_delays(flights: DataFrame, hours: int = RECENT_HOURS) -> DataFra
     # A flight that left early is among the departures before it was due.
     own = ((F.col("gone") < F.col("due")) & (F.col("gone") >= F.col("due") - span)).cast("int")
     others = F.coalesce("n", F.lit(0)) - own
-    joined = flights.join(recent, F.col("origin").eqNullSafe(F.col("airport")) & (F.col("due") == F.col("at")))
+    # One row per airport and scheduled time: small enough to look up, so that the flights needn't be sorted.
+    joined = flights.join(recent.hint("shuffle_hash"), F.col("origin").eqNullSafe(F.col("airport")) & (F.col("due") == F.col("at")))
     return joined.select("origin", "destination", "scheduled", "delay", others.cast("bigint").alias("recent_departures"),
                          F.when(others > 0, (F.col("total") - own * F.col("delay")) / others).alias("recent_mean_delay"))
 

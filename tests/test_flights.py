@@ -89,3 +89,13 @@ def test_a_dedupe_deals_rows_to_as_many_tasks_as_they_need(spark, small, monkeyp
     per_task = flights.flight_dedupe(spark, small).groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert per_task.sum() == flights.read_flights(spark, small).distinct().count()
     assert per_task.max() < 3000
+
+
+def test_flights_of_an_airport_and_day_are_placed_by_one_task(spark, small, monkeypatch):
+    monkeypatch.setattr("granary.operators.relational.ROWS_PER_TASK", 2000)
+    placed = recent_delays.placed_flights(flights.imported_flights(spark, small))
+    # Without departures at 2400, which belong to the next day.
+    found = (placed.select("origin", F.to_date("scheduled").alias("day"), F.hour("scheduled").alias("hour"),
+                           F.spark_partition_id().alias("task")).where("hour > 0").toPandas())
+    assert found.task.nunique() > 1
+    assert found.groupby(["origin", "day"]).task.nunique().max() == 1
